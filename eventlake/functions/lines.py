@@ -1,11 +1,14 @@
 """Parsing raw archive lines under the fixed event schema.
 
 One JSON parse per line decides everything: the line is wrapped as
-``[line]`` and read as an array of events.  Text that is not exactly one JSON
-object (truncated text, a bare value, two objects, trailing garbage) makes the
-wrapped text invalid or gives an array that is not one object, so a single
-``from_json`` both types the fields and tells malformed lines apart.  Fields of
-the wrong JSON type read as null on their own, without voiding the event.
+``[line,{}]`` and read as an array of events.  It is exactly one JSON object
+when the array holds two elements and the first is an object.  Truncated text,
+a bare value, two objects or trailing garbage make the wrapped text invalid,
+change the number of elements (a stray ']' closes the array early, so the
+appended '{}' is never reached), or leave a first element that is not an
+object.  So a single ``from_json`` both types the fields and tells malformed
+lines apart.  Fields of the wrong JSON type read as null on their own,
+without voiding the event.
 """
 
 from __future__ import annotations
@@ -35,9 +38,9 @@ def is_blank(line: Column | str) -> Column:
 def parse_event_line(line: Column | str) -> Column:
     """Struct of ``event`` (typed fields, ``created_at`` as a timestamp) and
     ``reject`` ('malformed', 'bad_time' or null for a valid event)."""
-    wrapped = F.from_json(F.concat(F.lit("["), _col(line), F.lit("]")), _WRAPPED)
+    wrapped = F.from_json(F.concat(F.lit("["), _col(line), F.lit(",{}]")), _WRAPPED)
     first = wrapped.getItem(0)
-    one_object = wrapped.isNotNull() & (F.size(wrapped) == 1) & first.isNotNull()
+    one_object = wrapped.isNotNull() & (F.size(wrapped) == 2) & first.isNotNull()
     created = parse_instant(first.getField("created_at"))
     reject = (
         F.when(~one_object | wrapped.isNull(), F.lit(REJECT_MALFORMED))
