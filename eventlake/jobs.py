@@ -15,10 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake import streaming
 from eventlake.operators import activity, approx, parse, quality, reports, runs, shards, stored
 from eventlake.plans import load
 from eventlake.plans.load import Targets
 from eventlake.plans.maintenance import import_counts, repair_counts_table
+from eventlake.schemas import COUNT_KEYS
 from eventlake.session import prepare, scratch_path
 from eventlake.sinks.lake import land_raw as land_raw_lines, read_lake, read_typed, rewrite_typed as rewrite_typed_copy
 from eventlake.sinks.tables import read_active_users, read_general_activity, write_active_users as write_counts
@@ -39,7 +41,9 @@ RELOAD_DATE = dt.date(2022, 4, 6)
 # Number of files of the typed copy, as in the sizing trial.
 TYPED_FILES = 24
 
-# The reference query of the per-user daily counts, run over the fact rows
+_COUNTS_DDL = "day date, user_id bigint, username string, avatar_url string, event_type string, count bigint"
+
+# The query of the per-user daily counts, run over the fact rows
 # exposed as the view ``gen_activity``.
 ACTIVE_USERS_BY_SQL = """
 SELECT CAST(day AS DATE) AS day,
@@ -407,3 +411,68 @@ def run_attempts(spark: SparkSession, root: str) -> DataFrame:
 
 def double_loaded_days(spark: SparkSession, root: str) -> DataFrame:
     return runs.double_loaded_days(_runs(spark, root), _counts(spark, root))
+
+
+# Streams ------------------------------------------------------------------------------
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def stream_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user daily counts kept current from the typed events read as a stream."""
+    base = scratch_path(prepare(spark), "stream_active_users")
+    _run(streaming.start_active_users(streaming.stream_table(spark, root, "archive_events"), f"{base}/out", f"{base}/ck"))
+    return _read_or_empty(spark, f"{base}/out", _COUNTS_DDL).select(*COUNT_KEYS, "count")
+
+
+def stream_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Events per hour window and type, maintained from the typed events stream."""
+    base = scratch_path(prepare(spark), "stream_hourly")
+    _run(streaming.start_hourly_activity(streaming.stream_table(spark, root, "archive_events"), f"{base}/out", f"{base}/ck"))
+    df = _read_or_empty(spark, f"{base}/out", "window_start timestamp, event_type string, events bigint")
+    return df.select("window_start", "event_type", "events")
+
+
+def stream_watermarked_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly counts per type written once per window after a two-hour lateness allowance."""
+    base = scratch_path(prepare(spark), "stream_watermarked")
+    _run(streaming.start_watermarked_hourly(streaming.stream_table(spark, root, "archive_events"), f"{base}/out", f"{base}/ck"))
+    df = _read_or_empty(spark, f"{base}/out", "window_start timestamp, window_end timestamp, event_type string, events bigint")
+    return df.select("window_start", "window_end", "event_type", "events")
+
+
+def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines routed to a quarantine as the shard lines stream in."""
+    base = scratch_path(prepare(spark), "stream_quarantine")
+    _run(streaming.start_quarantine(streaming.stream_table(spark, root, "shard_lines"), f"{base}/out", f"{base}/ck"))
+    df = _read_or_empty(spark, f"{base}/out", "line_id bigint, shard string, reason string, line string")
+    return df.select("line_id", "shard", "reason", "line")
+
+
+def stream_day_totals_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day event totals upserted as the shard lines stream in."""
+    base = scratch_path(prepare(spark), "stream_day_totals")
+    _run(streaming.start_day_totals(streaming.stream_table(spark, root, "shard_lines"), f"{base}/out", f"{base}/ck"))
+    df = _read_or_empty(spark, f"{base}/out", "day date, events bigint, last_landed_at timestamp")
+    return df.select("day", "events", "last_landed_at")
+
+
+def incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the dates of shard lines as they land; the stored counts of all loads."""
+    targets = _targets(prepare(spark), "incremental")
+    base = scratch_path(spark, "incremental_ck")
+    landed = streaming.stream_table(spark, root, "shard_lines")
+    _run(streaming.start_incremental_load(landed, _lines(spark, root), targets, f"{base}/ck"))
+    return _read_or_empty(spark, targets.active_users, "load_date date, " + _COUNTS_DDL).select("load_date", *COUNT_KEYS, "count")

@@ -45,13 +45,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or stage a table write there, never to a
-    machine-local temporary folder.  Raises when the session names none.
+    machine-local temporary folder.  Where the session names none, a folder
+    under the session's warehouse (its storage for managed tables) is set as
+    the checkpoint folder instead.
     """
-    checkpoint = spark.sparkContext.getCheckpointDir()
+    checkpoint = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not checkpoint:
-        checkpoint = spark.conf.get("spark.checkpoint.dir", None)
-    if not checkpoint:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        checkpoint = f"{warehouse}/eventlake-checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint)
     return checkpoint.rstrip("/")
 
 
