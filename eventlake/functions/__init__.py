@@ -12,8 +12,11 @@ from eventlake.functions.calendar import (
 from eventlake.functions.lines import (
     REJECT_BAD_TIME,
     REJECT_MALFORMED,
+    created_of,
+    event_of,
     is_blank,
-    parse_event_line,
+    parse_wrapped,
+    reject_of,
 )
 from eventlake.functions.shards import (
     lake_path,
@@ -37,7 +40,10 @@ __all__ = [
     "lake_month",
     "lake_path",
     "lake_year",
-    "parse_event_line",
+    "parse_wrapped",
+    "reject_of",
+    "event_of",
+    "created_of",
     "parse_instant",
     "shard_date",
     "shard_hour",

@@ -35,25 +35,34 @@ def is_blank(line: Column | str) -> Column:
     return _col(line).rlike(r"(?U)^\s*$")
 
 
-def parse_event_line(line: Column | str) -> Column:
-    """Struct of ``event`` (typed fields, ``created_at`` as a timestamp) and
-    ``reject`` ('malformed', 'bad_time' or null for a valid event)."""
-    wrapped = F.from_json(F.concat(F.lit("["), _col(line), F.lit(",{}]")), _WRAPPED)
-    first = wrapped.getItem(0)
-    one_object = wrapped.isNotNull() & (F.size(wrapped) == 2) & first.isNotNull()
-    created = parse_instant(first.getField("created_at"))
-    reject = (
-        F.when(~one_object | wrapped.isNull(), F.lit(REJECT_MALFORMED))
-        .when(created.isNull(), F.lit(REJECT_BAD_TIME))
-    )
-    event = F.struct(
+def parse_wrapped(line: Column | str) -> Column:
+    """The single JSON parse of a line: an array whose first element is the
+    event when the line is exactly one object (see ``reject_of``)."""
+    return F.from_json(F.concat(F.lit("["), _col(line), F.lit(",{}]")), _WRAPPED)
+
+
+def reject_of(wrapped: Column | str, created_at: Column | str) -> Column:
+    """'malformed', 'bad_time' or null, from a parsed line and its parsed time."""
+    w = _col(wrapped)
+    one_object = F.coalesce(w.isNotNull() & (F.size(w) == 2) & w.getItem(0).isNotNull(), F.lit(False))
+    return F.when(~one_object, F.lit(REJECT_MALFORMED)).when(_col(created_at).isNull(), F.lit(REJECT_BAD_TIME))
+
+
+def event_of(wrapped: Column | str, created_at: Column | str) -> Column:
+    """The typed event struct of a parsed line, ``created_at`` as a timestamp."""
+    first = _col(wrapped).getItem(0)
+    return F.struct(
         first.getField("id").alias("id"),
         first.getField("type").alias("type"),
-        created.alias("created_at"),
+        _col(created_at).alias("created_at"),
         first.getField("actor").alias("actor"),
         first.getField("repo").alias("repo"),
         first.getField("org").alias("org"),
         first.getField("payload").alias("payload"),
         first.getField("public").alias("public"),
     )
-    return F.struct(event.alias("event"), reject.alias("reject"))
+
+
+def created_of(wrapped: Column | str) -> Column:
+    """The parsed event time of a parsed line; null when missing or invalid."""
+    return parse_instant(_col(wrapped).getItem(0).getField("created_at"))

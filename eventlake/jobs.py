@@ -25,7 +25,7 @@ from eventlake.session import prepare, scratch_path
 from eventlake.sinks.lake import land_raw as land_raw_lines, read_lake, read_typed, rewrite_typed as rewrite_typed_copy
 from eventlake.sinks.tables import read_active_users, read_general_activity, write_active_users as write_counts
 from eventlake.sinks.tables import write_general_activity as write_facts
-from eventlake.sources.lines import lines_of_period, read_shards as tag_shard_lines
+from eventlake.sources.lines import lines_of_period, read_shards as tag_shard_lines, spread
 from eventlake.sources.tables import read_table
 
 # The month the dashboard analyses.
@@ -66,7 +66,7 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(prepare(spark), root, "shard_lines")
+    return spread(read_table(prepare(spark), root, "shard_lines"))
 
 
 def _counts(spark: SparkSession, root: str) -> DataFrame:

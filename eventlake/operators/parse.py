@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.lines import is_blank, parse_event_line
+from eventlake.functions.lines import created_of, event_of, is_blank, parse_wrapped, reject_of
 from eventlake.schemas import EVENT
 
 EVENT_FIELDS = [f.name for f in EVENT.fields]
@@ -21,16 +21,17 @@ EVENT_FIELDS = [f.name for f in EVENT.fields]
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``blank`` (bool), ``reject`` (reason or null) and ``event`` (typed struct).
 
-    Blank lines are not parsed at all.
+    Blank lines are not parsed at all.  The JSON parse is its own column in
+    its own projection, so every field below reads that one parse (the
+    optimizer does not inline an expensive expression used several times).
     """
     blank = is_blank("line")
-    parsed = F.when(~blank, parse_event_line("line"))
+    parsed = lines.withColumn("blank", blank).withColumn("_wrapped", F.when(~F.col("blank"), parse_wrapped("line")))
+    timed = parsed.withColumn("_created", created_of("_wrapped"))
     return (
-        lines.withColumn("blank", blank)
-        .withColumn("_parsed", parsed)
-        .withColumn("reject", F.col("_parsed.reject"))
-        .withColumn("event", F.col("_parsed.event"))
-        .drop("_parsed")
+        timed.withColumn("reject", F.when(~F.col("blank"), reject_of("_wrapped", "_created")))
+        .withColumn("event", F.when(~F.col("blank"), event_of("_wrapped", "_created")))
+        .drop("_wrapped", "_created")
     )
 
 
@@ -43,19 +44,25 @@ def fail_on_reject(classified: DataFrame) -> DataFrame:
     return classified.where(check.isNull())
 
 
+def _rows_where(classified: DataFrame, condition, fields: list) -> DataFrame:
+    # Selecting rows through ``explode`` of a zero- or one-element array
+    # rather than a filter: a filter would be pushed below the parse and
+    # repeat the JSON parse inside it.
+    packed = F.when(condition, F.array(F.struct(*fields)))
+    return classified.select(F.explode(packed).alias("_row")).select("_row.*")
+
+
 def events_of(classified: DataFrame, *keep: str) -> DataFrame:
     """Typed events of classified lines, with the ``keep`` columns in front."""
-    return classified.where(~F.col("blank") & F.col("reject").isNull()).select(
-        *keep, *[F.col("event").getField(n).alias(n) for n in EVENT_FIELDS]
-    )
+    fields = [*[F.col(k) for k in keep], *[F.col("event").getField(n).alias(n) for n in EVENT_FIELDS]]
+    return _rows_where(classified, ~F.col("blank") & F.col("reject").isNull(), fields)
 
 
 def rejects_of(classified: DataFrame, *keep: str) -> DataFrame:
     """Quarantine rows of classified lines: line id, shard, reason and raw
     text, then the ``keep`` columns."""
-    return classified.where(F.col("reject").isNotNull()).select(
-        "line_id", "shard", F.col("reject").alias("reason"), "line", *keep
-    )
+    fields = [F.col("line_id"), F.col("shard"), F.col("reject").alias("reason"), F.col("line"), *[F.col(k) for k in keep]]
+    return _rows_where(classified, F.col("reject").isNotNull(), fields)
 
 
 def parse_events(lines: DataFrame, *keep: str) -> DataFrame:

@@ -128,10 +128,11 @@ def shard_profile(lines: DataFrame) -> DataFrame:
 def parsed_events_per_load(lines: DataFrame) -> DataFrame:
     """Events parsed from the raw lines, per load date named by the shard."""
     classified = classify_lines(lines.select("shard", "line"))
+    event = ~F.col("blank") & F.col("reject").isNull()
     return (
-        classified.where(~F.col("blank") & F.col("reject").isNull())
-        .groupBy(shard_date("shard").alias("load_date"))
-        .agg(F.count(F.lit(1)).alias("parsed_events"))
+        classified.groupBy(shard_date("shard").alias("load_date"))
+        .agg(F.count(F.when(event, F.lit(1))).alias("parsed_events"))
+        .where(F.col("parsed_events") > 0)
     )
 
 

@@ -50,3 +50,19 @@ def read_shard_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_name").alias("shard"),
         F.col("value").alias("line"),
     )
+
+
+def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread lines over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when the input yields fewer.
+
+    Parsing JSON is the costly step of every load.  Gzip shards and files of
+    one row group are read by one task each, so a day's input can arrive in
+    fewer partitions than there are cores; one round-robin shuffle of the raw
+    lines then lets every core parse.  Input that is already split finely
+    enough is returned unchanged, with no shuffle.
+    """
+    want = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= want:
+        return lines
+    return lines.repartition(want)

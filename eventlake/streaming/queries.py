@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.functions.calendar import event_date
 from eventlake.functions.shards import shard_date
 from eventlake.operators.activity import general_activity, user_count_rows
-from eventlake.operators.parse import classify_lines, rejects_of
+from eventlake.operators.parse import classify_lines, events_of, rejects_of
 from eventlake.plans.load import Targets, load_dates
 from eventlake.schemas import COUNT_KEYS
 from eventlake.session import prepare
@@ -116,9 +116,8 @@ def start_day_totals(
     """Upsert per-day event totals and the latest landing time of the day's
     lines into the table at ``output`` as lines land."""
     prepare(lines.sparkSession)
-    classified = classify_lines(lines.select("line_id", "shard", "landed_at", "line"))
-    events = classified.where(~F.col("blank") & F.col("reject").isNull())
-    totals = events.groupBy(event_date(F.col("event.created_at")).alias("day")).agg(
+    events = events_of(classify_lines(lines.select("line_id", "shard", "landed_at", "line")), "landed_at")
+    totals = events.groupBy(event_date(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.max("landed_at").alias("last_landed_at")
     )
 
