@@ -48,6 +48,31 @@ def reject_of(wrapped: Column | str, created_at: Column | str) -> Column:
     return F.when(~one_object, F.lit(REJECT_MALFORMED)).when(_col(created_at).isNull(), F.lit(REJECT_BAD_TIME))
 
 
+# An escaped backslash, or a surrogate pair written as two \\u escapes.
+_ESCAPES = r"\\\\|\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+
+
+def restore_surrogates(text: Column | str) -> Column:
+    """Write characters outside the Basic Multilingual Plane (emoji) as
+    themselves in JSON text where Spark's JSON writer escaped them as
+    surrogate pairs, so nested payload text keeps its characters.
+
+    Escaped backslashes are matched as tokens too, so a literal backslash
+    followed by 'uD83D' in the original text is left alone.
+    """
+    t = _col(text)
+    pieces = F.split(t, _ESCAPES, -1)
+    tokens = F.regexp_extract_all(t, F.lit(_ESCAPES), 0)
+    decoded = F.transform(
+        tokens,
+        lambda tok: F.when(tok.startswith("\\\\"), tok).otherwise(
+            F.from_json(F.concat(F.lit('["'), tok, F.lit('"]')), "array<string>").getItem(0)
+        ),
+    )
+    joined = F.array_join(F.zip_with(pieces, F.concat(decoded, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    return F.when(t.contains("\\u") & t.rlike(_ESCAPES), joined).otherwise(t)
+
+
 def event_of(wrapped: Column | str, created_at: Column | str) -> Column:
     """The typed event struct of a parsed line, ``created_at`` as a timestamp."""
     first = _col(wrapped).getItem(0)
@@ -58,7 +83,7 @@ def event_of(wrapped: Column | str, created_at: Column | str) -> Column:
         first.getField("actor").alias("actor"),
         first.getField("repo").alias("repo"),
         first.getField("org").alias("org"),
-        first.getField("payload").alias("payload"),
+        F.transform_values(first.getField("payload"), lambda _k, v: restore_surrogates(v)).alias("payload"),
         first.getField("public").alias("public"),
     )
 

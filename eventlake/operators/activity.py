@@ -127,16 +127,20 @@ def filter_event_types(facts: DataFrame, types: Iterable[str]) -> DataFrame:
 
 
 def filter_period(facts: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
-    """Fact rows whose UTC event date lies in [start, end], both inclusive.
+    """Fact rows whose event date lies in [start, end], both inclusive.
 
-    Uses the 'YYYY-MM-DD' day text, which orders like the date itself, so on a
-    stored fact table the bounds reach the scan; on a table partitioned by
-    ``event_date`` filter that column instead to prune partitions.
+    The bounds are applied to ``created_at`` as the half-open time range
+    [start 00:00, end + 1 day 00:00), which reaches the Parquet scan as a
+    pushed filter; on a table partitioned by ``event_date`` filter that column
+    as well to prune folders.
     """
-    s = start if isinstance(start, str) else start.isoformat()
-    e = end if isinstance(end, str) else end.isoformat()
-    s, e = dt.date.fromisoformat(s).isoformat(), dt.date.fromisoformat(e).isoformat()
-    return facts.where(F.col("day").between(F.lit(s), F.lit(e)))
+    s = start if isinstance(start, dt.date) else dt.date.fromisoformat(start)
+    e = end if isinstance(end, dt.date) else dt.date.fromisoformat(end)
+    if s > e:
+        return facts.where(F.lit(False))
+    lower = F.lit(f"{s.isoformat()} 00:00:00").cast("timestamp")
+    upper = F.lit(f"{(e + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp")
+    return facts.where((F.col("created_at") >= lower) & (F.col("created_at") < upper))
 
 
 def activity_sql(facts: DataFrame, query: str, view: str = "gen_activity") -> DataFrame:
