@@ -45,14 +45,12 @@ def heavy_actors(facts: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Accounts making at least ``share`` of all events, with their events and share.
 
     Counts are exact: the per-account partial counts before the shuffle are
-    what absorb such accounts' skew, and the total is a scalar subquery.
+    what absorb such accounts' skew.  The total is summed from the same
+    per-account counts (events without an account form one group), so the
+    events are scanned and shuffled once.
     """
-    total = facts.agg(F.count(F.lit(1))).scalar()
-    per = (
-        facts.where(F.col("user.id").isNotNull())
-        .groupBy(F.col("user.id").alias("user_id"))
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
-    return per.where(F.col("events") >= F.lit(share) * total).select(
+    per = facts.groupBy(F.col("user.id").alias("user_id")).agg(F.count(F.lit(1)).alias("events"))
+    total = per.agg(F.sum("events")).scalar()
+    return per.where(F.col("user_id").isNotNull() & (F.col("events") >= F.lit(share) * total)).select(
         "user_id", "events", (F.col("events") / total).alias("share")
     )

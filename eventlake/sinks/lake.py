@@ -52,6 +52,12 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     )
 
 
+def read_raw_period(spark: SparkSession, lake: str, start, end) -> DataFrame:
+    """Lines of the raw lake landed for load dates [start, end]; the bounds
+    prune the lake's date folders, so only those days are listed and read."""
+    return read_lake(spark, lake).where(F.col("load_date").between(F.lit(start), F.lit(end)))
+
+
 def rewrite_typed(lines: DataFrame, target: str, files: int = 24) -> None:
     """Write the events of the lines as a typed Parquet copy in ``files`` files."""
     if files < 1:
