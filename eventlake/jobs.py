@@ -231,6 +231,14 @@ def event_type_catalog(spark: SparkSession, root: str) -> DataFrame:
     return reports.event_type_catalog(_facts(spark, root))
 
 
+def repo_activity_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return reports.repo_activity_by_day(_facts(spark, root))
+
+
+def first_seen_users(spark: SparkSession, root: str) -> DataFrame:
+    return reports.first_seen_users(_facts(spark, root))
+
+
 def approx_distinct_actors_by_day(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_actors_by_day(_facts(spark, root))
 
@@ -409,6 +417,10 @@ def run_attempts(spark: SparkSession, root: str) -> DataFrame:
     return runs.run_attempts(_runs(spark, root))
 
 
+def load_latency(spark: SparkSession, root: str) -> DataFrame:
+    return runs.load_latency(_runs(spark, root), _lines(spark, root))
+
+
 def double_loaded_days(spark: SparkSession, root: str) -> DataFrame:
     return runs.double_loaded_days(_runs(spark, root), _counts(spark, root))
 

@@ -167,6 +167,17 @@ WITH d AS (
 ) SELECT * FROM d WHERE events = (SELECT max(events) FROM d)
 """
 
+REPO_ACTIVITY_BY_DAY_SQL = f"""
+SELECT day, repo.id AS repo_id, count(*) AS events, count(DISTINCT "user".id) AS actors
+FROM ({FACTS}) WHERE repo.id IS NOT NULL GROUP BY day, repo.id
+"""
+FIRST_SEEN_USERS_SQL = f"""
+WITH u AS (SELECT day, "user".id AS user_id FROM ({FACTS}) WHERE "user".id IS NOT NULL),
+     f AS (SELECT day, count(*) AS new_users FROM (SELECT user_id, min(day) AS day FROM u GROUP BY user_id) GROUP BY day),
+     a AS (SELECT day, count(DISTINCT user_id) AS active_users FROM u GROUP BY day)
+SELECT a.day, coalesce(f.new_users, 0) AS new_users, a.active_users FROM a LEFT JOIN f USING (day)
+"""
+
 # Checks of the typed events -----------------------------------------------------
 
 RENAMED_USERS_SQL = """
@@ -387,6 +398,16 @@ FROM s FULL JOIN c ON s.logical_date = c.logical_date
 WHERE coalesce(successes, 0) >= 2 OR coalesce(extra_rows, 0) > 0
 """
 
+LOAD_LATENCY_SQL = f"""
+WITH l AS (SELECT {_SHARD_DATE} AS load_date, max(landed_at) AS last_landed_at FROM shard_lines GROUP BY 1),
+     s AS (SELECT logical_date AS load_date, min(ended_at) AS first_success_at FROM load_runs
+           WHERE state = 'success' GROUP BY 1)
+SELECT coalesce(l.load_date, s.load_date) AS load_date, last_landed_at, first_success_at,
+       (epoch_us(first_success_at) - epoch_us(last_landed_at)) / 3600000000.0 AS latency_hours
+FROM l FULL JOIN s ON l.load_date = s.load_date
+WHERE coalesce(l.load_date, s.load_date) IS NOT NULL
+"""
+
 # Streams (their final state) ----------------------------------------------------------
 
 STREAM_ACTIVE_USERS_SQL = ACTIVE_USERS_SQL

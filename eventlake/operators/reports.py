@@ -190,3 +190,23 @@ def busiest_day_without_bots(facts: DataFrame) -> DataFrame:
     """Busiest day counting human accounts only; events without a login are kept."""
     human = ~F.coalesce(is_bot(F.col("user.login")), F.lit(False))
     return busiest_day(facts.where(human))
+
+
+def repo_activity_by_day(facts: DataFrame) -> DataFrame:
+    """Per day and repository id: events and distinct acting user ids."""
+    return (
+        facts.where(F.col("repo.id").isNotNull())
+        .groupBy("day", F.col("repo.id").alias("repo_id"))
+        .agg(F.count(F.lit(1)).alias("events"), F.countDistinct(F.col("user.id")).alias("actors"))
+    )
+
+
+def first_seen_users(facts: DataFrame) -> DataFrame:
+    """Per day, the user ids whose first event of the input falls on it, and
+    all user ids active that day, to tell new accounts from returning ones."""
+    users = facts.where(F.col("user.id").isNotNull()).select("day", F.col("user.id").alias("user_id"))
+    first = users.groupBy("user_id").agg(F.min("day").alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("new_users"))
+    active = users.groupBy("day").agg(F.countDistinct("user_id").alias("active_users"))
+    return active.join(first, on="day", how="left").select(
+        "day", F.coalesce(F.col("new_users"), F.lit(0)).cast("long").alias("new_users"), "active_users"
+    )

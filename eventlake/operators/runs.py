@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.shards import shard_date
 from eventlake.operators.reports import calendar
 
 SUCCESS = "success"
@@ -74,3 +75,20 @@ def double_loaded_days(runs: DataFrame, counts: DataFrame) -> DataFrame:
     return both.select(
         "logical_date", successes_n.alias("successes"), stored_n.alias("stored_rows"), extra.alias("extra_rows")
     ).where((F.col("successes") >= 2) | (F.col("extra_rows") > 0))
+
+
+def load_latency(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per load date: when its last shard landed, when its first successful
+    attempt ended, and the hours between, to watch the daily schedule."""
+    landed = lines.groupBy(shard_date("shard").alias("load_date")).agg(F.max("landed_at").alias("last_landed_at"))
+    done = (
+        runs.where(F.col("state") == SUCCESS)
+        .groupBy(F.col("logical_date").alias("load_date"))
+        .agg(F.min("ended_at").alias("first_success_at"))
+    )
+    hours = (F.unix_micros("first_success_at") - F.unix_micros("last_landed_at")) / F.lit(3_600_000_000.0)
+    return (
+        landed.join(done, on="load_date", how="full")
+        .where(F.col("load_date").isNotNull())
+        .select("load_date", "last_landed_at", "first_success_at", hours.alias("latency_hours"))
+    )
