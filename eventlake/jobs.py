@@ -66,7 +66,12 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(prepare(spark), root, "shard_lines"))
+    return read_table(prepare(spark), root, "shard_lines")
+
+
+def _all_lines(spark: SparkSession, root: str) -> DataFrame:
+    # Jobs that parse every line spread a thinly split table over all cores.
+    return spread(_lines(spark, root))
 
 
 def _counts(spark: SparkSession, root: str) -> DataFrame:
@@ -300,17 +305,17 @@ def read_shards(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_E
 
 def parse_events(spark: SparkSession, root: str) -> DataFrame:
     """Typed events of every valid line."""
-    return parse.parse_events(_lines(spark, root), "line_id")
+    return parse.parse_events(_all_lines(spark, root), "line_id")
 
 
 def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines with their reason."""
-    return parse.quarantine_rejects(_lines(spark, root))
+    return parse.quarantine_rejects(_all_lines(spark, root))
 
 
 def infer_event_schema(spark: SparkSession, root: str) -> DataFrame:
     """Merged schema of the event lines, overall and per event type."""
-    return parse.infer_event_schema(_lines(spark, root))
+    return parse.infer_event_schema(_all_lines(spark, root))
 
 
 def shard_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +323,7 @@ def shard_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_profile(spark: SparkSession, root: str) -> DataFrame:
-    return shards.shard_profile(_lines(spark, root))
+    return shards.shard_profile(_all_lines(spark, root))
 
 
 def missing_hours(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
@@ -331,7 +336,7 @@ def unexpected_gaps(spark: SparkSession, root: str, start=PERIOD_START, end=PERI
 
 
 def reconcile_loads(spark: SparkSession, root: str) -> DataFrame:
-    return shards.reconcile_loads(_lines(spark, root), _counts(spark, root))
+    return shards.reconcile_loads(_all_lines(spark, root), _counts(spark, root))
 
 
 def land_raw(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
@@ -346,7 +351,7 @@ def land_raw(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END)
 def rewrite_typed(spark: SparkSession, root: str, files: int = TYPED_FILES) -> DataFrame:
     """Rewrite the valid lines as a typed Parquet copy and read it back."""
     target = scratch_path(spark, "typed_copy")
-    rewrite_typed_copy(_lines(spark, root), target, files)
+    rewrite_typed_copy(_all_lines(spark, root), target, files)
     return read_typed(spark, target)
 
 

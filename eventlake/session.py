@@ -33,6 +33,9 @@ def build_session(app_name: str = "eventlake", master: str | None = None, **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streaming counts keep one state row per key; RocksDB holds it off-heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         **REQUIRED_CONF,
     }
     defaults.update(conf)
