@@ -2,6 +2,7 @@
 
 from eventlake.functions.calendar import (
     ISO_INSTANT_PATTERN,
+    day_to_date,
     event_date,
     event_day,
     event_hour,
@@ -16,7 +17,9 @@ from eventlake.functions.lines import (
     event_of,
     is_blank,
     parse_wrapped,
+    payload_map,
     reject_of,
+    restore_surrogates,
 )
 from eventlake.functions.shards import (
     lake_path,
@@ -30,6 +33,9 @@ from eventlake.functions.shards import (
 
 __all__ = [
     "ISO_INSTANT_PATTERN",
+    "day_to_date",
+    "payload_map",
+    "restore_surrogates",
     "REJECT_BAD_TIME",
     "REJECT_MALFORMED",
     "event_date",

@@ -43,6 +43,11 @@ def weekday_of_date(d: Column | str) -> Column:
     return F.date_format(_col(d), "EEEE")
 
 
+def day_to_date(day: Column | str) -> Column:
+    """The 'YYYY-MM-DD' day text as a DATE (the counts table stores days as dates)."""
+    return F.to_date(_col(day), "yyyy-MM-dd")
+
+
 def parse_instant(text: Column | str) -> Column:
     """Parse an ISO-8601 instant; anything else (day 31 of April, hour 25,
     a date alone, free text) gives null instead of failing the job."""

@@ -73,6 +73,13 @@ def restore_surrogates(text: Column | str) -> Column:
     return F.when(t.contains("\\u") & t.rlike(_ESCAPES), joined).otherwise(t)
 
 
+def payload_map(text: Column | str) -> Column:
+    """A JSON object as a map of text: strings as they are, numbers and
+    booleans as their JSON text, nested values as compact JSON, null as null."""
+    parsed = F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()))
+    return F.transform_values(parsed, lambda _k, v: restore_surrogates(v))
+
+
 def event_of(wrapped: Column | str, created_at: Column | str) -> Column:
     """The typed event struct of a parsed line, ``created_at`` as a timestamp."""
     first = _col(wrapped).getItem(0)

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.calendar import event_date, event_day, event_hour, event_weekday
+from eventlake.functions.calendar import day_to_date, event_date, event_day, event_hour, event_weekday
 from eventlake.functions.shards import shard_date
 from eventlake.schemas import COUNT_KEYS
 
@@ -28,17 +28,30 @@ def _require(df: DataFrame, *names: str) -> None:
         raise ValueError(f"input lacks columns {missing}; has {df.columns}")
 
 
+def project_activity(events: DataFrame, *extra: str) -> DataFrame:
+    """The four event fields the fact rows keep (time, type, actor, repo),
+    plus ``extra`` columns; id, org, payload and public are dropped."""
+    _require(events, "created_at", "type", "actor", "repo", *extra)
+    return events.select("created_at", "type", "actor", "repo", *extra)
+
+
+def rename_activity(df: DataFrame) -> DataFrame:
+    """``type`` becomes ``event_type`` and ``actor`` becomes ``user``."""
+    return df.withColumnsRenamed({"type": "event_type", "actor": "user"})
+
+
 def general_activity(events: DataFrame, *extra: str) -> DataFrame:
     """One fact row per event with a time: time, type, user and repo records,
     plus 'YYYY-MM-DD' day, UTC hour and weekday name.  ``extra`` columns of
-    the input (such as ``load_date``) are carried after them."""
-    _require(events, "created_at", "type", "actor", "repo", *extra)
+    the input (such as ``load_date``) are carried after them.  One select:
+    the projection, renames and calendar columns collapse into one step."""
+    renamed = rename_activity(project_activity(events, *extra))
     ts = F.col("created_at")
-    return events.where(ts.isNotNull()).select(
-        ts.alias("created_at"),
-        F.col("type").alias("event_type"),
-        F.col("actor").alias("user"),
-        F.col("repo").alias("repo"),
+    return renamed.where(ts.isNotNull()).select(
+        "created_at",
+        "event_type",
+        "user",
+        "repo",
         event_day(ts).alias("day"),
         event_hour(ts).alias("hour"),
         event_weekday(ts).alias("weekday"),
@@ -71,7 +84,7 @@ def user_count_rows(facts: DataFrame, *extra: str) -> DataFrame:
     fields lifted from the user record, event type."""
     return facts.select(
         *extra,
-        F.to_date("day").alias("day") if dict(facts.dtypes).get("day") == "string" else F.col("day"),
+        day_to_date("day").alias("day") if dict(facts.dtypes).get("day") == "string" else F.col("day"),
         F.col("user.id").alias("user_id"),
         F.col("user.login").alias("username"),
         F.col("user.avatar_url").alias("avatar_url"),

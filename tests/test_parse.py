@@ -105,3 +105,19 @@ def test_shard_name_functions(spark):
     assert [r.n for r in back] == names
     ordered = [r.shard for r in df.orderBy(shard_start("shard")).collect()]
     assert ordered == names
+
+
+def test_payload_map_keeps_text_and_characters(spark):
+    from eventlake.functions.lines import payload_map
+
+    text = json.dumps({"a": {"t": "🚀 x"}, "b": "🐛", "c": None, "d": [1.5, True]}, ensure_ascii=True)
+    (row,) = spark.createDataFrame([(text,)], "p string").select(payload_map("p").alias("m")).collect()
+    assert row.m == {"a": '{"t":"🚀 x"}', "b": "🐛", "c": None, "d": "[1.5,true]"}
+
+
+def test_strict_quarantine_fails_on_a_reject(spark):
+    import pytest
+
+    with pytest.raises(Exception, match="rejected archive line"):
+        quarantine_rejects(frame(spark, [GOOD, MALFORMED[0]]), strict=True).collect()
+    assert quarantine_rejects(frame(spark, [GOOD, ""]), strict=True).count() == 0
