@@ -155,104 +155,129 @@ def write_active_users(spark: SparkSession, root: str, start=PERIOD_START, end=P
 
 
 def activity_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Events per calendar day: the base of the most-active-day question."""
     return reports.activity_by_day(_facts(spark, root))
 
 
 def activity_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Events per weekday, totalled over all dates."""
     return reports.activity_by_weekday(_facts(spark, root))
 
 
 def activity_by_day_and_type(spark: SparkSession, root: str) -> DataFrame:
+    """Events per event type and day."""
     return reports.activity_by_day_and_type(_facts(spark, root))
 
 
 def activity_by_weekday_and_type(spark: SparkSession, root: str) -> DataFrame:
+    """Events per event type and weekday."""
     return reports.activity_by_weekday_and_type(_facts(spark, root))
 
 
 def activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Events per UTC hour of day over all dates."""
     return reports.activity_by_hour(_facts(spark, root))
 
 
 def hour_weekday_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Events per weekday and hour: the grid of a weekly heat map."""
     return reports.hour_weekday_heatmap(_facts(spark, root))
 
 
 def busiest_day(spark: SparkSession, root: str) -> DataFrame:
+    """The most active day of the input; ties all returned."""
     return reports.busiest_day(_facts(spark, root))
 
 
 def busiest_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """The most active weekday by total events; ties all returned."""
     return reports.busiest_weekday(_facts(spark, root))
 
 
 def busiest_day_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """The most active day of each event type."""
     return reports.busiest_day_by_type(_facts(spark, root))
 
 
 def busiest_weekday_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """The most active weekday of each event type."""
     return reports.busiest_weekday_by_type(_facts(spark, root))
 
 
 def busiest_weekday_by_mean(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """The weekday with most events per occurrence in the period."""
     return reports.busiest_weekday_by_mean(_facts(spark, root), start, end)
 
 
 def busiest_day_for_types_in_period(
     spark: SparkSession, root: str, types=CHOSEN_TYPES, start=PERIOD_START, end=PERIOD_END
 ) -> DataFrame:
+    """The dashboard's filtered question: busiest day for chosen types in a period."""
     return reports.busiest_day_for_types_in_period(_facts(spark, root), types, start, end)
 
 
 def busiest_day_without_bots(spark: SparkSession, root: str) -> DataFrame:
+    """The most active day counting human accounts only."""
     return reports.busiest_day_without_bots(_facts(spark, root))
 
 
 def bot_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the share of events made by bot logins."""
     return reports.bot_share_by_day(_facts(spark, root))
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: events, distinct users, repositories and event types."""
     return reports.daily_summary(_facts(spark, root))
 
 
 def event_type_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each event type's share of its day's events."""
     return reports.event_type_share_by_day(_facts(spark, root))
 
 
 def top_users_by_day(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+    """The most active user ids of each day, renames counted together."""
     return reports.top_users_by_day(_facts(spark, root), k)
 
 
 def top_repos(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+    """The repositories with most events over the input."""
     return reports.top_repos(_facts(spark, root), k)
 
 
 def distinct_actors_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct active user ids per day."""
     return reports.distinct_actors_by_day(_facts(spark, root))
 
 
 def event_type_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Event types present, with volume and first and last event time."""
     return reports.event_type_catalog(_facts(spark, root))
 
 
 def repo_activity_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and repository: events and distinct acting users."""
     return reports.repo_activity_by_day(_facts(spark, root))
 
 
 def first_seen_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: user ids seen for the first time, and all active user ids."""
     return reports.first_seen_users(_facts(spark, root))
 
 
 def approx_distinct_actors_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct active user ids per day, within a few percent."""
     return approx.approx_distinct_actors_by_day(_facts(spark, root))
 
 
 def approx_user_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of events per user and day, per event type."""
     return approx.approx_user_count_quantiles(_facts(spark, root))
 
 
 def heavy_actors(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts making at least one percent of all events."""
     return approx.heavy_actors(_facts(spark, root))
 
 
@@ -260,38 +285,47 @@ def heavy_actors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def renamed_users(spark: SparkSession, root: str) -> DataFrame:
+    """User ids seen under more than one login."""
     return quality.renamed_users(_events(spark, root))
 
 
 def renamed_repos(spark: SparkSession, root: str) -> DataFrame:
+    """Repository ids seen under more than one name."""
     return quality.renamed_repos(_events(spark, root))
 
 
 def late_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events stored in a shard later than their own hour."""
     return quality.late_events(_events(spark, root))
 
 
 def duplicate_events(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids stored more than once, with their shards."""
     return quality.duplicate_events(_events(spark, root))
 
 
 def dedup_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event id, from its earliest shard."""
     return quality.dedup_events(_events(spark, root))
 
 
 def wide_id_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose user, repo or org id exceeds the 32-bit range."""
     return quality.wide_id_events(_events(spark, root))
 
 
 def event_quality_by_shard(spark: SparkSession, root: str) -> DataFrame:
+    """Per shard, typed rows missing time, actor, repo or type, and repeated ids."""
     return quality.event_quality_by_shard(_events(spark, root))
 
 
 def payload_entries(spark: SparkSession, root: str) -> DataFrame:
+    """One row per payload key and value of every event."""
     return quality.payload_entries(_events(spark, root))
 
 
 def payload_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Payload keys per event type, how often they occur and how long values get."""
     return quality.payload_key_profile(_events(spark, root))
 
 
@@ -319,23 +353,28 @@ def infer_event_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per shard file: load date, hour and raw-lake path parts."""
     return shards.shard_keys(_lines(spark, root))
 
 
 def shard_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per shard: blank, rejected, event, repeated and late lines."""
     return shards.shard_profile(_all_lines(spark, root))
 
 
 def missing_hours(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """Archive hours of the period without any shard line."""
     return shards.missing_hours(_lines(spark, root), start, end)
 
 
 def unexpected_gaps(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """Missing hours with the known outage explaining each, or none."""
     outages = read_table(prepare(spark), root, "archive_outages")
     return shards.unexpected_gaps(_lines(spark, root), outages, start, end)
 
 
 def reconcile_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Per load date, events parsed from raw lines against stored counts."""
     return shards.reconcile_loads(_all_lines(spark, root), _counts(spark, root))
 
 
@@ -379,6 +418,7 @@ def reload_day(spark: SparkSession, root: str, day=RELOAD_DATE) -> DataFrame:
 
 
 def compact_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Stored per-user daily counts merged over loads, repeats counted once."""
     return stored.compact_active_users(_counts(spark, root))
 
 
@@ -392,22 +432,27 @@ def repair_duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicated_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load dates whose rows were appended to the stored counts more than once."""
     return stored.duplicated_loads(_counts(spark, root))
 
 
 def busiest_day_from_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The most active day according to the stored counts."""
     return stored.busiest_day_from_counts(_counts(spark, root))
 
 
 def busiest_weekday_from_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The most active weekday according to the stored counts."""
     return stored.busiest_weekday_from_counts(_counts(spark, root))
 
 
 def user_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and user id, stored events, logins and event types."""
     return stored.user_daily_totals(_counts(spark, root))
 
 
 def rank_stored_users(spark: SparkSession, root: str, k: int = TOP_K, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """User ids ranked by stored events in a period."""
     return stored.rank_stored_users(_counts(spark, root), k, start, end)
 
 
@@ -415,18 +460,22 @@ def rank_stored_users(spark: SparkSession, root: str, k: int = TOP_K, start=PERI
 
 
 def pending_days(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """Scheduled dates without a successful load attempt."""
     return runs.pending_days(_runs(spark, root), start, end)
 
 
 def run_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Per logical date: attempts, outcomes, final state and time spent."""
     return runs.run_attempts(_runs(spark, root))
 
 
 def load_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per load date: last shard landing, first successful load and hours between."""
     return runs.load_latency(_runs(spark, root), _lines(spark, root))
 
 
 def double_loaded_days(spark: SparkSession, root: str) -> DataFrame:
+    """Dates loaded successfully more than once, with the stored rows repeated."""
     return runs.double_loaded_days(_runs(spark, root), _counts(spark, root))
 
 
