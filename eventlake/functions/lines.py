@@ -9,6 +9,9 @@ appended '{}' is never reached), or leave a first element that is not an
 object.  So a single ``from_json`` both types the fields and tells malformed
 lines apart.  Fields of the wrong JSON type read as null on their own,
 without voiding the event.
+
+A job may parse only the fields it uses: the JSON reader then skips the
+others (above all the payload, most of a line's text) without building them.
 """
 
 from __future__ import annotations
@@ -23,7 +26,12 @@ from eventlake.schemas import RAW_EVENT
 REJECT_MALFORMED = "malformed"
 REJECT_BAD_TIME = "bad_time"
 
-_WRAPPED = T.ArrayType(RAW_EVENT)
+EVENT_FIELD_NAMES = tuple(f.name for f in RAW_EVENT.fields)
+
+
+def _wrapped_type(fields) -> T.ArrayType:
+    wanted = set(fields or EVENT_FIELD_NAMES) | {"created_at"}
+    return T.ArrayType(T.StructType([f for f in RAW_EVENT.fields if f.name in wanted]))
 
 
 def _col(c: Column | str) -> Column:
@@ -35,10 +43,11 @@ def is_blank(line: Column | str) -> Column:
     return _col(line).rlike(r"(?U)^\s*$")
 
 
-def parse_wrapped(line: Column | str) -> Column:
+def parse_wrapped(line: Column | str, fields=None) -> Column:
     """The single JSON parse of a line: an array whose first element is the
-    event when the line is exactly one object (see ``reject_of``)."""
-    return F.from_json(F.concat(F.lit("["), _col(line), F.lit(",{}]")), _WRAPPED)
+    event when the line is exactly one object (see ``reject_of``).  Only
+    ``fields`` (default: all event fields) and ``created_at`` are read."""
+    return F.from_json(F.concat(F.lit("["), _col(line), F.lit(",{}]")), _wrapped_type(fields))
 
 
 def reject_of(wrapped: Column | str, created_at: Column | str) -> Column:
@@ -80,19 +89,22 @@ def payload_map(text: Column | str) -> Column:
     return F.transform_values(parsed, lambda _k, v: restore_surrogates(v))
 
 
-def event_of(wrapped: Column | str, created_at: Column | str) -> Column:
-    """The typed event struct of a parsed line, ``created_at`` as a timestamp."""
+def event_of(wrapped: Column | str, created_at: Column | str, fields=None) -> Column:
+    """The typed event struct of a parsed line, ``created_at`` as a timestamp,
+    holding ``fields`` (default: all event fields) in the schema's order."""
     first = _col(wrapped).getItem(0)
-    return F.struct(
-        first.getField("id").alias("id"),
-        first.getField("type").alias("type"),
-        _col(created_at).alias("created_at"),
-        first.getField("actor").alias("actor"),
-        first.getField("repo").alias("repo"),
-        first.getField("org").alias("org"),
-        F.transform_values(first.getField("payload"), lambda _k, v: restore_surrogates(v)).alias("payload"),
-        first.getField("public").alias("public"),
-    )
+    wanted = set(fields or EVENT_FIELD_NAMES) | {"created_at"}
+    parts = []
+    for name in EVENT_FIELD_NAMES:
+        if name not in wanted:
+            continue
+        if name == "created_at":
+            parts.append(_col(created_at).alias(name))
+        elif name == "payload":
+            parts.append(F.transform_values(first.getField(name), lambda _k, v: restore_surrogates(v)).alias(name))
+        else:
+            parts.append(first.getField(name).alias(name))
+    return F.struct(*parts)
 
 
 def created_of(wrapped: Column | str) -> Column:

@@ -16,21 +16,29 @@ from eventlake.functions.lines import created_of, event_of, is_blank, parse_wrap
 from eventlake.schemas import EVENT
 
 EVENT_FIELDS = [f.name for f in EVENT.fields]
+# Fields a job reads when it only needs to tell events from rejects.
+TIME_ONLY = ("created_at",)
+# Fields the fact rows and per-user counts are built from.
+ACTIVITY_FIELDS = ("type", "created_at", "actor", "repo")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, fields=None) -> DataFrame:
     """Add ``blank`` (bool), ``reject`` (reason or null) and ``event`` (typed struct).
 
-    Blank lines are not parsed at all.  The JSON parse is its own column in
-    its own projection, so every field below reads that one parse (the
-    optimizer does not inline an expensive expression used several times).
+    Blank lines are not parsed at all.  ``fields`` names the event fields to
+    read (default: all); ``created_at`` is always read, since it decides
+    rejects.  The JSON parse is its own column in its own projection, so every
+    field below reads that one parse (the optimizer does not inline an
+    expensive expression used several times).
     """
     blank = is_blank("line")
-    parsed = lines.withColumn("blank", blank).withColumn("_wrapped", F.when(~F.col("blank"), parse_wrapped("line")))
+    parsed = lines.withColumn("blank", blank).withColumn(
+        "_wrapped", F.when(~F.col("blank"), parse_wrapped("line", fields))
+    )
     timed = parsed.withColumn("_created", created_of("_wrapped"))
     return (
         timed.withColumn("reject", F.when(~F.col("blank"), reject_of("_wrapped", "_created")))
-        .withColumn("event", F.when(~F.col("blank"), event_of("_wrapped", "_created")))
+        .withColumn("event", F.when(~F.col("blank"), event_of("_wrapped", "_created", fields)))
         .drop("_wrapped", "_created")
     )
 
@@ -54,7 +62,8 @@ def _rows_where(classified: DataFrame, condition, fields: list) -> DataFrame:
 
 def events_of(classified: DataFrame, *keep: str) -> DataFrame:
     """Typed events of classified lines, with the ``keep`` columns in front."""
-    fields = [*[F.col(k) for k in keep], *[F.col("event").getField(n).alias(n) for n in EVENT_FIELDS]]
+    present = classified.schema["event"].dataType.fieldNames()
+    fields = [*[F.col(k) for k in keep], *[F.col("event").getField(n).alias(n) for n in present]]
     return _rows_where(classified, ~F.col("blank") & F.col("reject").isNull(), fields)
 
 
@@ -65,9 +74,10 @@ def rejects_of(classified: DataFrame, *keep: str) -> DataFrame:
     return _rows_where(classified, F.col("reject").isNotNull(), fields)
 
 
-def parse_events(lines: DataFrame, *keep: str) -> DataFrame:
-    """One typed event per line that is neither blank nor rejected; repeats kept."""
-    return events_of(classify_lines(lines), *keep)
+def parse_events(lines: DataFrame, *keep: str, fields=None) -> DataFrame:
+    """One typed event per line that is neither blank nor rejected; repeats
+    kept.  ``fields`` limits the event fields read (default: all)."""
+    return events_of(classify_lines(lines, fields), *keep)
 
 
 def quarantine_rejects(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -75,7 +85,7 @@ def quarantine_rejects(lines: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict`` the job fails at the first reject instead.
     """
-    classified = classify_lines(lines)
+    classified = classify_lines(lines, TIME_ONLY)
     if strict:
         classified = fail_on_reject(classified)
     return rejects_of(classified)

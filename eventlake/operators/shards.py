@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.shards import lake_month, lake_path, lake_year, shard_date, shard_hour, shard_start
-from eventlake.operators.parse import classify_lines
+from eventlake.operators.parse import TIME_ONLY, classify_lines
 from eventlake.sources.lines import lines_of_period
 
 
@@ -91,7 +91,7 @@ def shard_profile(lines: DataFrame) -> DataFrame:
     Repeats are found by grouping each shard's lines on a SHA-256 digest of
     the text, so the shuffle carries 32 bytes per line instead of the line.
     """
-    classified = classify_lines(lines.select("shard", "line"))
+    classified = classify_lines(lines.select("shard", "line"), TIME_ONLY)
     event = ~F.col("blank") & F.col("reject").isNull()
     created = F.when(event, F.col("event.created_at"))
     late = event & (F.col("event.created_at") < shard_start("shard"))
@@ -127,7 +127,7 @@ def shard_profile(lines: DataFrame) -> DataFrame:
 
 def parsed_events_per_load(lines: DataFrame) -> DataFrame:
     """Events parsed from the raw lines, per load date named by the shard."""
-    classified = classify_lines(lines.select("shard", "line"))
+    classified = classify_lines(lines.select("shard", "line"), TIME_ONLY)
     event = ~F.col("blank") & F.col("reject").isNull()
     return (
         classified.groupBy(shard_date("shard").alias("load_date"))

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.functions.calendar import event_date
 from eventlake.functions.shards import shard_date
 from eventlake.operators.activity import general_activity, user_count_rows
-from eventlake.operators.parse import classify_lines, events_of, rejects_of
+from eventlake.operators.parse import TIME_ONLY, classify_lines, events_of, rejects_of
 from eventlake.plans.load import Targets, load_dates
 from eventlake.schemas import COUNT_KEYS
 from eventlake.session import prepare
@@ -102,7 +102,7 @@ def start_quarantine(
     """Route rejected raw lines (``line_id``, ``shard``, ``line``) to a
     Parquet quarantine as they land."""
     prepare(lines.sparkSession)
-    rejects = rejects_of(classify_lines(lines.select("line_id", "shard", "line")))
+    rejects = rejects_of(classify_lines(lines.select("line_id", "shard", "line"), TIME_ONLY))
     writer = (
         rejects.writeStream.outputMode("append").format("parquet").option("path", output)
         .option("checkpointLocation", checkpoint)
@@ -116,7 +116,7 @@ def start_day_totals(
     """Upsert per-day event totals and the latest landing time of the day's
     lines into the table at ``output`` as lines land."""
     prepare(lines.sparkSession)
-    events = events_of(classify_lines(lines.select("line_id", "shard", "landed_at", "line")), "landed_at")
+    events = events_of(classify_lines(lines.select("line_id", "shard", "landed_at", "line"), TIME_ONLY), "landed_at")
     totals = events.groupBy(event_date(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.max("landed_at").alias("last_landed_at")
     )
