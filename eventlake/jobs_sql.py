@@ -310,8 +310,8 @@ SELECT m.load_date, m.shard_hour,
 FROM ({MISSING_HOURS_SQL}) m
 """
 RECONCILE_LOADS_SQL = f"""
-WITH p AS (SELECT {_SHARD_DATE} AS load_date, count(*) AS parsed_events FROM ({CLASSIFIED_LINES})
-           WHERE kind = 'event' GROUP BY 1),
+WITH p AS (SELECT {_SHARD_DATE} AS load_date, count(*) FILTER (WHERE kind = 'event') AS parsed_events
+           FROM ({CLASSIFIED_LINES}) GROUP BY 1 HAVING {_SHARD_DATE} IS NOT NULL),
      s AS (SELECT load_date, CAST(sum(count) AS BIGINT) AS stored_events FROM activity_counts GROUP BY 1)
 SELECT coalesce(p.load_date, s.load_date) AS load_date, coalesce(parsed_events, 0) AS parsed_events,
        coalesce(stored_events, 0) AS stored_events, coalesce(parsed_events, 0) = coalesce(stored_events, 0) AS matches

@@ -126,13 +126,14 @@ def shard_profile(lines: DataFrame) -> DataFrame:
 
 
 def parsed_events_per_load(lines: DataFrame) -> DataFrame:
-    """Events parsed from the raw lines, per load date named by the shard."""
+    """Events parsed from the raw lines, per load date named by the shard;
+    a date whose lines are all blank or rejected has 0."""
     classified = classify_lines(lines.select("shard", "line"), TIME_ONLY)
     event = ~F.col("blank") & F.col("reject").isNull()
     return (
         classified.groupBy(shard_date("shard").alias("load_date"))
         .agg(F.count(F.when(event, F.lit(1))).alias("parsed_events"))
-        .where(F.col("parsed_events") > 0)
+        .where(F.col("load_date").isNotNull())
     )
 
 
