@@ -1,7 +1,7 @@
 """Structured Streaming jobs: counts kept current as shards land, quarantine
 of rejects, and incremental loads that resume from their checkpoint."""
 
-from eventlake.streaming.sources import stream_files, stream_table
+from eventlake.streaming.sources import stream_files, stream_shard_files, stream_table
 from eventlake.streaming.upsert import read_upserted, upsert_partitions
 from eventlake.streaming.queries import (
     start_active_users,
@@ -21,6 +21,7 @@ __all__ = [
     "start_quarantine",
     "start_watermarked_hourly",
     "stream_files",
+    "stream_shard_files",
     "stream_table",
     "upsert_partitions",
 ]

@@ -100,3 +100,33 @@ def test_streams_of_lines_match_batch_after_restart(spark):
     assert rows(read_active_users(spark, t.active_users)) == rows(
         load_counts(lake).select("load_date", *COUNT_KEYS, "count")
     )
+
+
+def test_incremental_load_from_landing_gzip_files(spark, tmp_path):
+    import gzip
+
+    from eventlake.sources.lines import read_shard_files
+    from eventlake.streaming import stream_shard_files
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+
+    def land_files(shards):
+        for shard in shards:
+            with gzip.open(folder / shard, "wt", encoding="utf-8") as f:
+                f.write("\n".join(line for _, s, line in EDGE_LINES if s == shard) + "\n")
+
+    base = scratch_path(spark, "st_files")
+    t = Targets(f"{base}/ga", f"{base}/au", f"{base}/rej")
+
+    def run_once():
+        stored = read_shard_files(spark, str(folder)).withColumn("line_id", F.lit(None).cast("long"))
+        run(start_incremental_load(stream_shard_files(spark, str(folder), 1), stored, t, f"{base}/ck"))
+
+    land_files(SHARDS[:2])
+    run_once()
+    land_files(SHARDS[2:])
+    run_once()
+    run_once()
+    want = load_counts(lines_df(spark)).select("load_date", *COUNT_KEYS, "count")
+    assert rows(read_active_users(spark, t.active_users)) == rows(want)
