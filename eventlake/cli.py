@@ -22,12 +22,17 @@ from eventlake.plans.load import Targets, backfill, run_daily_load
 from eventlake.session import build_session
 
 
-def _lines(spark: SparkSession, path: str):
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select("line_id", "shard", "line")
+def _lines(spark: SparkSession, path: str, fmt: str | None, start: dt.date, end: dt.date):
     from pyspark.sql import functions as F
 
-    return spark.read.text(path).select(
+    from eventlake.sinks.lake import lake_lines
+
+    fmt = fmt or ("table" if path.rstrip("/").endswith(".parquet") else "shards")
+    if fmt == "table":
+        return spark.read.parquet(path).select("line_id", "shard", "line")
+    if fmt == "lake":
+        return lake_lines(spark, path, start, end)
+    return spark.read.option("pathGlobFilter", "*.json.gz").text(path).select(
         F.lit(None).cast("long").alias("line_id"), F.col("_metadata.file_name").alias("shard"), F.col("value").alias("line")
     )
 
@@ -42,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--active-users", required=True)
         p.add_argument("--rejects", required=True)
         p.add_argument("--strict", action="store_true")
+        p.add_argument("--input-format", choices=["table", "shards", "lake"])
         if name == "daily-load":
             p.add_argument("--date", required=True, type=dt.date.fromisoformat)
         else:
@@ -57,11 +63,13 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("eventlake")
     if args.command == "daily-load":
         run_daily_load(
-            spark, args.input, args.general_activity, args.active_users, args.rejects, args.date, strict=args.strict
+            spark, args.input, args.general_activity, args.active_users, args.rejects, args.date,
+            strict=args.strict, input_format=args.input_format,
         ).groupBy("load_date").count().show()
     elif args.command == "backfill":
         targets = Targets(args.general_activity, args.active_users, args.rejects)
-        backfill(_lines(spark, args.input), targets, args.start, args.end, strict=args.strict).groupBy(
+        backfill(_lines(spark, args.input, args.input_format, args.start, args.end), targets, args.start, args.end,
+                 strict=args.strict).groupBy(
             "load_date"
         ).count().orderBy("load_date").show(400)
     else:

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.shards import lake_month, lake_year, shard_date, shard_hour
+from eventlake.functions.shards import lake_month, lake_year, shard_date, shard_hour, shard_name
 from eventlake.operators.parse import EVENT_FIELDS, parse_events
 from eventlake.sinks.tables import write_partitioned
 
@@ -58,6 +58,16 @@ def read_raw_period(spark: SparkSession, lake: str, start, end) -> DataFrame:
     return read_lake(spark, lake).where(F.col("load_date").between(F.lit(start), F.lit(end)))
 
 
+def lake_lines(spark: SparkSession, lake: str, start, end) -> DataFrame:
+    """Lines of the raw lake for load dates [start, end] in the shape the loads
+    take (``line_id`` null, ``shard`` rebuilt from date and hour, ``line``)."""
+    return read_raw_period(spark, lake, start, end).select(
+        F.lit(None).cast("long").alias("line_id"),
+        shard_name("load_date", "shard_hour").alias("shard"),
+        "line",
+    )
+
+
 def rewrite_typed(lines: DataFrame, target: str, files: int = 24) -> None:
     """Write the events of the lines as a typed Parquet copy in ``files`` files."""
     if files < 1:

@@ -61,3 +61,16 @@ def test_repair_rewrites_only_loads_appended_twice(spark):
     assert repaired.count() == counts.distinct().count()
     assert repaired.distinct().count() == repaired.count()
     assert repair_counts_table(spark, path) == []
+
+
+def test_daily_load_from_the_raw_lake(spark):
+    from eventlake.plans.load import run_daily_load
+    from eventlake.sinks.tables import read_active_users as read_counts
+    from tests.fixtures import EDGE_COUNTS, count_set
+
+    lake = scratch_path(spark, "lake_load")
+    land_raw(lines_df(spark), lake)
+    base = scratch_path(spark, "lake_targets")
+    for d in ("2022-04-01", "2022-04-02"):
+        run_daily_load(spark, lake, f"{base}/ga", f"{base}/au", f"{base}/rej", d, input_format="lake")
+    assert count_set(read_counts(spark, f"{base}/au")) == EDGE_COUNTS
