@@ -540,5 +540,5 @@ def incremental_load(spark: SparkSession, root: str) -> DataFrame:
     targets = _targets(prepare(spark), "incremental")
     base = scratch_path(spark, "incremental_ck")
     landed = streaming.stream_table(spark, root, "shard_lines")
-    _run(streaming.start_incremental_load(landed, _lines(spark, root), targets, f"{base}/ck"))
+    _run(streaming.start_incremental_load(landed, lambda: _lines(spark, root), targets, f"{base}/ck"))
     return _read_or_empty(spark, targets.active_users, "load_date date, " + _COUNTS_DDL).select("load_date", *COUNT_KEYS, "count")

@@ -15,6 +15,8 @@ later than the allowance.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -130,7 +132,7 @@ def start_day_totals(
 
 def start_incremental_load(
     landed: DataFrame,
-    lines: DataFrame,
+    read_lines: Callable[[], DataFrame],
     targets: Targets,
     checkpoint: str,
     available_now: bool = True,
@@ -138,10 +140,12 @@ def start_incremental_load(
 ) -> StreamingQuery:
     """Load the dates of newly landed shards on each trigger.
 
-    ``landed`` is the stream of landing lines; ``lines`` is the stored line
-    table they land in.  Each trigger finds the load dates its lines name and
-    reloads those dates in full from ``lines``, so a date spread over several
-    triggers ends complete, and a replayed trigger reloads the same dates.
+    ``landed`` is the stream of landing lines; ``read_lines`` returns the
+    stored line table they land in, read afresh at each trigger so that the
+    files landed since the query started are listed.  Each trigger finds the
+    load dates its lines name and reloads those dates in full from the stored
+    lines, so a date spread over several triggers ends complete, and a
+    replayed trigger reloads the same dates.
     """
     prepare(landed.sparkSession)
     dates = landed.select(shard_date("shard").alias("load_date")).where(F.col("load_date").isNotNull())
@@ -149,7 +153,7 @@ def start_incremental_load(
     def load(batch: DataFrame, _batch_id: int) -> None:
         touched = [r[0] for r in batch.distinct().collect()]
         if touched:
-            load_dates(lines, targets, touched)
+            load_dates(read_lines(), targets, touched)
 
     writer = dates.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

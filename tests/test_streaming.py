@@ -82,7 +82,7 @@ def test_streams_of_lines_match_batch_after_restart(spark):
     def all_runs():
         run(start_quarantine(stream(), f"{base}/q", f"{base}/ck_q"))
         run(start_day_totals(stream(), f"{base}/dt", f"{base}/ck_dt"))
-        run(start_incremental_load(stream(), spark.read.schema(schema).parquet(f"{base}/in"), t, f"{base}/ck_il"))
+        run(start_incremental_load(stream(), lambda: spark.read.schema(schema).parquet(f"{base}/in"), t, f"{base}/ck_il"))
 
     all_runs()
     land(lines, f"{base}/in", SHARDS[3:])
@@ -119,8 +119,10 @@ def test_incremental_load_from_landing_gzip_files(spark, tmp_path):
     base = scratch_path(spark, "st_files")
     t = Targets(f"{base}/ga", f"{base}/au", f"{base}/rej")
 
+    def stored():
+        return read_shard_files(spark, str(folder)).withColumn("line_id", F.lit(None).cast("long"))
+
     def run_once():
-        stored = read_shard_files(spark, str(folder)).withColumn("line_id", F.lit(None).cast("long"))
         run(start_incremental_load(stream_shard_files(spark, str(folder), 1), stored, t, f"{base}/ck"))
 
     land_files(SHARDS[:2])
