@@ -9,7 +9,7 @@ job that needs both should persist the classified rows and split them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.lines import created_of, event_of, is_blank, parse_wrapped, reject_of
@@ -94,21 +94,26 @@ def quarantine_rejects(lines: DataFrame, strict: bool = False) -> DataFrame:
 def infer_event_schema(lines: DataFrame) -> DataFrame:
     """Merged schema of all event lines, overall and per event type.
 
-    Every non-blank line that is one JSON object counts.  Schemas merge in a
-    distributed aggregate, so the result is one short row per event type
-    (``event_type`` null for the row merging all types).  It shows why the
+    Every non-blank line that parses as one JSON object counts.  Schemas merge
+    in a distributed aggregate, so the result is one short row per event type
+    and one row (``all_types`` true) merging all types.  It shows why the
     payload is read as a text map: its shape differs by event type.
     """
     variant = F.try_parse_json(F.col("line"))
-    objects = (
-        lines.where(~is_blank("line"))
-        .select(variant.alias("v"))
-        .where(F.col("v").isNotNull() & F.schema_of_variant(F.col("v")).startswith("OBJECT<"))
-        .select(F.try_variant_get(F.col("v"), "$.type", "string").alias("event_type"), "v")
+    parsed = lines.select(F.col("line").rlike(r"^\s*\{").alias("_object"), variant.alias("v"))
+    objects = _rows_where(
+        parsed,
+        F.col("_object") & F.col("v").isNotNull(),
+        [F.try_variant_get(F.col("v"), "$.type", "string").alias("event_type"), F.col("v")],
     )
-    merged: Column = F.expr("schema_of_variant_agg(v)")
-    per_type = objects.groupBy("event_type").agg(F.count(F.lit(1)).alias("lines"), merged.alias("schema"))
-    overall = objects.agg(F.count(F.lit(1)).alias("lines"), merged.alias("schema")).select(
-        F.lit(None).cast("string").alias("event_type"), "lines", "schema"
+    # One rollup gives the rows per type and the row over all types in a
+    # single aggregation, so each line is parsed once.
+    return (
+        objects.rollup("event_type")
+        .agg(
+            F.grouping("event_type").cast("boolean").alias("all_types"),
+            F.count(F.lit(1)).alias("lines"),
+            F.expr("schema_of_variant_agg(v)").alias("schema"),
+        )
+        .select("all_types", "event_type", "lines", "schema")
     )
-    return overall.unionByName(per_type.select("event_type", "lines", "schema"))

@@ -84,9 +84,12 @@ def test_infer_event_schema_merges_payload_shapes(spark):
         "not json",
         "",
     ]
-    rows = {r.event_type: (r.lines, r.schema) for r in infer_event_schema(frame(spark, lines)).collect()}
-    assert rows[None][0] == 2
-    assert "size" in rows[None][1] and "action" in rows[None][1]
+    out = infer_event_schema(frame(spark, lines)).collect()
+    merged = [r for r in out if r.all_types]
+    assert len(merged) == 1 and merged[0].lines == 2
+    assert "size" in merged[0].schema and "action" in merged[0].schema
+    rows = {r.event_type: (r.lines, r.schema) for r in out if not r.all_types}
+    assert set(rows) == {"PushEvent", "WatchEvent"}
     assert "action" not in rows["PushEvent"][1]
 
 
