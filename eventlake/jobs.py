@@ -266,6 +266,11 @@ def first_seen_users(spark: SparkSession, root: str) -> DataFrame:
     return reports.first_seen_users(_facts(spark, root))
 
 
+def active_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per user id: longest run of consecutive active days, its span and all active days."""
+    return reports.active_streaks(_facts(spark, root))
+
+
 def approx_distinct_actors_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct active user ids per day, within a few percent."""
     return approx.approx_distinct_actors_by_day(_facts(spark, root))

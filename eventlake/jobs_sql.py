@@ -178,6 +178,16 @@ WITH u AS (SELECT day, "user".id AS user_id FROM ({FACTS}) WHERE "user".id IS NO
 SELECT a.day, coalesce(f.new_users, 0) AS new_users, a.active_users FROM a LEFT JOIN f USING (day)
 """
 
+ACTIVE_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT "user".id AS user_id, CAST(day AS DATE) AS d FROM ({FACTS}) WHERE "user".id IS NOT NULL),
+     i AS (SELECT user_id, d, d - CAST(row_number() OVER (PARTITION BY user_id ORDER BY d) AS INTEGER) AS island FROM d),
+     r AS (SELECT user_id, count(*) AS length, min(d) AS start, max(d) AS "end" FROM i GROUP BY user_id, island)
+SELECT user_id, arg_max(length, (length, -epoch(start))) AS longest_streak,
+       arg_max(start, (length, -epoch(start))) AS streak_start, arg_max("end", (length, -epoch(start))) AS streak_end,
+       CAST(sum(length) AS BIGINT) AS active_days
+FROM r GROUP BY user_id
+"""
+
 # Checks of the typed events -----------------------------------------------------
 
 RENAMED_USERS_SQL = """

@@ -210,3 +210,34 @@ def first_seen_users(facts: DataFrame) -> DataFrame:
     return active.join(first, on="day", how="left").select(
         "day", F.coalesce(F.col("new_users"), F.lit(0)).cast("long").alias("new_users"), "active_users"
     )
+
+
+def active_streaks(facts: DataFrame) -> DataFrame:
+    """Per user id: the longest run of consecutive UTC days with an event
+    (the earliest such run on ties), its first and last day, and the days
+    active in all.
+
+    Gaps and islands: a user's active days minus their rank are equal within
+    a run of consecutive days.  The window is per user over distinct active
+    days, so even the busiest account brings at most one row per calendar day.
+    """
+    days = (
+        facts.where(F.col("user.id").isNotNull())
+        .select(F.col("user.id").alias("user_id"), F.to_date("day").alias("d"))
+        .distinct()
+    )
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("d"))
+    runs = (
+        days.withColumn("island", F.date_sub(F.col("d"), rank.cast("int")))
+        .groupBy("user_id", "island")
+        .agg(F.count(F.lit(1)).alias("length"), F.min("d").alias("start"), F.max("d").alias("end"))
+    )
+    # Longest first, then earliest: max_by over (length, -start).
+    best = F.max_by(F.struct("length", "start", "end"), F.struct(F.col("length"), -F.unix_date("start")))
+    return runs.groupBy("user_id").agg(best.alias("b"), F.sum("length").alias("active_days")).select(
+        "user_id",
+        F.col("b.length").alias("longest_streak"),
+        F.col("b.start").alias("streak_start"),
+        F.col("b.end").alias("streak_end"),
+        F.col("active_days").cast("long").alias("active_days"),
+    )

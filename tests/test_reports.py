@@ -172,3 +172,13 @@ def test_plans_stay_in_the_jvm_and_prune(spark):
     # Per-day top-k limits each task's rows before the shuffle.
     plan = jobs.top_users_by_day(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_active_streaks_on_made_up_days(spark):
+    days = {1: [1, 2, 3, 5, 6, 7, 7], 2: [10], 3: [2, 4, 5, 6, 20]}
+    rows = [(dt.datetime(2022, 4, d, 9), "PushEvent", {"id": u}, None) for u, ds in days.items() for d in ds]
+    rows.append((dt.datetime(2022, 4, 1, 9), "PushEvent", None, None))  # no actor: ignored
+    events = spark.createDataFrame(rows, "created_at timestamp, type string, actor struct<id:bigint>, repo struct<id:bigint>")
+    got = {r.user_id: (r.longest_streak, r.streak_start.day, r.streak_end.day, r.active_days)
+           for r in reports.active_streaks(general_activity(events)).collect()}
+    assert got == {1: (3, 1, 3, 6), 2: (1, 10, 10, 1), 3: (3, 4, 6, 5)}
