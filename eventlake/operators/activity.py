@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.calendar import day_to_date, event_date, event_day, event_hour, event_weekday
 from eventlake.functions.shards import shard_date
 from eventlake.schemas import COUNT_KEYS
+from eventlake.session import prepare
 
 FACT_COLUMNS = ["created_at", "event_type", "user", "repo", "day", "hour", "weekday"]
 
@@ -44,7 +45,9 @@ def general_activity(events: DataFrame, *extra: str) -> DataFrame:
     """One fact row per event with a time: time, type, user and repo records,
     plus 'YYYY-MM-DD' day, UTC hour and weekday name.  ``extra`` columns of
     the input (such as ``load_date``) are carried after them.  One select:
-    the projection, renames and calendar columns collapse into one step."""
+    the projection, renames and calendar columns collapse into one step.
+    Pins the session time zone to UTC, which the calendar columns rely on."""
+    prepare(events.sparkSession)
     renamed = rename_activity(project_activity(events, *extra))
     ts = F.col("created_at")
     return renamed.where(ts.isNotNull()).select(
