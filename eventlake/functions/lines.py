@@ -29,9 +29,41 @@ REJECT_BAD_TIME = "bad_time"
 EVENT_FIELD_NAMES = tuple(f.name for f in RAW_EVENT.fields)
 
 
+def _loose(dtype: T.DataType) -> T.DataType:
+    # Text fields are read as variants so that a value of another JSON type
+    # (a number, a boolean, an object) can be told apart and read as null.
+    if isinstance(dtype, T.StringType):
+        return T.VariantType()
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _loose(f.dataType)) for f in dtype.fields])
+    return dtype
+
+
 def _wrapped_type(fields) -> T.ArrayType:
     wanted = set(fields or EVENT_FIELD_NAMES) | {"created_at"}
-    return T.ArrayType(T.StructType([f for f in RAW_EVENT.fields if f.name in wanted]))
+    parsed = []
+    for f in RAW_EVENT.fields:
+        if f.name not in wanted:
+            continue
+        # created_at stays text: any non-text value fails the instant check;
+        # the payload maps every value to its text on purpose.
+        keep = f.name in ("created_at", "payload")
+        parsed.append(f if keep else T.StructField(f.name, _loose(f.dataType)))
+    return T.ArrayType(T.StructType(parsed))
+
+
+def _text_only(v: Column) -> Column:
+    """A variant's string, or null for any other JSON type."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def _strict(value: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return _text_only(value)
+    if isinstance(dtype, T.StructType):
+        inner = [_strict(value.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(value.isNotNull(), F.struct(*inner))
+    return value
 
 
 def _col(c: Column | str) -> Column:
@@ -95,15 +127,15 @@ def event_of(wrapped: Column | str, created_at: Column | str, fields=None) -> Co
     first = _col(wrapped).getItem(0)
     wanted = set(fields or EVENT_FIELD_NAMES) | {"created_at"}
     parts = []
-    for name in EVENT_FIELD_NAMES:
-        if name not in wanted:
+    for f in RAW_EVENT.fields:
+        if f.name not in wanted:
             continue
-        if name == "created_at":
-            parts.append(_col(created_at).alias(name))
-        elif name == "payload":
-            parts.append(F.transform_values(first.getField(name), lambda _k, v: restore_surrogates(v)).alias(name))
+        if f.name == "created_at":
+            parts.append(_col(created_at).alias(f.name))
+        elif f.name == "payload":
+            parts.append(F.transform_values(first.getField(f.name), lambda _k, v: restore_surrogates(v)).alias(f.name))
         else:
-            parts.append(first.getField(name).alias(name))
+            parts.append(_strict(first.getField(f.name), f.dataType).alias(f.name))
     return F.struct(*parts)
 
 

@@ -124,3 +124,14 @@ def test_strict_quarantine_fails_on_a_reject(spark):
     with pytest.raises(Exception, match="rejected archive line"):
         quarantine_rejects(frame(spark, [GOOD, MALFORMED[0]]), strict=True).collect()
     assert quarantine_rejects(frame(spark, [GOOD, ""]), strict=True).count() == 0
+
+
+def test_text_fields_of_another_json_type_read_as_null(spark):
+    line = json.dumps(
+        {"id": 5, "type": {"k": 1}, "created_at": "2022-04-01T00:00:00Z",
+         "actor": {"id": 7, "login": True, "url": "https://example.test/u/7"}, "repo": {"id": 1, "name": ["x"]}}
+    )
+    (row,) = parse_events(frame(spark, [line]), "line_id").collect()
+    assert row.id is None and row.type is None
+    assert row.actor.id == 7 and row.actor.login is None and row.actor.url == "https://example.test/u/7"
+    assert row.repo.id == 1 and row.repo.name is None
