@@ -124,12 +124,15 @@ def _python_event(line: str):
     actor = obj.get("actor") if isinstance(obj.get("actor"), dict) else None
     uid = actor.get("id") if actor else None
     payload = obj.get("payload")
+    def string(v):
+        return v if isinstance(v, str) else None
+
     return (
-        obj.get("id"),
-        obj.get("type"),
+        string(obj.get("id")),
+        string(obj.get("type")),
         when.astimezone(dt.timezone.utc).replace(tzinfo=None),
         uid if isinstance(uid, int) and not isinstance(uid, bool) else None,
-        actor.get("login") if actor else None,
+        string(actor.get("login")) if actor else None,
         tuple(sorted((k, text(v)) for k, v in payload.items())) if isinstance(payload, dict) else None,
     )
 
