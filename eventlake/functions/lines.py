@@ -1,12 +1,13 @@
 """Parsing raw archive lines under the fixed event schema.
 
 One JSON parse per line decides everything: the line is wrapped as
-``[line,{}]`` and read as an array of events.  It is exactly one JSON object
-when the array holds two elements and the first is an object.  Truncated text,
-a bare value, two objects or trailing garbage make the wrapped text invalid,
-change the number of elements (a stray ']' closes the array early, so the
-appended '{}' is never reached), or leave a first element that is not an
-object.  So a single ``from_json`` both types the fields and tells malformed
+``[line,SENTINEL]`` and read as an array of events, where the sentinel is an
+object whose ``created_at`` is the control character U+0001.  The line is
+exactly one JSON object when the array holds two elements, the first is an
+object and the second is the sentinel.  Truncated text, a bare value, two
+objects or trailing garbage make the wrapped text invalid, change the number
+of elements (a stray ']' closes the array early, so the sentinel is never
+reached), or leave a first element that is not an object.  So a single ``from_json`` both types the fields and tells malformed
 lines apart.  Fields of the wrong JSON type read as null on their own,
 without voiding the event.
 
@@ -23,6 +24,10 @@ from pyspark.sql import types as T
 from eventlake.functions.calendar import parse_instant
 from eventlake.schemas import RAW_EVENT
 
+# Appended after each line; no event time can equal its U+0001 text.
+_SENTINEL = ',{"created_at":"\\u0001"}]'
+_SENTINEL_TIME = "\u0001"
+
 REJECT_MALFORMED = "malformed"
 REJECT_BAD_TIME = "bad_time"
 
@@ -79,13 +84,19 @@ def parse_wrapped(line: Column | str, fields=None) -> Column:
     """The single JSON parse of a line: an array whose first element is the
     event when the line is exactly one object (see ``reject_of``).  Only
     ``fields`` (default: all event fields) and ``created_at`` are read."""
-    return F.from_json(F.concat(F.lit("["), _col(line), F.lit(",{}]")), _wrapped_type(fields))
+    return F.from_json(F.concat(F.lit("["), _col(line), F.lit(_SENTINEL)), _wrapped_type(fields))
 
 
 def reject_of(wrapped: Column | str, created_at: Column | str) -> Column:
     """'malformed', 'bad_time' or null, from a parsed line and its parsed time."""
     w = _col(wrapped)
-    one_object = F.coalesce(w.isNotNull() & (F.size(w) == 2) & w.getItem(0).isNotNull(), F.lit(False))
+    one_object = F.coalesce(
+        w.isNotNull()
+        & (F.size(w) == 2)
+        & w.getItem(0).isNotNull()
+        & (w.getItem(1).getField("created_at") == F.lit(_SENTINEL_TIME)),
+        F.lit(False),
+    )
     return F.when(~one_object, F.lit(REJECT_MALFORMED)).when(_col(created_at).isNull(), F.lit(REJECT_BAD_TIME))
 
 

@@ -23,6 +23,7 @@ MALFORMED = [
     GOOD + " trailing",
     GOOD + "]",  # a stray bracket
     GOOD + "}",
+    GOOD + ",{}] tail",  # an early ']' after a second object
 ]
 BAD_TIME = [
     '{"id":"2"}',
