@@ -110,7 +110,9 @@ def restore_surrogates(text: Column | str) -> Column:
     surrogate pairs, so nested payload text keeps its characters.
 
     Escaped backslashes are matched as tokens too, so a literal backslash
-    followed by 'uD83D' in the original text is left alone.
+    followed by 'uD83D' in the original text is left alone.  Only text that
+    starts like a JSON object or array is touched: a plain string value was
+    never written by the JSON writer.
     """
     t = _col(text)
     pieces = F.split(t, _ESCAPES, -1)
@@ -122,7 +124,8 @@ def restore_surrogates(text: Column | str) -> Column:
         ),
     )
     joined = F.array_join(F.zip_with(pieces, F.concat(decoded, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    return F.when(t.contains("\\u") & t.rlike(_ESCAPES), joined).otherwise(t)
+    nested = t.startswith("{") | t.startswith("[")
+    return F.when(nested & t.contains("\\u") & t.rlike(_ESCAPES), joined).otherwise(t)
 
 
 def payload_map(text: Column | str) -> Column:

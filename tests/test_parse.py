@@ -136,3 +136,11 @@ def test_text_fields_of_another_json_type_read_as_null(spark):
     assert row.id is None and row.type is None
     assert row.actor.id == 7 and row.actor.login is None and row.actor.url == "https://example.test/u/7"
     assert row.repo.id == 1 and row.repo.name is None
+
+
+def test_plain_payload_text_keeps_escape_like_characters(spark):
+    # A made-up message that literally contains backslash-u text.
+    text = json.dumps({"msg": "see \\uD83D\\uDE80 here", "nested": {"t": "🚀"}}, ensure_ascii=True)
+    line = json.dumps({"id": "1", "created_at": "2022-04-01T00:00:00Z"})[:-1] + ',"payload":' + text + "}"
+    (row,) = parse_events(frame(spark, [line]), "line_id").collect()
+    assert row.payload == {"msg": "see \\uD83D\\uDE80 here", "nested": '{"t":"🚀"}'}
