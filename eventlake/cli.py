@@ -4,6 +4,8 @@
         --active-users PATH --rejects PATH --date 2022-04-02 [--strict]
     python -m eventlake.cli backfill --input LINES ... --start 2022-04-01 --end 2022-04-30
     python -m eventlake.cli job busiest_day --root TABLES [--show 20] [--output PATH]
+    python -m eventlake.cli stream-load --landing FOLDER --general-activity PATH \
+        --active-users PATH --rejects PATH --checkpoint PATH [--once]
 
 LINES is a Parquet table of shard lines or a folder of hourly
 'YYYY-MM-DD-H.json.gz' files.  Submit with spark-submit on a cluster, and set
@@ -53,6 +55,14 @@ def main(argv: list[str] | None = None) -> None:
         else:
             p.add_argument("--start", required=True, type=dt.date.fromisoformat)
             p.add_argument("--end", required=True, type=dt.date.fromisoformat)
+    p = sub.add_parser("stream-load")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--general-activity", required=True)
+    p.add_argument("--active-users", required=True)
+    p.add_argument("--rejects", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--interval", default="10 minutes")
+    p.add_argument("--once", action="store_true", help="process what has landed, then stop")
     p = sub.add_parser("job")
     p.add_argument("name")
     p.add_argument("--root", required=True)
@@ -72,6 +82,24 @@ def main(argv: list[str] | None = None) -> None:
                  strict=args.strict).groupBy(
             "load_date"
         ).count().orderBy("load_date").show(400)
+    elif args.command == "stream-load":
+        from eventlake.sources.lines import read_shard_files
+        from eventlake.streaming import start_incremental_load, stream_shard_files
+
+        from pyspark.sql import functions as F
+
+        def stored():
+            return read_shard_files(spark, args.landing).withColumn("line_id", F.lit(None).cast("long"))
+
+        query = start_incremental_load(
+            stream_shard_files(spark, args.landing),
+            stored,
+            Targets(args.general_activity, args.active_users, args.rejects),
+            args.checkpoint,
+            available_now=args.once,
+            interval=args.interval,
+        )
+        query.awaitTermination()
     else:
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_") or getattr(job, "__module__", "") != jobs.__name__:
