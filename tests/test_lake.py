@@ -74,3 +74,16 @@ def test_daily_load_from_the_raw_lake(spark):
     for d in ("2022-04-01", "2022-04-02"):
         run_daily_load(spark, lake, f"{base}/ga", f"{base}/au", f"{base}/rej", d, input_format="lake")
     assert count_set(read_counts(spark, f"{base}/au")) == EDGE_COUNTS
+
+
+def test_rewrite_typed_round_trips_every_row(spark):
+    from tests.conftest import spark_rows
+
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/shard_lines.parquet")
+    target = scratch_path(spark, "typed_full")
+    rewrite_typed(lines, target)
+    files = [f for f in os.listdir(target.removeprefix("file:")) if f.endswith(".parquet")]
+    assert len(files) == 24
+    cols, got = spark_rows(read_typed(spark, target))
+    want_cols, want = spark_rows(parse_events(lines))
+    assert cols == want_cols and got == want
