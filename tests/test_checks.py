@@ -1,4 +1,5 @@
-"""Shard, run and event checks on small made-up tables."""
+"""Shard, run and event checks on small tables made up for the tests
+(shards, outages, load attempts and events alike)."""
 
 from __future__ import annotations
 

@@ -1,6 +1,9 @@
 """Reports without a SQL statement: sketches within their error bounds,
 the watermark's drop rule, tie handling, a brute-force check of parsing, and
-the shape of the physical plans."""
+the shape of the physical plans.
+
+Rows built inside the tests (events, days, accounts) are made up for them.
+"""
 
 from __future__ import annotations
 
