@@ -147,8 +147,8 @@ def filter_period(facts: DataFrame, start: dt.date | str, end: dt.date | str) ->
 
     The bounds are applied to ``created_at`` as the half-open time range
     [start 00:00, end + 1 day 00:00), which reaches the Parquet scan as a
-    pushed filter; on a table partitioned by ``event_date`` filter that column
-    as well to prune folders.
+    pushed filter; on the stored event table the same bounds on
+    ``event_date`` prune its folders.
     """
     s = start if isinstance(start, dt.date) else dt.date.fromisoformat(start)
     e = end if isinstance(end, dt.date) else dt.date.fromisoformat(end)
@@ -156,7 +156,12 @@ def filter_period(facts: DataFrame, start: dt.date | str, end: dt.date | str) ->
         return facts.where(F.lit(False))
     lower = F.lit(f"{s.isoformat()} 00:00:00").cast("timestamp")
     upper = F.lit(f"{(e + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp")
-    return facts.where((F.col("created_at") >= lower) & (F.col("created_at") < upper))
+    kept = facts.where((F.col("created_at") >= lower) & (F.col("created_at") < upper))
+    if "event_date" in facts.columns:
+        # The stored event table: the same bounds on its partition column
+        # prune the folders outside the period.
+        kept = kept.where(F.col("event_date").between(F.lit(s), F.lit(e)))
+    return kept
 
 
 def activity_sql(facts: DataFrame, query: str, view: str = "gen_activity") -> DataFrame:

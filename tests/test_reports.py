@@ -188,3 +188,19 @@ def test_active_streaks_on_made_up_days(spark):
     got = {r.user_id: (r.longest_streak, r.streak_start.day, r.streak_end.day, r.active_days)
            for r in reports.active_streaks(general_activity(events)).collect()}
     assert got == {1: (3, 1, 3, 6), 2: (1, 10, 10, 1), 3: (3, 4, 6, 5)}
+
+
+def test_reports_read_the_stored_event_table_and_prune_by_period(spark):
+    from eventlake.operators.activity import filter_period
+
+    root = data_dir("sf0.01")
+    path = scratch_path(spark, "stored_facts")
+    write_general_activity(general_activity(jobs.activity.with_load_date(jobs._events(spark, root)), "load_date"), path)
+    stored = read_general_activity(spark, path)
+    assert sorted(map(tuple, reports.busiest_day_by_type(stored).collect())) == sorted(
+        map(tuple, jobs.busiest_day_by_type(spark, root).collect())
+    )
+    period = filter_period(stored, "2022-04-02", "2022-04-03")
+    plan = period._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert period.count() == filter_period(jobs._facts(spark, root), "2022-04-02", "2022-04-03").count()
