@@ -26,6 +26,7 @@ from eventlake.sinks.lake import land_raw as land_raw_lines, read_lake, read_typ
 from eventlake.sinks.tables import read_active_users, read_general_activity, write_active_users as write_counts
 from eventlake.sinks.tables import write_general_activity as write_facts
 from eventlake.sources.lines import lines_of_period, read_shards as tag_shard_lines, spread
+from eventlake.sources.files import stored_files
 from eventlake.sources.tables import read_table
 
 # The month the dashboard analyses.
@@ -494,9 +495,7 @@ def _run(query) -> None:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    if stored_files(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
 

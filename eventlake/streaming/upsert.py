@@ -15,12 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.sinks.tables import write_partitioned
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from eventlake.sources.files import stored_files
 
 
 def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> None:
@@ -31,7 +26,7 @@ def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partitio
     if not touched:
         return
     merged = batch
-    if _exists(spark, path):
+    if stored_files(spark, path):
         stored = spark.read.parquet(path).where(F.col(partition_by).isin(touched)).select(*batch.columns)
         same = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(batch[k]) for k in keys])
         merged = stored.join(batch, same, "left_anti").unionByName(batch)
