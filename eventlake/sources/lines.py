@@ -62,7 +62,11 @@ def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
     lines then lets every core parse.  Input that is already split finely
     enough is returned unchanged, with no shuffle.
     """
-    want = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
+        have = lines.rdd.getNumPartitions()
+    except Exception:
+        # A session without direct access to partitions (a Spark Connect
+        # client): leave the plan as it is.
         return lines
-    return lines.repartition(want)
+    return lines if have >= want else lines.repartition(want)
