@@ -49,7 +49,7 @@ def fail_on_reject(classified: DataFrame) -> DataFrame:
         F.col("reject").isNotNull(),
         F.raise_error(F.concat(F.lit("rejected archive line ("), F.col("reject"), F.lit("): "), F.substring("line", 1, 200))),
     )
-    return classified.where(check.isNull())
+    return _rows_where(classified, check.isNull(), [F.col(c) for c in classified.columns])
 
 
 def _rows_where(classified: DataFrame, condition, fields: list) -> DataFrame:
