@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.stored import distinct_rows, duplicated_loads
-from eventlake.session import prepare
+from eventlake.session import prepare, shared_dir
 from eventlake.sinks.tables import read_active_users, write_active_users
 
 
@@ -25,6 +25,7 @@ def repair_counts_table(spark: SparkSession, path: str) -> list:
     so the table is never overwritten while it is being read.
     """
     prepare(spark)
+    shared_dir(spark)  # checkpoint() below needs the shared folder
     table = read_active_users(spark, path)
     affected = [r["load_date"] for r in duplicated_loads(table).select("load_date").collect()]
     if affected:
