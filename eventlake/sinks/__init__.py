@@ -1,20 +1,30 @@
-"""Writers: the two output tables, the quarantine, the raw lake and the typed copy."""
+"""Writers and readers of the stored tables: the two output tables, the
+quarantine, the raw lake and the typed copy."""
 
 from eventlake.sinks.tables import (
     conform_active_users,
     conform_general_activity,
+    read_active_users,
+    read_general_activity,
+    read_rejects,
     write_active_users,
     write_general_activity,
     write_partitioned,
     write_rejects,
 )
-from eventlake.sinks.lake import land_raw, read_lake, rewrite_typed
+from eventlake.sinks.lake import lake_lines, land_raw, read_lake, read_raw_period, read_typed, rewrite_typed
 
 __all__ = [
     "conform_active_users",
     "conform_general_activity",
+    "lake_lines",
     "land_raw",
+    "read_active_users",
+    "read_general_activity",
     "read_lake",
+    "read_raw_period",
+    "read_rejects",
+    "read_typed",
     "rewrite_typed",
     "write_active_users",
     "write_general_activity",
