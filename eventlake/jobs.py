@@ -267,6 +267,11 @@ def first_seen_users(spark: SparkSession, root: str) -> DataFrame:
     return reports.first_seen_users(_facts(spark, root))
 
 
+def weekday_hour_share_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Each event type's share of its events per weekday and hour."""
+    return reports.weekday_hour_share_by_type(_facts(spark, root))
+
+
 def active_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Per user id: longest run of consecutive active days, its span and all active days."""
     return reports.active_streaks(_facts(spark, root))

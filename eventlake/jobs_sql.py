@@ -178,6 +178,11 @@ WITH u AS (SELECT day, "user".id AS user_id FROM ({FACTS}) WHERE "user".id IS NO
 SELECT a.day, coalesce(f.new_users, 0) AS new_users, a.active_users FROM a LEFT JOIN f USING (day)
 """
 
+WEEKDAY_HOUR_SHARE_BY_TYPE_SQL = f"""
+SELECT event_type, weekday, hour, events, events / sum(events) OVER (PARTITION BY event_type) AS share
+FROM (SELECT event_type, weekday, hour, count(*) AS events FROM ({FACTS}) GROUP BY ALL)
+"""
+
 ACTIVE_STREAKS_SQL = f"""
 WITH d AS (SELECT DISTINCT "user".id AS user_id, CAST(day AS DATE) AS d FROM ({FACTS}) WHERE "user".id IS NOT NULL),
      i AS (SELECT user_id, d, d - CAST(row_number() OVER (PARTITION BY user_id ORDER BY d) AS INTEGER) AS island FROM d),

@@ -241,3 +241,12 @@ def active_streaks(facts: DataFrame) -> DataFrame:
         F.col("b.end").alias("streak_end"),
         F.col("active_days").cast("long").alias("active_days"),
     )
+
+
+def weekday_hour_share_by_type(facts: DataFrame) -> DataFrame:
+    """Each event type's share of its own events per weekday and hour, to
+    compare the weekly rhythm of pushes, reviews and stars; a type's shares
+    sum to 1."""
+    per = _count(facts, "event_type", "weekday", "hour")
+    total = F.sum("events").over(Window.partitionBy("event_type"))
+    return per.select("event_type", "weekday", "hour", "events", (F.col("events") / total).alias("share"))
