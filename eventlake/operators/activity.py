@@ -85,6 +85,7 @@ def flatten_user(events: DataFrame) -> DataFrame:
 def user_count_rows(facts: DataFrame, *extra: str) -> DataFrame:
     """Fact rows reduced to the count keys (``extra`` first): DATE day, user
     fields lifted from the user record, event type."""
+    _require(facts, "day", "user", "event_type", *extra)
     return facts.select(
         *extra,
         day_to_date("day").alias("day") if dict(facts.dtypes).get("day") == "string" else F.col("day"),

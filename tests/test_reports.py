@@ -204,3 +204,12 @@ def test_reports_read_the_stored_event_table_and_prune_by_period(spark):
     plan = period._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert period.count() == filter_period(jobs._facts(spark, root), "2022-04-02", "2022-04-03").count()
+
+
+def test_fact_columns_are_checked_before_use(spark):
+    from eventlake.operators.activity import user_count_rows
+
+    # Without a ``user`` column Spark would read ``user`` as the session user.
+    bare = spark.createDataFrame([("2022-04-01", "PushEvent")], "day string, event_type string")
+    with pytest.raises(ValueError, match="user"):
+        user_count_rows(bare)
