@@ -6,8 +6,10 @@ replayed with the same rows.  Outputs are either upserted tables (absolute
 values, so a replay rewrites the same rows) or file sinks (whose commit log
 makes each batch's files visible exactly once).
 
-Counts that must take late events however late keep their aggregation state
-without a watermark; the state holds one row per key (a per-user day, an
+State is split into as many partitions as the cluster has cores (or
+``state_partitions``), fixed when a checkpoint is first created, rather than
+into the batch shuffle setting.  Counts that must take late events however
+late keep their aggregation state without a watermark; the state holds one row per key (a per-user day, an
 hour and type, a day), which grows with the calendar, not with the events.
 The watermarked hourly count instead bounds its state and drops what comes
 later than the allowance.
@@ -37,27 +39,42 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def _start(writer, spark, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes how many partitions its state
+    is split into (kept in the checkpoint, so it only applies to a new one).
+    The default is the cluster's parallelism, not the batch shuffle setting."""
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_active_users(
-    events: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
+    events: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the per-user daily counts of a stream of typed events current in
     the table at ``output`` (partitioned by day), late events included."""
-    prepare(events.sparkSession)
+    spark = prepare(events.sparkSession)
     counts = user_count_rows(general_activity(events)).groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("count"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         upsert_partitions(batch, output, COUNT_KEYS, "day")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return _start(_trigger(writer, available_now, interval), spark, state_partitions)
 
 
 def start_hourly_activity(
-    events: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
+    events: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Event counts per UTC hour window and event type, late events added to
     their window however late they come."""
-    prepare(events.sparkSession)
+    spark = prepare(events.sparkSession)
     timed = events.where(F.col("created_at").isNotNull())
     counts = (
         timed.groupBy(F.window("created_at", "1 hour").alias("w"), F.col("type").alias("event_type"))
@@ -69,7 +86,7 @@ def start_hourly_activity(
         upsert_partitions(batch, output, HOURLY_KEYS, "window_date")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return _start(_trigger(writer, available_now, interval), spark, state_partitions)
 
 
 def start_watermarked_hourly(
@@ -79,11 +96,12 @@ def start_watermarked_hourly(
     lateness: str = "2 hours",
     available_now: bool = True,
     interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hourly counts per event type, each window written once when the
     watermark (latest event time minus ``lateness``) passes its end; events
     later than that are dropped and the window's state is freed."""
-    prepare(events.sparkSession)
+    spark = prepare(events.sparkSession)
     counts = (
         events.where(F.col("created_at").isNotNull())
         .withWatermark("created_at", lateness)
@@ -95,29 +113,31 @@ def start_watermarked_hourly(
         counts.writeStream.outputMode("append").format("parquet").option("path", output)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, interval).start()
+    return _start(_trigger(writer, available_now, interval), spark, state_partitions)
 
 
 def start_quarantine(
-    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
+    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Route rejected raw lines (``line_id``, ``shard``, ``line``) to a
     Parquet quarantine as they land."""
-    prepare(lines.sparkSession)
+    spark = prepare(lines.sparkSession)
     rejects = rejects_of(classify_lines(lines.select("line_id", "shard", "line"), TIME_ONLY))
     writer = (
         rejects.writeStream.outputMode("append").format("parquet").option("path", output)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, interval).start()
+    return _start(_trigger(writer, available_now, interval), spark, state_partitions)
 
 
 def start_day_totals(
-    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
+    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert per-day event totals and the latest landing time of the day's
     lines into the table at ``output`` as lines land."""
-    prepare(lines.sparkSession)
+    spark = prepare(lines.sparkSession)
     events = events_of(classify_lines(lines.select("line_id", "shard", "landed_at", "line"), TIME_ONLY), "landed_at")
     totals = events.groupBy(event_date(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.max("landed_at").alias("last_landed_at")
@@ -127,7 +147,7 @@ def start_day_totals(
         upsert_partitions(batch, output, ["day"], "day")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return _start(_trigger(writer, available_now, interval), spark, state_partitions)
 
 
 def start_incremental_load(
@@ -137,6 +157,7 @@ def start_incremental_load(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "10 minutes",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Load the dates of newly landed shards on each trigger.
 
@@ -147,7 +168,7 @@ def start_incremental_load(
     lines, so a date spread over several triggers ends complete, and a
     replayed trigger reloads the same dates.
     """
-    prepare(landed.sparkSession)
+    spark = prepare(landed.sparkSession)
     dates = landed.select(shard_date("shard").alias("load_date")).where(F.col("load_date").isNotNull())
 
     def load(batch: DataFrame, _batch_id: int) -> None:
@@ -156,4 +177,4 @@ def start_incremental_load(
             load_dates(read_lines(), targets, touched)
 
     writer = dates.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return _start(_trigger(writer, available_now, interval), spark, state_partitions)
