@@ -38,8 +38,9 @@ def test_approx_distinct_within_five_percent(spark, scale):
         assert abs(est[day] - n) <= 0.05 * n
 
 
-def test_quantiles_within_one_percent_of_rank(spark):
-    facts = jobs._facts(spark, data_dir("sf0.01"))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantiles_within_one_percent_of_rank(spark, scale):
+    facts = jobs._facts(spark, data_dir(scale))
     per = (
         facts.where(F.col("user.id").isNotNull())
         .groupBy("event_type", "day", F.col("user.id").alias("u"))
@@ -58,8 +59,9 @@ def test_quantiles_within_one_percent_of_rank(spark):
             assert ranks and min(abs(i + 1 - p * n) for i in ranks) <= max(0.01 * n, 1)
 
 
-def test_heavy_actors_include_the_bot(spark):
-    facts = jobs._facts(spark, data_dir("sf0.01"))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_actors_include_the_bot(spark, scale):
+    facts = jobs._facts(spark, data_dir(scale))
     n = facts.count()
     heavy = {r.user_id: r for r in approx.heavy_actors(facts).collect()}
     per = {r.uid: r["count"] for r in facts.groupBy(F.col("user.id").alias("uid")).count().collect() if r.uid is not None}
