@@ -310,6 +310,11 @@ def late_events(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_events(_events(spark, root))
 
 
+def late_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Per load date, events by whole hours of lateness (0 on time)."""
+    return quality.late_lag_histogram(_events(spark, root))
+
+
 def duplicate_events(spark: SparkSession, root: str) -> DataFrame:
     """Event ids stored more than once, with their shards."""
     return quality.duplicate_events(_events(spark, root))

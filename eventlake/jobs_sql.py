@@ -212,6 +212,11 @@ SELECT id, shard, created_at,
        {_DATE} < {_SHARD_DATE} AS day_behind
 FROM archive_events WHERE created_at IS NOT NULL AND {_UTC} < {_SHARD_START}
 """
+LATE_LAG_HISTOGRAM_SQL = f"""
+SELECT {_SHARD_DATE} AS load_date,
+       CAST(date_diff('hour', date_trunc('hour', {_UTC}), {_SHARD_START}) AS BIGINT) AS lag_hours, count(*) AS events
+FROM archive_events WHERE created_at IS NOT NULL AND {_SHARD_DATE} IS NOT NULL GROUP BY ALL
+"""
 DUPLICATE_EVENTS_SQL = """
 SELECT id, count(*) AS copies, list_sort(list(DISTINCT shard)) AS shards
 FROM archive_events WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2

@@ -145,3 +145,17 @@ def payload_key_profile(events: DataFrame) -> DataFrame:
         F.count("value").alias("non_null"),
         F.max(F.char_length("value")).cast("long").alias("max_chars"),
     )
+
+
+def late_lag_histogram(events: DataFrame) -> DataFrame:
+    """Per load date (the shard's date): events by whole hours between their
+    own hour and their shard's hour (0 on time), to size how long a day stays
+    open to late events."""
+    prepare(events.sparkSession)
+    own_hour = F.date_trunc("hour", F.col("created_at"))
+    lag = ((F.unix_seconds(shard_start("shard")) - F.unix_seconds(own_hour)) / 3600).cast("long")
+    return (
+        events.where(F.col("created_at").isNotNull() & shard_date("shard").isNotNull())
+        .groupBy(shard_date("shard").alias("load_date"), lag.alias("lag_hours"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
