@@ -91,3 +91,19 @@ def test_dedup_orders_shards_by_hour_and_late_lag(spark):
     }
     dup = quality.duplicate_events(ev).collect()
     assert [(r.id, r.copies, r.shards) for r in dup] == [("1", 2, ["2022-04-01-10.json.gz", "2022-04-01-9.json.gz"])]
+
+
+def test_empty_selections(spark):
+    from eventlake.operators.activity import filter_event_types, filter_period, general_activity
+    from eventlake.operators.parse import parse_events
+    from eventlake.sources.lines import read_shards
+
+    lines = lines_df(spark)
+    assert read_shards(lines, D2, D1).count() == 0
+    assert read_shards(lines, D2, D2).count() == 7
+    facts = general_activity(parse_events(lines))
+    assert filter_period(facts, D2, D1).count() == 0
+    assert filter_period(facts, D1, D1).count() == 5  # the late event of load D2 counts on its own day
+    assert filter_event_types(facts, []).count() == 0
+    assert filter_event_types(facts, ["pushevent", " PushEvent"]).count() == 0
+    assert filter_event_types(facts, ["WatchEvent"]).count() == 2
