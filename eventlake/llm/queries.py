@@ -3,11 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventlake.llm.mixing import mix_sources
 from eventlake.llm.near_duplicates import near_duplicates
+from eventlake.llm.packing import pack_pieces, token_pieces
+from eventlake.llm.vectors import near_duplicate_vectors
 from eventlake.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents that share at least 80 % of their four-word shingles."""
     return near_duplicates(read_table(spark, root, "documents"), width=4, percent=80)
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Link and group all stored vectors with a cosine of at least 0.9."""
+    return near_duplicate_vectors(read_table(spark, root, "embeddings"), threshold=0.9)
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The share of every document in a mix of one and a half times the corpus, in order of first use.
+
+    Documents that the mix does not use come first.
+    """
+    mixed = mix_sources(read_table(spark, root, "documents"), weights=(5, 2, 1), share=1.5, most=2.0)
+    return mixed.withColumn("position", F.array_min("positions")).orderBy("position", "doc_id")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place all documents, as tokens, in sequences of 2,048; each piece's ids are given as their CRC-32."""
+    pieces = token_pieces(read_table(spark, root, "documents"), capacity=2048, end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
