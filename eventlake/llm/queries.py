@@ -9,6 +9,7 @@ from eventlake.llm.mixing import mix_sources
 from eventlake.llm.near_duplicates import near_duplicates
 from eventlake.llm.packing import pack_pieces, token_pieces
 from eventlake.llm.vectors import near_duplicate_vectors
+from eventlake.llm.web_text import extract_main_text
 from eventlake.sources.tables import read_table
 
 
@@ -35,3 +36,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place all documents, as tokens, in sequences of 2,048; each piece's ids are given as their CRC-32."""
     pieces = token_pieces(read_table(spark, root, "documents"), capacity=2048, end_id=0)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every stored web page and its length in code points."""
+    texts = extract_main_text(read_table(spark, root, "pages"), "html", ["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
