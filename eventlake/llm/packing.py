@@ -20,7 +20,7 @@ from eventlake.llm.common import settle
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Where white space meets a space, pieces of a text split at spaces could differ from those of the whole.
 _SPACE_RUN = re.compile(r"\s (\s|$)")
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 1_000_000
 # Pieces of one length that one task numbers.
 PIECES_PER_GROUP = 20_000
 PRICING_ROUNDS = 40

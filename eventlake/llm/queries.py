@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from eventlake.llm.mixing import mix_sources
 from eventlake.llm.near_duplicates import near_duplicates
 from eventlake.llm.packing import pack_pieces, token_pieces
+from eventlake.llm.search import search_top_k
+from eventlake.llm.token_counts import count_tokens
 from eventlake.llm.vectors import near_duplicate_vectors
 from eventlake.llm.web_text import extract_main_text
 from eventlake.sources.tables import read_table
@@ -42,3 +44,14 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every stored web page and its length in code points."""
     texts = extract_main_text(read_table(spark, root, "pages"), "html", ["page_id", "url"])
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under the 32,000-piece vocabulary."""
+    return count_tokens(read_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best BM25 matches, among all documents, of each document whose id is a multiple of 50."""
+    docs = read_table(spark, root, "documents")
+    return search_top_k(docs, docs.where("doc_id % 50 = 0"), k=10)
