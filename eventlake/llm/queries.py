@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.llm.languages import identify_languages, train_text_model
+from eventlake.llm.line_dedup import remove_repeated_lines
 from eventlake.llm.mixing import mix_sources
 from eventlake.llm.near_duplicates import near_duplicates
 from eventlake.llm.packing import pack_pieces, token_pieces
@@ -55,3 +57,29 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten best BM25 matches, among all documents, of each document whose id is a multiple of 50."""
     docs = read_table(spark, root, "documents")
     return search_top_k(docs, docs.where("doc_id % 50 = 0"), k=10)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier one."""
+    return remove_repeated_lines(read_table(spark, root, "documents"), percent=80)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, from its text, its declared language and its source."""
+    docs = read_table(spark, root, "documents")
+    return identify_languages(docs, *train_text_model(docs), declared=F.col("lang"), host=F.col("source"))
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every web page, from its words, its markup, its address and its host."""
+    pages = read_table(spark, root, "pages")
+    words = F.regexp_replace("html", "(?is)<(script|style)\\b.*?</\\1>|<[^>]*>", " ")
+    pages = pages.select("page_id", "url", "html", words.alias("text"))
+    return identify_languages(
+        pages,
+        *train_text_model(read_table(spark, root, "documents")),
+        id_column="page_id",
+        declared=F.regexp_extract("html", "(?i)<html[^>]*\\slang\\s*=\\s*[\"']?([\\w-]+)", 1),
+        address=F.regexp_extract("url", "(?i)^\\w+://[^/?#]*/([a-z]{2})(?:[-_][a-z]{2})?(?:[/?#]|$)", 1),
+        host=F.regexp_extract("url", "(?i)^\\w+://(?:www\\.|m\\.)?([^/:?#]+)", 1),
+    )
