@@ -54,7 +54,7 @@ def cut_records(
             yield header, b"".join(parts)[: header["length"]]
             header = None
     if header is not None:
-        yield header, b"".join(parts)
+        yield header, b"".join(parts[:-1])
 
 
 def _by_file(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Iterator[bytes]]]:

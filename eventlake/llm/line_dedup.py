@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.common import settle
-from eventlake.llm.components import connected_components
+from eventlake.llm.linking import linked_groups
 
 # Words are counted in so many hashed groups, which keeps the counts small enough for the plan.
 COUNTERS = 1 << 15
@@ -52,7 +52,6 @@ def _worded_lines(docs: DataFrame, rarity: Column) -> DataFrame:
 
 def _similar_lines(pairs: DataFrame, places: DataFrame, docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """The pairs (a, b) of line classes whose full word sets are similar enough."""
-    pairs = settle(pairs.distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(places, "class")
     ids = wanted.select("id").distinct()
     if ids.count() <= BROADCAST_IDS:
@@ -67,45 +66,6 @@ def _similar_lines(pairs: DataFrame, places: DataFrame, docs: DataFrame, rarity:
     )
 
 
-def _linked_lines(classes: DataFrame, places: DataFrame, docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
-    """(node, component) of the line classes that similar word sets connect."""
-    buckets = classes.where(F.col("n") * (100 - percent) >= percent).select(
-        "class", "n", F.posexplode("prefix").alias("place", "word"), F.col("class").alias("component"),
-        F.lit(False).alias("tried"),
-    )
-    links = groups = None
-    while True:
-        split = buckets.groupBy("word").agg(
-            F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
-        )
-        buckets = settle(buckets.join(split.where("low != high").select("word", "members"), "word"))
-        # The line that meets most others is the likeliest to be close to all of its group.
-        met = buckets.groupBy("class").agg(F.sum("members").alias("met"))
-        centres = (
-            buckets.where("not tried")
-            .join(met, "class")
-            .groupBy("word")
-            .agg(F.max(F.struct("met", "class", "n", "place", "component")).alias("centre"))
-        )
-        around = settle(buckets.drop("members").join(centres, "word"))
-        pairs = around.where(
-            f"""component != centre.component
-                and 100 * least(n, centre.n) >= {percent} * greatest(n, centre.n)
-                and {100 + percent} * (least(place, centre.place) + least(n - place, centre.n - centre.place))
-                    >= {percent} * (n + centre.n)"""
-        ).select(F.col("centre.class").alias("a"), F.col("class").alias("b"))
-        found = settle(_similar_lines(pairs, places, docs, rarity, percent))
-        links = links.unionByName(found) if links else found
-        if groups is None or not found.isEmpty():
-            groups = connected_components(links)
-        if found.isEmpty():
-            return groups
-        buckets = around.join(groups.toDF("class", "joined"), "class", "left").select(
-            "class", "n", "place", "word", F.coalesce("joined", "component").alias("component"),
-            (F.col("tried") | (F.col("class") == F.col("centre.class"))).alias("tried"),
-        )
-
-
 def remove_repeated_lines(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80
 ) -> DataFrame:
@@ -120,9 +80,8 @@ def remove_repeated_lines(
     * A line's words are ordered by rarity.  Two lines can only match if they
       share one of their first few words, at places that leave enough words to
       share, and if their sizes are near each other.
-    * Lines that share such a word are compared with the one among them that
-      meets most others, on their full sets.  Words whose lines are still in
-      several groups are taken again with another line, until no match comes.
+    * Lines that share such a word are compared with a few among them, on their
+      full sets (see :func:`linked_groups`).
 
     Lines without words stay.  A text that is null, or whose row has no id,
     stays as it is.  Rows that share an id are taken as copies of one document
@@ -144,7 +103,17 @@ def remove_repeated_lines(
         F.min(F.struct("id", "at")).alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix")
     )
     places = settle(classes.select("class", "first.id", "first.at"))
-    groups = _linked_lines(classes, places, given, rarity, percent)
+    # Smaller sets match equal ones only.
+    buckets = classes.where(F.col("n") * (100 - percent) >= percent).select(
+        F.posexplode("prefix").alias("place", "bucket"), F.col("class").alias("node"), "n"
+    )
+    groups = linked_groups(
+        buckets.select("bucket", "node", F.struct("n", "place").alias("facts")),
+        f"""100 * least(facts.n, centre.n) >= {percent} * greatest(facts.n, centre.n)
+            and {100 + percent} * (least(facts.place, centre.place) + least(facts.n - facts.place, centre.n - centre.place))
+                >= {percent} * (facts.n + centre.n)""",
+        lambda pairs: _similar_lines(pairs, places, given, rarity, percent),
+    )
     placed = places.join(groups.toDF("class", "component"), "class", "left").select(
         "class", "id", "at", F.coalesce("component", "class").alias("component")
     )

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.common import settle
-from eventlake.llm.components import connected_components
+from eventlake.llm.linking import linked_groups
 from eventlake.llm.shingles import mix, shingle_hashes
 
 # 32 bands of 4 bins: a pair at similarity 0.8 shares no band once in 20 million pairs.
 BINS = 128
 BAND_BINS = 4
+# Up to so many ids, the texts to compare are picked out before the shuffle.
+BROADCAST_IDS = 200_000
 
 _SIGNED_DDL = "id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -98,9 +100,9 @@ def near_duplicates(
 
     * Documents with equal sets form one class, and only its smallest id goes
       on, so copies never meet pair by pair.
-    * Per band bucket, candidates are a star around the smallest id.  Pairs of
-      one bucket that the stars leave in different components are compared
-      too, so no link inside a bucket is lost.
+    * Documents that agree in a band share a bucket.  Its candidates are stars
+      around a few members, so their number is in proportion to the documents
+      however large a group is (see :func:`linked_groups`).
     * Each candidate is confirmed on both full sets.
 
     Ids are longs and name one document each.  Texts that are null or hold no
@@ -116,40 +118,14 @@ def near_duplicates(
         .groupBy(*sets)
         .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"))
     )
-    buckets = settle(classes.select("first_id", "n_shingles", F.explode("bands").alias("band")))
-    hubs = buckets.groupBy("band").agg(
-        F.min(F.struct("first_id", "n_shingles")).alias("hub"), F.count("*").alias("members")
+    buckets = classes.select(
+        F.explode("bands").alias("bucket"), F.col("first_id").alias("node"), F.col("n_shingles").alias("facts")
     )
-    close = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-    stars = (
-        buckets.join(hubs.where("members > 1"), "band")
-        .select(F.col("hub.first_id").alias("a"), F.col("first_id").alias("b"), F.col("hub.n_shingles").alias("n_a"),
-                F.col("n_shingles").alias("n_b"))
-        .where(f"a != b and {close}")
+    groups = linked_groups(
+        buckets,
+        f"100 * least(facts, centre) >= {percent} * greatest(facts, centre)",
+        lambda pairs: _confirmed(pairs, texts, width, percent),
     )
-    links = settle(_confirmed(stars, texts, width, percent))
-    groups = connected_components(links)
-
-    placed = buckets.join(groups, F.col("first_id") == F.col("node"), "left").select(
-        "band", "first_id", "n_shingles", F.coalesce("component", "first_id").alias("component")
-    )
-    split = (
-        placed.groupBy("band")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low != high")
-        .select("band")
-    )
-    open_rows = placed.join(split, "band")
-    left, right = (
-        open_rows.select("band", F.col("first_id").alias(k), F.col("n_shingles").alias(f"n_{k}"),
-                         F.col("component").alias(f"group_{k}"))
-        for k in "ab"
-    )
-    across = left.join(right, "band").where(f"a < b and group_a != group_b and {close}")
-    more = settle(_confirmed(across, texts, width, percent))
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
-
     members = classes.join(groups, F.col("first_id") == F.col("node"), "left").select(
         *sets, F.coalesce("component", "first_id").alias("component")
     )
@@ -165,9 +141,11 @@ def near_duplicates(
     )
 
 
-def _confirmed(candidates: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) that hold on the whole texts."""
-    pairs = candidates.select("a", "b").distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    if wanted.count() <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(wanted), "id", "left_semi")
     return (
         pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")

@@ -24,8 +24,7 @@ _KNOWN_WORDS = 1_000_000
 # Pieces of one length that one task numbers.
 PIECES_PER_GROUP = 20_000
 PRICING_ROUNDS = 40
-# How much of a length the linear program may use; short pieces it leaves fill the gaps of the rest.
-PLANNED_SHARE = 0.5
+ROUNDED_SHARES = (0.0, 0.5, 0.8, 0.95, 1.0)
 
 
 class _Words(dict):
@@ -128,41 +127,38 @@ def _filling(room: int, last: np.ndarray) -> list[int]:
     return lengths
 
 
-def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
-    """Patterns of lengths that fill one sequence each, and how often to use each.
+def _price_patterns(counts: np.ndarray, capacity: int) -> dict[tuple[int, ...], float]:
+    """Full patterns and how often to use each, possibly a fraction, by multiplicative weights.
 
-    ``counts[n]`` is the number of pieces of length ``n``.  The linear program
-    over patterns asks for the fewest sequences that cover every length; it is
-    solved by multiplicative weights.  A length's price starts at its size and
-    falls as patterns cover it.  Each round a knapsack over the prices finds
-    the best filling beside every length, and patterns worth nearly as much as
-    the best are used for a share of what is left.  The fractions are rounded
-    down, and what remains is packed largest first, each time with the best
-    fit.
+    The linear program asks for the fewest sequences that cover every length.
+    A length's price starts at its size and falls as patterns cover it.  Each
+    round a knapsack over the prices finds the dearest filling beside every
+    length, and patterns worth nearly as much as the best are used for half of
+    what is left of their lengths.
     """
-    left = counts.astype(np.int64).copy()
     sizes = np.arange(capacity + 1)
     covered, used = np.zeros(capacity + 1), {}
     for _ in range(PRICING_ROUNDS):
-        price = np.where(left > 0, sizes * np.exp(-covered / np.maximum(left, 1)), 0.0)
+        price = np.where(counts > 0, sizes * np.exp(-covered / np.maximum(counts, 1)), 0.0)
         best, last = _fillings(price)
-        open_ = np.flatnonzero((left > 0) & (covered < left))
+        open_ = np.flatnonzero(covered < counts)
         worth = price[open_] + best[capacity - open_]
         for length in open_[worth >= 0.98 * worth.max(initial=0)]:
-            pattern = sorted([int(length), *_filling(capacity - int(length), last)], reverse=True)
+            pattern = (int(length), *_filling(capacity - int(length), last))
             kinds, times = np.unique(pattern, return_counts=True)
-            step = np.min(np.maximum(PLANNED_SHARE * left[kinds] - covered[kinds], 0) / times) / 2
+            step = np.min((counts[kinds] - covered[kinds]) / times) / 2
             if step > 0 and sum(pattern) == capacity:
                 covered[kinds] += step * times
-                used[tuple(pattern)] = used.get(tuple(pattern), 0) + step
+                pattern = tuple(sorted(pattern, reverse=True))
+                used[pattern] = used.get(pattern, 0) + step
+    return used
+
+
+def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """Patterns for all that is left: the longest piece first, then always the longest that still fits."""
     plan = []
-    for pattern, amount in sorted(used.items(), key=lambda x: (-sum(x[0]), x[0])):
-        if int(amount):
-            plan.append((list(pattern), int(amount)))
-            np.subtract.at(left, list(pattern), int(amount))
     while left.any():
-        pattern, room = [], capacity
-        free = left.copy()
+        pattern, room, free = [], capacity, left.copy()
         while len(fits := np.flatnonzero(free[: room + 1])):
             pattern.append(int(fits[-1]))
             free[fits[-1]] -= 1
@@ -174,6 +170,26 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[list[int], i
     return plan
 
 
+def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """Patterns of lengths that fill one sequence each, and how often to use each.
+
+    ``counts[n]`` is the number of pieces of length ``n``.  The patterns of the
+    linear program are used for a share of their amounts, rounded down, and
+    best fit packs the rest.  Short pieces help to fill gaps in that rest, so
+    the share that needs the fewest sequences is taken.
+    """
+    used = _price_patterns(counts, capacity)
+    plans = []
+    for share in ROUNDED_SHARES:
+        left, plan = counts.astype(np.int64).copy(), []
+        for pattern, amount in used.items():
+            if often := int(share * amount):
+                plan.append((list(pattern), often))
+                np.subtract.at(left, list(pattern), often)
+        plans.append(plan + _best_fit(left, capacity))
+    return min(plans, key=lambda plan: sum(often for _, often in plan))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, length_column: str = "length") -> DataFrame:
     """Put pieces into sequences of at most ``capacity`` tokens, adding ``sequence_id`` and ``offset``.
 

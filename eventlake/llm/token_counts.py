@@ -81,7 +81,9 @@ class WordCounts(dict):
         return pieces[-1]
 
 
-_word_counts = lru_cache(maxsize=1)(WordCounts)
+@lru_cache(maxsize=1)
+def _word_counts(pieces: tuple[tuple[str, float], ...], worst: float, to_bytes: bool) -> WordCounts:
+    return WordCounts(pieces, worst, to_bytes)
 
 
 def text_tokens(text: str, words: WordCounts) -> int:
