@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers
 
 from eventlake.llm import search
 from eventlake.llm.languages import identify_languages, train_text_model
@@ -101,7 +101,7 @@ def test_token_counts_equal_the_tokenizer(spark):
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [(model.id_to_piece(k), model.get_score(k)) for k in range(model.get_piece_size())]
     tokenizer = Tokenizer(models.Unigram(pieces, 0, True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=False)
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Replace(" ", "▁")])
     texts = ODD_TEXTS[:-1] + list(SENTENCES.values())
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
     want = {k: len(tokenizer.encode(t or "").ids) for k, t in enumerate(texts)}
