@@ -18,6 +18,7 @@ import argparse
 import datetime as dt
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from eventlake import jobs
 from eventlake.plans.load import Targets, backfill, run_daily_load
@@ -25,8 +26,6 @@ from eventlake.session import build_session
 
 
 def _lines(spark: SparkSession, path: str, fmt: str | None, start: dt.date, end: dt.date):
-    from pyspark.sql import functions as F
-
     from eventlake.sinks.lake import lake_lines
 
     fmt = fmt or ("table" if path.rstrip("/").endswith(".parquet") else "shards")
@@ -34,7 +33,7 @@ def _lines(spark: SparkSession, path: str, fmt: str | None, start: dt.date, end:
         return spark.read.parquet(path).select("line_id", "shard", "line")
     if fmt == "lake":
         return lake_lines(spark, path, start, end)
-    return spark.read.option("pathGlobFilter", "*.json.gz").text(path).select(
+    return spark.read.option("pathGlobFilter", "*.json.gz").option("lineSep", "\n").text(path).select(
         F.lit(None).cast("long").alias("line_id"), F.col("_metadata.file_name").alias("shard"), F.col("value").alias("line")
     )
 
@@ -67,6 +66,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("name")
     p.add_argument("--root", required=True)
     p.add_argument("--show", type=int, default=20)
+    p.add_argument("--width", type=int, default=0, help="shorten shown values to this many characters (0: whole)")
     p.add_argument("--output")
     args = parser.parse_args(argv)
 
@@ -79,15 +79,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         targets = Targets(args.general_activity, args.active_users, args.rejects)
         backfill(_lines(spark, args.input, args.input_format, args.start, args.end), targets, args.start, args.end,
-                 strict=args.strict).groupBy(
-            "load_date"
-        ).count().orderBy("load_date").show(400)
+                 strict=args.strict).agg(
+            F.countDistinct("load_date").alias("load_dates"), F.count("*").alias("count_rows"), F.sum("count").alias("events")
+        ).show()
     elif args.command == "stream-load":
         from eventlake.sources.lines import read_shard_files
         from eventlake.streaming import start_incremental_load, stream_shard_files
 
-        from pyspark.sql import functions as F
-
         def stored():
             return read_shard_files(spark, args.landing).withColumn("line_id", F.lit(None).cast("long"))
 
@@ -108,7 +106,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.output:
             df.write.mode("overwrite").parquet(args.output)
         else:
-            df.show(args.show, truncate=80)
+            df.show(args.show, truncate=args.width or False)
 
 
 if __name__ == "__main__":

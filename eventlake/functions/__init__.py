@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs: calendar columns, shard names, JSON lines."""
 
 from eventlake.functions.calendar import (
-    ISO_INSTANT_PATTERN,
+    ISO_INSTANT_PATTERNS,
     day_to_date,
     event_date,
     event_day,
@@ -32,7 +32,7 @@ from eventlake.functions.shards import (
 )
 
 __all__ = [
-    "ISO_INSTANT_PATTERN",
+    "ISO_INSTANT_PATTERNS",
     "day_to_date",
     "payload_map",
     "restore_surrogates",

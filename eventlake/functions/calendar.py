@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 instant: date, 'T', time with optional fraction, then 'Z' or an offset.
-ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+# ISO-8601 instant: date, 'T', time with optional seconds and fraction, then 'Z' or an offset
+# in hours and minutes, or in hours alone.
+ISO_INSTANT_PATTERNS = ("yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX", "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]X")
 
 
 def _col(c: Column | str) -> Column:
@@ -51,4 +52,4 @@ def day_to_date(day: Column | str) -> Column:
 def parse_instant(text: Column | str) -> Column:
     """Parse an ISO-8601 instant; anything else (day 31 of April, hour 25,
     a date alone, free text) gives null instead of failing the job."""
-    return F.try_to_timestamp(_col(text), F.lit(ISO_INSTANT_PATTERN))
+    return F.coalesce(*[F.try_to_timestamp(_col(text), F.lit(pattern)) for pattern in ISO_INSTANT_PATTERNS])

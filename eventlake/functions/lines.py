@@ -28,6 +28,9 @@ from eventlake.schemas import RAW_EVENT
 _SENTINEL = ',{"created_at":"\\u0001"}]'
 _SENTINEL_TIME = "\u0001"
 
+# Only standard JSON counts: no text in single quotes, no NaN or Infinity.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 REJECT_MALFORMED = "malformed"
 REJECT_BAD_TIME = "bad_time"
 
@@ -84,7 +87,7 @@ def parse_wrapped(line: Column | str, fields=None) -> Column:
     """The single JSON parse of a line: an array whose first element is the
     event when the line is exactly one object (see ``reject_of``).  Only
     ``fields`` (default: all event fields) and ``created_at`` are read."""
-    return F.from_json(F.concat(F.lit("["), _col(line), F.lit(_SENTINEL)), _wrapped_type(fields))
+    return F.from_json(F.concat(F.lit("["), _col(line), F.lit(_SENTINEL)), _wrapped_type(fields), _STRICT_JSON)
 
 
 def reject_of(wrapped: Column | str, created_at: Column | str) -> Column:
@@ -131,7 +134,7 @@ def restore_surrogates(text: Column | str) -> Column:
 def payload_map(text: Column | str) -> Column:
     """A JSON object as a map of text: strings as they are, numbers and
     booleans as their JSON text, nested values as compact JSON, null as null."""
-    parsed = F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()))
+    parsed = F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()), _STRICT_JSON)
     return F.transform_values(parsed, lambda _k, v: restore_surrogates(v))
 
 

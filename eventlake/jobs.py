@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import streaming
-from eventlake.operators import activity, approx, parse, quality, reports, runs, shards, stored
-from eventlake.plans import load
+from eventlake.operators import activity, approx, histories, parse, quality, reports, runs, shards, stored
+from eventlake.plans import checked, load
 from eventlake.plans.load import Targets
 from eventlake.plans.maintenance import import_counts, repair_counts_table
 from eventlake.schemas import COUNT_KEYS
@@ -39,22 +39,21 @@ CHOSEN_TYPES = ("PushEvent", "PullRequestEvent")
 # Default date of the daily load, and of the reload (a load that was appended twice).
 LOAD_DATE = dt.date(2022, 4, 2)
 RELOAD_DATE = dt.date(2022, 4, 6)
+# Dates loaded into the named tables; one comes twice.
+NAMED_LOADS = (dt.date(2022, 4, 2), dt.date(2022, 4, 3), dt.date(2022, 4, 2))
 # Number of files of the typed copy, as in the sizing trial.
 TYPED_FILES = 24
 
 _COUNTS_DDL = "day date, user_id bigint, username string, avatar_url string, event_type string, count bigint"
 
-# The query of the per-user daily counts, run over the fact rows
-# exposed as the view ``gen_activity``.
-ACTIVE_USERS_BY_SQL = """
-SELECT CAST(day AS DATE) AS day,
-       user.id AS user_id,
-       user.login AS username,
-       user.avatar_url AS avatar_url,
-       event_type,
-       count(1) AS count
-FROM gen_activity
-GROUP BY day, user.id, user.login, user.avatar_url, event_type
+# An analyst's question to the view ``activity_facts``: which kinds of activity are weekend work?
+WEEKEND_WORK = """
+SELECT event_type,
+       count_if(weekday IN ('Saturday', 'Sunday')) AS weekend_events,
+       count_if(weekday IN ('Saturday', 'Sunday')) / count(*) AS weekend_share,
+       count(DISTINCT CASE WHEN weekday IN ('Saturday', 'Sunday') THEN repo.id END) AS weekend_repos
+FROM activity_facts
+GROUP BY event_type
 """
 
 
@@ -126,8 +125,8 @@ def filter_period(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD
     return activity.filter_period(_facts(spark, root), start, end)
 
 
-def activity_sql(spark: SparkSession, root: str, query: str = ACTIVE_USERS_BY_SQL) -> DataFrame:
-    """Fact rows exposed as the view ``gen_activity`` and queried in SQL."""
+def activity_sql(spark: SparkSession, root: str, query: str = WEEKEND_WORK) -> DataFrame:
+    """Fact rows exposed as the view ``activity_facts`` and queried in SQL."""
     return activity.activity_sql(_facts(spark, root), query)
 
 
@@ -292,6 +291,31 @@ def heavy_actors(spark: SparkSession, root: str) -> DataFrame:
     return approx.heavy_actors(_facts(spark, root))
 
 
+def pull_request_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Per pull request: opened, first closed, hours between and whether merged."""
+    return histories.pull_request_turnaround(_events(spark, root))
+
+
+def work_sessions(spark: SparkSession, root: str, gap_minutes: float = histories.SESSION_GAP_MINUTES) -> DataFrame:
+    """Per user id: spells of work without a longer pause than ``gap_minutes``."""
+    return histories.work_sessions(_events(spark, root), gap_minutes)
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Users first seen in a week who are active again in later weeks."""
+    return histories.weekly_retention(_events(spark, root))
+
+
+def rename_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """First and last time of each login of users with several."""
+    return histories.rename_timeline(_events(spark, root))
+
+
+def org_activity_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Events and distinct acting users per organisation and day."""
+    return histories.org_activity_by_day(_events(spark, root))
+
+
 # Checks of the typed events -----------------------------------------------------
 
 
@@ -430,6 +454,39 @@ def reload_day(spark: SparkSession, root: str, day=RELOAD_DATE) -> DataFrame:
     return load.reload_day(_lines(spark, root), targets, day)
 
 
+def load_named_tables(spark: SparkSession, root: str, dates=NAMED_LOADS, mode: str = "append", fmt: str = "orc") -> DataFrame:
+    """Load ``dates`` into two tables that SQL reads by name; the counts table."""
+    base = scratch_path(prepare(spark), "named")
+    run = base.rsplit("-", 1)[-1]
+    targets = Targets(f"{base}/general_activity", f"{base}/active_users", f"{base}/rejects", fmt)
+    return load.load_named_tables(
+        _lines(spark, root), targets, dates, f"general_activity_{run}", f"active_users_{run}", mode
+    )
+
+
+def catch_up_loads(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """Load every scheduled day that never succeeded; the whole counts table."""
+    targets, run_log = _targets(spark, "catch_up"), scratch_path(spark, "run_log")
+    import_counts(_counts(spark, root), targets.active_users)
+    _runs(spark, root).write.parquet(run_log)
+    return checked.catch_up_loads(_lines(spark, root), run_log, targets, start, end)
+
+
+def audited_load(
+    spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END, most_missing: int = 2, most_rejected: int = 20
+) -> DataFrame:
+    """Load the days whose shards are complete and clean enough; the audit of all days."""
+    outages = read_table(prepare(spark), root, "archive_outages")
+    return checked.audited_load(
+        _lines(spark, root), outages, _targets(spark, "audited"), start, end, most_missing, most_rejected
+    )
+
+
+def dashboard_from_archive(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """From raw shards through both stored tables to the dashboard's answers."""
+    return checked.dashboard_from_archive(_lines(spark, root), _targets(spark, "dashboard"), start, end)
+
+
 # Stored counts --------------------------------------------------------------------
 
 
@@ -514,15 +571,16 @@ def stream_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Per-user daily counts kept current from the typed events read as a stream."""
     base = scratch_path(prepare(spark), "stream_active_users")
     _run(streaming.start_active_users(streaming.stream_table(spark, root, "archive_events"), f"{base}/out", f"{base}/ck"))
-    return _read_or_empty(spark, f"{base}/out", _COUNTS_DDL).select(*COUNT_KEYS, "count")
+    counts = streaming.read_counts(spark, f"{base}/out", COUNT_KEYS, "count")
+    return spark.createDataFrame([], _COUNTS_DDL) if counts is None else counts
 
 
 def stream_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
     """Events per hour window and type, maintained from the typed events stream."""
     base = scratch_path(prepare(spark), "stream_hourly")
     _run(streaming.start_hourly_activity(streaming.stream_table(spark, root, "archive_events"), f"{base}/out", f"{base}/ck"))
-    df = _read_or_empty(spark, f"{base}/out", "window_start timestamp, event_type string, events bigint")
-    return df.select("window_start", "event_type", "events")
+    counts = streaming.read_counts(spark, f"{base}/out", ["window_start", "event_type"], "events")
+    return spark.createDataFrame([], "window_start timestamp, event_type string, events bigint") if counts is None else counts
 
 
 def stream_watermarked_hourly(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ design, or not fixed, has no statement here.
 
 from __future__ import annotations
 
-from eventlake.jobs import CHOSEN_TYPES, LOAD_DATE, PERIOD_END, PERIOD_START, RELOAD_DATE, TOP_K
+from eventlake.jobs import CHOSEN_TYPES, LOAD_DATE, NAMED_LOADS, PERIOD_END, PERIOD_START, RELOAD_DATE, TOP_K
 
 _TYPES = ", ".join(f"'{t}'" for t in CHOSEN_TYPES)
 _S, _E = PERIOD_START.isoformat(), PERIOD_END.isoformat()
@@ -63,7 +63,13 @@ FILTER_EVENT_TYPES_SQL = f"SELECT * FROM ({FACTS}) WHERE event_type IN ({_TYPES}
 
 FILTER_PERIOD_SQL = f"SELECT * FROM ({FACTS}) WHERE day BETWEEN '{_S}' AND '{_E}'"
 
-ACTIVITY_SQL_SQL = ACTIVE_USERS_SQL
+ACTIVITY_SQL_SQL = f"""
+SELECT event_type, count(*) FILTER (isodow(created) > 5) AS weekend_events,
+       avg(CAST(isodow(created) > 5 AS INT)) AS weekend_share,
+       count(DISTINCT repo.id) FILTER (isodow(created) > 5) AS weekend_repos
+FROM (SELECT type AS event_type, repo, {_UTC} AS created FROM archive_events WHERE created_at IS NOT NULL)
+GROUP BY event_type
+"""
 
 WRITE_GENERAL_ACTIVITY_SQL = f"""
 SELECT created_at, type AS event_type, actor AS "user", repo,
@@ -440,3 +446,80 @@ STREAM_DAY_TOTALS_UPSERT_SQL = f"""
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS events, max(landed_at) AS last_landed_at
 FROM ({CLASSIFIED_LINES}) WHERE kind = 'event' GROUP BY 1
 """
+
+# Histories -----------------------------------------------------------------------
+
+PULL_REQUEST_TURNAROUND_SQL = """
+WITH p AS (SELECT repo.id AS repo_id, payload['number'] AS number, payload['action'] AS action, created_at,
+                  CASE WHEN json_valid(payload['pull_request'])
+                       THEN json_extract(payload['pull_request'], '$.merged') = 'true'::JSON END AS merged
+           FROM archive_events WHERE type = 'PullRequestEvent' AND created_at IS NOT NULL AND repo.id IS NOT NULL),
+     o AS (SELECT repo_id, number, min(created_at) AS opened_at FROM p
+           WHERE action = 'opened' AND number IS NOT NULL GROUP BY ALL),
+     c AS (SELECT repo_id, number, min(created_at) AS closed_at FROM p JOIN o USING (repo_id, number)
+           WHERE action = 'closed' AND created_at >= opened_at GROUP BY ALL),
+     m AS (SELECT repo_id, number, coalesce(bool_or(merged), false) AS merged FROM p JOIN c USING (repo_id, number)
+           WHERE action = 'closed' AND created_at = closed_at GROUP BY ALL)
+SELECT repo_id, number, opened_at, closed_at, (epoch_us(closed_at) - epoch_us(opened_at)) / 1e6 / 3600 AS hours_open, merged
+FROM o LEFT JOIN c USING (repo_id, number) LEFT JOIN m USING (repo_id, number)
+"""
+WORK_SESSIONS_SQL = """
+WITH e AS (SELECT actor.id AS user_id, created_at FROM archive_events WHERE created_at IS NOT NULL AND actor.id IS NOT NULL),
+     s AS (SELECT *, coalesce(created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE, true) AS starts
+           FROM e WINDOW w AS (PARTITION BY user_id ORDER BY created_at)),
+     n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY created_at) AS session FROM s)
+SELECT user_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS events
+FROM n GROUP BY user_id, session
+"""
+WEEKLY_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT actor.id AS u, CAST(date_trunc('week', {_UTC}) AS DATE) AS week
+           FROM archive_events WHERE created_at IS NOT NULL AND actor.id IS NOT NULL),
+     c AS (SELECT u, min(week) AS cohort_week FROM a GROUP BY u),
+     n AS (SELECT cohort_week, count(*) AS all_users FROM c GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS BIGINT) AS weeks_later, count(*) AS users,
+       count(*) / any_value(all_users) AS share
+FROM a JOIN c USING (u) JOIN n USING (cohort_week) GROUP BY 1, 2
+"""
+RENAME_TIMELINE_SQL = """
+WITH e AS (SELECT actor.id AS user_id, actor.login AS login, created_at FROM archive_events
+           WHERE created_at IS NOT NULL AND actor.id IS NOT NULL AND actor.login IS NOT NULL)
+SELECT user_id, login, min(created_at) AS first_seen, max(created_at) AS last_seen, count(*) AS events
+FROM e WHERE user_id IN (SELECT user_id FROM e GROUP BY 1 HAVING count(DISTINCT login) > 1) GROUP BY ALL
+"""
+ORG_ACTIVITY_BY_DAY_SQL = f"""
+SELECT org.id AS org_id, {_DAY} AS day, count(*) AS events, count(DISTINCT actor.id) AS users
+FROM archive_events WHERE created_at IS NOT NULL AND org.id IS NOT NULL GROUP BY ALL
+"""
+
+# Loads that check first ------------------------------------------------------------
+
+LOAD_NAMED_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({LOAD_COUNTS}) WHERE load_date = DATE '{day.isoformat()}'" for day in NAMED_LOADS
+)
+CATCH_UP_LOADS_SQL = f"""
+WITH pending AS (SELECT logical_date FROM ({PENDING_DAYS_SQL}))
+SELECT load_date, day, user_id, username, avatar_url, event_type, count FROM activity_counts
+WHERE load_date NOT IN (FROM pending)
+UNION ALL SELECT * FROM ({LOAD_COUNTS}) WHERE load_date IN (FROM pending)
+"""
+AUDITED_LOAD_SQL = f"""
+WITH cal AS (SELECT CAST(d AS DATE) AS load_date
+             FROM generate_series(TIMESTAMP '{_S}', TIMESTAMP '{_E}', INTERVAL 1 DAY) t(d)),
+     g AS (SELECT load_date, count(*) AS missing, count(*) FILTER (WHERE outage_id IS NULL) AS unexplained
+           FROM ({UNEXPECTED_GAPS_SQL}) GROUP BY 1),
+     l AS (SELECT {_SHARD_DATE} AS load_date, count(*) FILTER (WHERE kind = 'event') AS events,
+                  count(*) FILTER (WHERE kind IN ('malformed', 'bad_time')) AS rejected
+           FROM ({CLASSIFIED_LINES}) GROUP BY 1),
+     a AS (SELECT load_date, coalesce(missing, 0) AS missing_hours, coalesce(unexplained, 0) AS unexplained_hours,
+                  coalesce(events, 0) AS events, coalesce(rejected, 0) AS rejected
+           FROM cal LEFT JOIN g USING (load_date) LEFT JOIN l USING (load_date))
+SELECT *, events > 0 AND unexplained_hours <= 2 AND 1000 * rejected <= 20 * (events + rejected) AS published FROM a
+"""
+DASHBOARD_FROM_ARCHIVE_SQL = f"""
+WITH c AS ({BACKFILL_DAYS_SQL}),
+     u AS (SELECT event_type, 'day' AS unit, strftime(day, '%Y-%m-%d') AS value, count FROM c
+           UNION ALL SELECT event_type, 'weekday', dayname(day), count FROM c),
+     t AS (SELECT 'type' AS scope, * FROM u UNION ALL SELECT 'all', NULL, unit, value, count FROM u),
+     s AS (SELECT scope, event_type, unit, value, CAST(sum(count) AS BIGINT) AS events FROM t GROUP BY ALL)
+SELECT * FROM s QUALIFY events = max(events) OVER (PARTITION BY scope, event_type, unit)
+"""

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.calendar import day_to_date, event_date, event_day, event_hour, event_weekday
+from eventlake.functions.calendar import day_to_date, event_day, event_hour, event_weekday
 from eventlake.functions.shards import shard_date
 from eventlake.schemas import COUNT_KEYS
 from eventlake.session import prepare
@@ -165,12 +165,7 @@ def filter_period(facts: DataFrame, start: dt.date | str, end: dt.date | str) ->
     return kept
 
 
-def activity_sql(facts: DataFrame, query: str, view: str = "gen_activity") -> DataFrame:
+def activity_sql(facts: DataFrame, query: str, view: str = "activity_facts") -> DataFrame:
     """Expose the fact rows as the temporary view ``view`` and run ``query`` on it."""
     facts.createOrReplaceTempView(view)
     return facts.sparkSession.sql(query)
-
-
-def event_dates(facts: DataFrame) -> DataFrame:
-    """The fact rows with their event date as a DATE, for partitioning."""
-    return facts.withColumn("event_date", event_date("created_at"))

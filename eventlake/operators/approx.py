@@ -46,11 +46,12 @@ def heavy_actors(facts: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
 
     Counts are exact: the per-account partial counts before the shuffle are
     what absorb such accounts' skew.  The total is summed from the same
-    per-account counts (events without an account form one group), so the
-    events are scanned and shuffled once.
+    per-account counts (events without an account form one group) and joined
+    as one row, so both sides share one scan and shuffle of the events.
     """
     per = facts.groupBy(F.col("user.id").alias("user_id")).agg(F.count(F.lit(1)).alias("events"))
-    total = per.agg(F.sum("events")).scalar()
-    return per.where(F.col("user_id").isNotNull() & (F.col("events") >= F.lit(share) * total)).select(
-        "user_id", "events", (F.col("events") / total).alias("share")
+    total = per.agg(F.sum("events").alias("total"))
+    heavy = per.join(F.broadcast(total), F.col("events") >= F.lit(share) * F.col("total"))
+    return heavy.where(F.col("user_id").isNotNull()).select(
+        "user_id", "events", (F.col("events") / F.col("total")).alias("share")
     )

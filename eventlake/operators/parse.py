@@ -47,7 +47,12 @@ def fail_on_reject(classified: DataFrame) -> DataFrame:
     """Strict mode: the first rejected line fails the job, naming the line."""
     check = F.when(
         F.col("reject").isNotNull(),
-        F.raise_error(F.concat(F.lit("rejected archive line ("), F.col("reject"), F.lit("): "), F.substring("line", 1, 200))),
+        F.raise_error(
+            F.concat(
+                F.lit("rejected archive line ("), F.col("reject"), F.lit("): line "),
+                F.coalesce(F.col("line_id").cast("string"), F.lit("without id")), F.lit(" of "), F.coalesce("shard", F.lit("?")),
+            )
+        ),
     )
     return _rows_where(classified, check.isNull(), [F.col(c) for c in classified.columns])
 

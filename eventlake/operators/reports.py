@@ -204,11 +204,10 @@ def repo_activity_by_day(facts: DataFrame) -> DataFrame:
 def first_seen_users(facts: DataFrame) -> DataFrame:
     """Per day, the user ids whose first event of the input falls on it, and
     all user ids active that day, to tell new accounts from returning ones."""
-    users = facts.where(F.col("user.id").isNotNull()).select("day", F.col("user.id").alias("user_id"))
-    first = users.groupBy("user_id").agg(F.min("day").alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("new_users"))
-    active = users.groupBy("day").agg(F.countDistinct("user_id").alias("active_users"))
-    return active.join(first, on="day", how="left").select(
-        "day", F.coalesce(F.col("new_users"), F.lit(0)).cast("long").alias("new_users"), "active_users"
+    active = facts.where(F.col("user.id").isNotNull()).select("day", F.col("user.id").alias("user_id")).distinct()
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    return active.withColumn("first", first).groupBy("day").agg(
+        F.count_if(F.col("day") == F.col("first")).alias("new_users"), F.count("*").alias("active_users")
     )
 
 

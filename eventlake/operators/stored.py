@@ -23,11 +23,6 @@ def distinct_rows(counts: DataFrame) -> DataFrame:
     return counts.select(*STORED_COUNT_COLUMNS).distinct()
 
 
-def repair_duplicate_loads(counts: DataFrame) -> DataFrame:
-    """The stored table without repeated appends; counts are not merged."""
-    return distinct_rows(counts)
-
-
 def duplicated_loads(counts: DataFrame) -> DataFrame:
     """Load dates with some row stored more than once: rows, distinct rows, extra rows."""
     per_row = counts.groupBy(*STORED_COUNT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))

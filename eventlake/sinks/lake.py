@@ -1,61 +1,74 @@
 """The raw lake and the typed columnar copy.
 
-The raw lake keeps archive lines byte for byte as gzip text in folders by
-year, month, load date and shard hour (Hive-style ``name=value`` folders, so
-a read discovers them as columns and a period prunes folders).  One folder per
-shard hour keeps files per hour, and gzip files stay one task each, so a day
-is read with 24-way parallelism rather than as one unsplittable file.
+The raw lake keeps archive lines byte for byte as gzip text in the folders
+``YYYY/YYYY-MM/YYYY-MM-DD/shard_hour=H``.  Gzip files are one task each, so a
+busy hour is split into several files, and a day is read by many tasks.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.shards import lake_month, lake_year, shard_date, shard_hour, shard_name
+from eventlake.functions.shards import shard_date, shard_hour, shard_name
 from eventlake.operators.parse import EVENT_FIELDS, parse_events
-from eventlake.sinks.tables import write_partitioned
-
-LAKE_PARTITIONS = ["year", "month", "load_date", "shard_hour"]
-# Lines are split on LF only, so a CR inside a line survives the round trip.
-_TEXT_OPTIONS = {"compression": "gzip", "lineSep": "\n"}
-
-
-def land_raw(lines: DataFrame, lake: str, load_dates: Iterable | None = None) -> None:
-    """Store shard lines (``shard``, ``line``) in the raw lake; landing a load
-    date again replaces its folders and leaves other dates alone."""
-    d = shard_date("shard")
-    tagged = lines.select(
-        "line",
-        lake_year(d).alias("year"),
-        lake_month(d).alias("month"),
-        d.alias("load_date"),
-        shard_hour("shard").alias("shard_hour"),
-    )
-    write_partitioned(
-        tagged, lake, LAKE_PARTITIONS, replace_key="load_date", replace_values=load_dates,
-        fmt="text", options=_TEXT_OPTIONS,
+from eventlake.sources.files import stored_files
+from eventlake.sources.lines import lines_of_period
+
+_LAKE_DDL = "year string, month string, load_date date, shard_hour bigint, line string"
+
+
+def lake_folder(lake: str, day: dt.date) -> str:
+    """The folder of one load date's lines."""
+    return f"{lake.rstrip('/')}/{day:%Y}/{day:%Y-%m}/{day:%Y-%m-%d}"
+
+
+def land_raw(lines: DataFrame, lake: str, load_dates: Iterable[dt.date] | None = None) -> None:
+    """Store shard lines (``shard``, ``line``) in the raw lake.
+
+    Each of ``load_dates`` (default: the dates in ``lines``) is written by
+    itself and replaces what its folder held; other dates are left alone.
+    """
+    if load_dates is None:
+        load_dates = [r[0] for r in lines.select(shard_date("shard")).distinct().collect()]
+    for day in sorted(set(load_dates)):
+        hours = lines_of_period(lines, day, day).select("line", shard_hour("shard").alias("shard_hour"))
+        # Lines are split on LF only, so a CR inside a line survives the round trip.
+        hours.hint("rebalance", "shard_hour").write.partitionBy("shard_hour").mode("overwrite").option(
+            "lineSep", "\n"
+        ).text(lake_folder(lake, day), compression="gzip")
+
+
+def _read_folders(spark: SparkSession, folders: str) -> DataFrame:
+    """Lines of the lake folders that match a glob, with what their paths say."""
+    if not stored_files(spark, folders):
+        return spark.createDataFrame([], _LAKE_DDL)
+    path = F.col("_metadata.file_path")
+    day = F.regexp_extract(path, r"/(\d{4}-\d\d-\d\d)/shard_hour=\d+/[^/]*$", 1)
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folders).select(
+        F.substring(day, 1, 4).alias("year"),
+        F.substring(day, 1, 7).alias("month"),
+        day.cast("date").alias("load_date"),
+        F.regexp_extract(path, r"/shard_hour=(\d+)/[^/]*$", 1).cast("long").alias("shard_hour"),
+        F.col("value").alias("line"),
     )
 
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     """Lines of the raw lake with their year, month, load date and shard hour."""
-    df = spark.read.option("lineSep", "\n").text(lake)
-    return df.select(
-        F.lpad(F.col("year").cast("string"), 4, "0").alias("year"),
-        F.col("month").cast("string").alias("month"),
-        F.col("load_date").cast("date").alias("load_date"),
-        F.col("shard_hour").cast("long").alias("shard_hour"),
-        F.col("value").alias("line"),
-    )
+    return _read_folders(spark, f"{lake.rstrip('/')}/*/*/*")
 
 
-def read_raw_period(spark: SparkSession, lake: str, start, end) -> DataFrame:
-    """Lines of the raw lake landed for load dates [start, end]; the bounds
-    prune the lake's date folders, so only those days are listed and read."""
-    return read_lake(spark, lake).where(F.col("load_date").between(F.lit(start), F.lit(end)))
+def read_raw_period(spark: SparkSession, lake: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Lines of the raw lake landed for load dates [start, end]; only the
+    folders of those days are listed and read."""
+    days = [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
+    if not days:
+        return spark.createDataFrame([], _LAKE_DDL)
+    return _read_folders(spark, f"{lake.rstrip('/')}/*/*/{{{','.join(map(str, days))}}}")
 
 
 def lake_lines(spark: SparkSession, lake: str, start, end) -> DataFrame:

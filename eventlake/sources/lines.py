@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkAttributeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ def read_shard_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Gzip is not splittable, so each file is one task: keep the archive's
     hourly files separate rather than concatenating a day into one file.
     """
-    return spark.read.text(paths).select(
+    return spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_name").alias("shard"),
         F.col("value").alias("line"),
     )
@@ -65,7 +66,7 @@ def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
     try:
         want = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
         have = lines.rdd.getNumPartitions()
-    except Exception:
+    except PySparkAttributeError:
         # A session without direct access to partitions (a Spark Connect
         # client): leave the plan as it is.
         return lines

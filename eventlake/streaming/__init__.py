@@ -2,6 +2,7 @@
 of rejects, and incremental loads that resume from their checkpoint."""
 
 from eventlake.streaming.sources import stream_files, stream_shard_files, stream_table
+from eventlake.streaming.partial import merge_counts, read_counts
 from eventlake.streaming.upsert import read_upserted, upsert_partitions
 from eventlake.streaming.queries import (
     start_active_users,
@@ -13,6 +14,8 @@ from eventlake.streaming.queries import (
 )
 
 __all__ = [
+    "merge_counts",
+    "read_counts",
     "read_upserted",
     "start_active_users",
     "start_day_totals",

@@ -2,15 +2,14 @@
 
 Every query keeps its progress in a checkpoint folder: a restart resumes
 after the last committed micro-batch, and a batch that was cut off is
-replayed with the same rows.  Outputs are either upserted tables (absolute
-values, so a replay rewrites the same rows) or file sinks (whose commit log
-makes each batch's files visible exactly once).
+replayed with the same rows.  Outputs are counts stored per batch (a replay
+overwrites that batch's), an upserted table of one row per folder, or file
+sinks (whose commit log makes each batch's files visible exactly once).
 
 State is split into as many partitions as the cluster has cores (or
 ``state_partitions``), fixed when a checkpoint is first created, rather than
-into the batch shuffle setting.  Counts that must take late events however
-late keep their aggregation state without a watermark; the state holds one row per key (a per-user day, an
-hour and type, a day), which grows with the calendar, not with the events.
+into the batch shuffle setting.  Counts that take late events however late are
+stored per batch and need no state; the totals per day keep one row per day.
 The watermarked hourly count instead bounds its state and drops what comes
 later than the allowance.
 """
@@ -30,6 +29,7 @@ from eventlake.operators.parse import TIME_ONLY, classify_lines, events_of, reje
 from eventlake.plans.load import Targets, load_dates
 from eventlake.schemas import COUNT_KEYS
 from eventlake.session import prepare
+from eventlake.streaming.partial import store_counts
 from eventlake.streaming.upsert import upsert_partitions
 
 HOURLY_KEYS = ["window_start", "event_type"]
@@ -54,39 +54,26 @@ def _start(writer, spark, state_partitions: int | None) -> StreamingQuery:
 
 def start_active_users(
     events: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute",
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep the per-user daily counts of a stream of typed events current in
-    the table at ``output`` (partitioned by day), late events included."""
-    spark = prepare(events.sparkSession)
-    counts = user_count_rows(general_activity(events)).groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("count"))
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert_partitions(batch, output, COUNT_KEYS, "day")
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _start(_trigger(writer, available_now, interval), spark, state_partitions)
+    """Add the per-user daily counts of a stream of typed events to those
+    under ``output``, late events included; ``read_counts`` sums them."""
+    prepare(events.sparkSession)
+    rows = user_count_rows(general_activity(events))
+    writer = rows.writeStream.foreachBatch(store_counts(output, COUNT_KEYS, "count"))
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
 def start_hourly_activity(
     events: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute",
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Event counts per UTC hour window and event type, late events added to
-    their window however late they come."""
-    spark = prepare(events.sparkSession)
-    timed = events.where(F.col("created_at").isNotNull())
-    counts = (
-        timed.groupBy(F.window("created_at", "1 hour").alias("w"), F.col("type").alias("event_type"))
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.col("w.start").alias("window_start"), "event_type", "events", event_date(F.col("w.start")).alias("window_date"))
+    """Add event counts per UTC hour and event type to those under ``output``,
+    however late an event comes; ``read_counts`` sums them."""
+    prepare(events.sparkSession)
+    rows = events.where(F.col("created_at").isNotNull()).select(
+        F.date_trunc("hour", "created_at").alias("window_start"), F.col("type").alias("event_type")
     )
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert_partitions(batch, output, HOURLY_KEYS, "window_date")
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _start(_trigger(writer, available_now, interval), spark, state_partitions)
+    writer = rows.writeStream.foreachBatch(store_counts(output, HOURLY_KEYS, "events"))
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
 def start_watermarked_hourly(

@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from eventlake.operators.parse import classify_lines, infer_event_schema, parse_events, quarantine_rejects
 from eventlake.functions.shards import shard_date, shard_hour, shard_name, shard_start
 
@@ -144,3 +146,26 @@ def test_plain_payload_text_keeps_escape_like_characters(spark):
     line = json.dumps({"id": "1", "created_at": "2022-04-01T00:00:00Z"})[:-1] + ',"payload":' + text + "}"
     (row,) = parse_events(frame(spark, [line]), "line_id").collect()
     assert row.payload == {"msg": "see \\uD83D\\uDE80 here", "nested": '{"t":"🚀"}'}
+
+
+def test_only_standard_json_is_an_event(spark):
+    # Made-up lines: single quotes, a bare NaN, and a plain one.
+    lines = [
+        "{'id':'1','created_at':'2022-04-01T10:00:00Z'}",
+        '{"id":"2","created_at":"2022-04-01T10:00:00Z","payload":{"size":NaN}}',
+        '{"id":"3","created_at":"2022-04-01T10:00:00Z","payload":{"size":1}}',
+    ]
+    df = spark.createDataFrame([(k, "2022-04-01-10.json.gz", x) for k, x in enumerate(lines)], "line_id long, shard string, line string")
+    assert [(r.line_id, r.reason) for r in quarantine_rejects(df).orderBy("line_id").collect()] == [(0, "malformed"), (1, "malformed")]
+    assert [r.id for r in parse_events(df).collect()] == ["3"]
+
+
+def test_instants_with_short_offsets_or_without_seconds(spark):
+    from eventlake.functions.calendar import parse_instant
+
+    texts = {
+        "2022-04-01T10:00Z": 10, "2022-04-01T10:00:00+02": 8, "2022-04-01T10:00+02:30": 7, "2022-04-01T10:00:00.5Z": 10,
+        "2022-04-01T10:00:00": None, "2022-04-01": None, "2022-04-31T10:00:00Z": None, "2022-04-01T25:00Z": None, "": None,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.hour(parse_instant("t")))
+    assert dict(df.collect()) == texts

@@ -13,6 +13,7 @@ from eventlake.plans.load import Targets, load_counts
 from eventlake.session import scratch_path
 from eventlake.sinks.tables import read_active_users
 from eventlake.streaming import (
+    read_counts,
     read_upserted,
     start_active_users,
     start_day_totals,
@@ -59,8 +60,8 @@ def test_stream_of_events_restarts_without_double_counting(spark):
         run(start_active_users(stream(), f"{base}/au", f"{base}/ck_au"))
         run(start_hourly_activity(stream(), f"{base}/hr", f"{base}/ck_hr"))
     want = rows(active_users(events).select(*COUNT_KEYS, "count"))
-    assert rows(read_upserted(spark, f"{base}/au", [*COUNT_KEYS, "count"])) == want
-    hourly = read_upserted(spark, f"{base}/hr", ["window_start", "event_type", "events"])
+    assert rows(read_counts(spark, f"{base}/au", COUNT_KEYS, "count")) == want
+    hourly = read_counts(spark, f"{base}/hr", ["window_start", "event_type"], "events")
     want_hourly = (
         events.where(F.col("created_at").isNotNull())
         .groupBy(F.date_trunc("hour", "created_at").alias("window_start"), F.col("type").alias("event_type"))
@@ -132,3 +133,19 @@ def test_incremental_load_from_landing_gzip_files(spark, tmp_path):
     run_once()
     want = load_counts(lines_df(spark)).select("load_date", *COUNT_KEYS, "count")
     assert rows(read_active_users(spark, t.active_users)) == rows(want)
+
+
+def test_replaying_a_cut_off_batch_counts_its_rows_once(spark):
+    from eventlake.streaming.partial import merge_counts, store_counts
+
+    path, merged = scratch_path(spark, "partial"), scratch_path(spark, "merged")
+    store = store_counts(path, ["k"], "n")
+    first, second = (spark.createDataFrame([(k,) for k in keys], "k string") for keys in ("aab", "bc"))
+    store(first, 0)
+    store(second.limit(1), 1)  # what a batch may leave behind that died while writing
+    store(second, 1)
+    want = {"a": 2, "b": 2, "c": 1}
+    assert dict(read_counts(spark, path, ["k"], "n").collect()) == want
+    merge_counts(spark, path, merged, ["k"], "n")
+    store_counts(merged, ["k"], "n")(first, 0)
+    assert dict(read_counts(spark, merged, ["k"], "n").collect()) == {"a": 4, "b": 3, "c": 1}
