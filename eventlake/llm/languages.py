@@ -35,16 +35,14 @@ def text_features(text: str) -> np.ndarray:
 def train_text_model(
     labelled: DataFrame, language_column: str = "lang", text_column: str = "text", sample_rows: int = 20000
 ) -> tuple[list[str], np.ndarray]:
-    """(languages, log-probability of each feature in each) from at most ``sample_rows`` labelled texts.
+    """(languages, log-probability of each feature in each) from about ``sample_rows`` labelled texts.
 
-    The rows with the smallest hashes are taken, so that reruns agree.  The
-    sums of features, whose size is fixed, are all that the driver gets.
+    Larger tables are sampled with a fixed seed.  The sums of features, whose
+    size is fixed, are all that the driver gets.
     """
-    picked = (
-        labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-        .select(F.lower(language_column).alias("language"), F.col(text_column).alias("text"))
-        .orderBy(F.xxhash64("text", "language"))
-        .limit(sample_rows)
+    known = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
+    picked = known.sample(min(1.0, sample_rows / max(1, known.count())), seed=17).select(
+        F.lower(language_column).alias("language"), F.col(text_column).alias("text")
     )
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,7 +52,7 @@ def train_text_model(
                 yield pd.DataFrame({"language": language, "feature": features.astype(np.int32), "times": times})
 
     sums = (
-        picked.repartition(32, "text").mapInPandas(count, "language string, feature int, times long")
+        picked.mapInPandas(count, "language string, feature int, times long")
         .groupBy("language", "feature").agg(F.sum("times").alias("times"))
         .toPandas()
     )
