@@ -14,7 +14,7 @@ from eventlake.llm.shingles import word_hashes
 
 K1, B = 1.2, 0.75
 # Documents of an index shard, and queries that meet it at a time.
-SHARD_DOCS = 16384
+SHARD_DOCS = 8192
 QUERY_BLOCK = 8192
 # Documents that share one upper bound.
 BLOCK_DOCS = 64
@@ -30,20 +30,21 @@ class ShardIndex:
     """
 
     def __init__(self, ids: np.ndarray, texts: list[bytes | None], mean_length: float):
-        words = [word_hashes(text or b"") for text in texts]
-        lengths = np.array([len(w) for w in words], dtype=np.float64)
-        counted = [np.unique(w, return_counts=True) for w in words]
+        counted = [np.unique(word_hashes(text or b""), return_counts=True) for text in texts]
+        lengths = np.array([times.sum() for _, times in counted], dtype=np.float64)
         top = [terms[counts.argmax()] if len(terms) else 0 for terms, counts in counted]
         order = np.lexsort((ids, np.array(top, dtype=np.uint64)))
         self.ids = ids[order]
         terms = np.concatenate([counted[i][0] for i in order])
         times = np.concatenate([counted[i][1] for i in order]).astype(np.float64)
-        doc = np.repeat(np.arange(len(order)), [len(counted[i][0]) for i in order])
+        doc = np.repeat(np.arange(len(order), dtype=np.int32), [len(counted[i][0]) for i in order])
+        del counted
         impact = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[order][doc] / mean_length))
         by_term = np.argsort(terms, kind="stable")
         self.doc, self.impact = doc[by_term], impact[by_term]
         self.terms, self.start = np.unique(terms[by_term], return_index=True)
         self.start = np.append(self.start, len(doc))
+        del terms, times, doc, impact, by_term
 
         size = np.diff(self.start)
         frequent = np.flatnonzero(size > FREQUENT * len(ids))
@@ -124,8 +125,9 @@ def _search_shard(k: int, mean_length: float):
             index = ShardIndex(shard["id"].to_numpy(), shard["text"].tolist(), mean_length)
             for query, terms, weights in zip(queries["query"], queries["terms"], queries["weights"]):
                 ids, scores = index.search(np.asarray(terms).view(np.uint64), np.asarray(weights), k)
-                found.append(pd.DataFrame({"query": query, "id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query": [], "id": [], "score": []})
+                found.append((np.full(len(ids), query), ids, scores))
+        columns = [np.concatenate(parts) for parts in zip(*found)] if found else [[], [], []]
+        return pd.DataFrame(dict(zip(("query", "id", "score"), columns)))
 
     return run
 
