@@ -49,6 +49,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--rejects", required=True)
         p.add_argument("--strict", action="store_true")
         p.add_argument("--input-format", choices=["table", "shards", "lake"])
+        p.add_argument("--mode", choices=["replace", "append"], default="replace")
+        p.add_argument("--format", default="parquet", help="file format of the tables, such as parquet or orc")
         if name == "daily-load":
             p.add_argument("--date", required=True, type=dt.date.fromisoformat)
         else:
@@ -74,12 +76,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "daily-load":
         run_daily_load(
             spark, args.input, args.general_activity, args.active_users, args.rejects, args.date,
-            strict=args.strict, input_format=args.input_format,
+            strict=args.strict, input_format=args.input_format, mode=args.mode, fmt=args.format,
         ).groupBy("load_date").count().show()
     elif args.command == "backfill":
-        targets = Targets(args.general_activity, args.active_users, args.rejects)
+        targets = Targets(args.general_activity, args.active_users, args.rejects, args.format)
         backfill(_lines(spark, args.input, args.input_format, args.start, args.end), targets, args.start, args.end,
-                 strict=args.strict).agg(
+                 strict=args.strict, mode=args.mode).agg(
             F.countDistinct("load_date").alias("load_dates"), F.count("*").alias("count_rows"), F.sum("count").alias("events")
         ).show()
     elif args.command == "stream-load":
