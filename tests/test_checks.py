@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from eventlake.operators import quality, runs, shards
 from tests.fixtures import EDGE_LINES, lines_df
