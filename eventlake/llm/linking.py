@@ -4,48 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.common import settle
 from eventlake.llm.components import connected_components
 
-# Members of a bucket that all others are compared with in one round, after the first.
-CENTRES = 8
+# So many nodes at most become centres of one group in a round, each in a part of its buckets.
+CENTRES = 4
+# Most links come in the first round.  Later ones only tie in members that their group's centre is too far from.
+ROUNDS = 2
 
 
-def linked_groups(members: DataFrame, may_match: str, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    members: DataFrame, may_match: str, confirm: Callable[[DataFrame], DataFrame], rounds: int = ROUNDS
+) -> DataFrame:
     """(node, component) of the nodes that confirmed links connect; nodes without links may be absent.
 
-    ``members`` has rows (``bucket``, ``node``, ``facts``): nodes that may be
-    similar share a bucket.  ``may_match`` is a cheap condition on ``facts``
+    ``members`` has rows (``bucket``, ``node``, ``facts``), a node at most once
+    per bucket: nodes that may be similar share a bucket.  ``may_match`` is a cheap condition on ``facts``
     and ``centre`` (the facts of the node compared with), and ``confirm`` keeps
     the similar ones of candidate pairs (a, b).
 
-    A round compares the members of a bucket with one or a few centres, so
+    A round compares the members of a bucket with one of them, its centre, so
     the candidates stay in proportion to the rows however large a bucket is.
     The first centre is the node that meets most others, the likeliest to be
     close to its whole group.  Then buckets that still hold several components
     take members of their smallest ones as centres, which are those that the
-    large groups have not reached.  It ends with a round that finds no link.
+    large groups have not reached.  It ends with a round that finds no link, or
+    after ``rounds``.
     """
-    members = members.select("*", F.col("node").alias("component"), F.lit(False).alias("tried"))
-    links = groups = None
-    while True:
-        split = members.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
-        )
-        members = settle(members.join(split.where("low != high").select("bucket", "size"), "bucket"))
-        if links is None:
-            key, order, number = ["node"], -F.sum("size"), 1
-        else:
-            key, order, number = ["bucket", "component"], F.count("*"), CENTRES
-        ranked = members.where("not tried").join(members.groupBy(*key).agg(order.alias("order")), key)
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("order", "node"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = settle(members.join(shared, "bucket")).withColumn("component", F.col("node"))
+    key, order, tie = ["node"], -F.sum("size"), F.col("node")
+    links = tried = groups = None
+    for turn in range(rounds):
+        ranked = members.join(members.groupBy(*key).agg(order.alias("order")), key)
+        if tried is not None:
+            ranked = ranked.join(tried, ["bucket", "node"], "left_anti")
+        first = F.min(F.struct("order", tie.alias("tie"), "node", "facts", "component"))
         centres = settle(
-            ranked.withColumn("place", place)
-            .where(F.col("place") <= number)
-            .select("bucket", F.col("node").alias("a"), F.col("facts").alias("centre"), F.col("component").alias("group"))
+            ranked.groupBy("bucket")
+            .agg(first.alias("f"))
+            .select("bucket", F.col("f.node").alias("a"), F.col("f.facts").alias("centre"), F.col("f.component").alias("group"))
         )
         pairs = members.join(centres, "bucket").where(f"component != group and {may_match}")
         found = settle(confirm(settle(pairs.select("a", F.col("node").alias("b")).distinct())))
@@ -53,14 +54,14 @@ def linked_groups(members: DataFrame, may_match: str, confirm: Callable[[DataFra
         links = found if links is None else links.unionByName(found)
         if groups is None or not none_found:
             groups = connected_components(links)
-        if none_found:
-            return groups
-        used = centres.select("bucket", F.col("a").alias("node"), F.lit(True).alias("used"))
-        members = (
-            members.join(groups.withColumnRenamed("component", "joined"), "node", "left")
-            .join(used, ["bucket", "node"], "left")
-            .select(
-                "bucket", "node", "facts", F.coalesce("joined", "component").alias("component"),
-                (F.col("tried") | F.coalesce("used", F.lit(False))).alias("tried"),
-            )
+        if none_found or turn == rounds - 1:
+            break
+        used = centres.select("bucket", F.col("a").alias("node"))
+        tried = used if tried is None else tried.unionByName(used)
+        members = members.join(groups.toDF("node", "joined"), "node", "left").select(
+            "bucket", "node", "facts", F.coalesce("joined", "component").alias("component")
         )
+        split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        members = settle(members.join(split.where("low != high").select("bucket"), "bucket"))
+        key, order, tie = ["bucket", "component"], F.count("*"), F.xxhash64("node", F.pmod("bucket", F.lit(CENTRES)))
+    return groups
