@@ -15,15 +15,18 @@ BROADCAST_IDS = 200_000
 
 
 def _words(text: str) -> Column:
-    """The words of a text column, letters A-Z read as a-z."""
-    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.array_remove(F.split(lowered, "[\\x20\\x09-\\x0D]+"), "")
+    """The words of a text column in lower case; runs of white space leave empty ones."""
+    spaced = F.lower(text)
+    for gap in "\t\n\x0b\f\r":
+        spaced = F.replace(spaced, F.lit(gap), F.lit(" "))
+    return F.split(spaced, " ")
 
 
 def _rarity(docs: DataFrame) -> Column:
     """An array that tells, by hashed group, how common the group's words are in all documents (0 to 126)."""
     counts = (
         docs.select(F.explode(_words("text")).alias("word"))
+        .where("word != ''")
         .groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter"))
         .agg(F.least(F.ceil(3 * F.log2(F.count("*"))), F.lit(126)).alias("size"))
     )
@@ -37,15 +40,15 @@ def _worded_lines(docs: DataFrame, rarity: Column) -> DataFrame:
     The long holds the rarity in its upper 8 bits and a hash of the word below.
     """
 
-    def code(word: Column) -> Column:
-        hashed = F.xxhash64(word)
+    def code(hashed: Column) -> Column:
         common = F.get(rarity, F.pmod(hashed, F.lit(COUNTERS)).cast("int"))
         return F.shiftleft(common, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
+    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
     return (
         docs.where("id is not null")
         .select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .select("id", "at", F.sort_array(F.transform(F.array_distinct(_words("line")), code)).alias("words"))
+        .select("id", "at", F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), code)).alias("words"))
         .where("size(words) > 0")
     )
 
@@ -56,7 +59,7 @@ def _similar_lines(pairs: DataFrame, places: DataFrame, docs: DataFrame, rarity:
     ids = wanted.select("id").distinct()
     if ids.count() <= BROADCAST_IDS:
         docs = docs.join(F.broadcast(ids), "id", "left_semi")
-    lines = settle(_worded_lines(docs, rarity).join(wanted, ["id", "at"]).select("class", "words"))
+    lines = _worded_lines(docs, rarity).join(wanted, ["id", "at"]).select("class", "words")
     shared = F.size(F.array_intersect("words_a", "words_b"))
     return (
         pairs.join(lines.toDF("a", "words_a"), "a")
@@ -66,13 +69,21 @@ def _similar_lines(pairs: DataFrame, places: DataFrame, docs: DataFrame, rarity:
     )
 
 
+def _may_match(percent: int) -> str:
+    """Whether two lines' sizes, and their places of a word both have, leave room for enough shared words."""
+    n_a, n_b = "shiftright(facts, 32)", "shiftright(centre, 32)"
+    at_a, at_b = "(facts & 4294967295)", "(centre & 4294967295)"
+    return f"""100 * least({n_a}, {n_b}) >= {percent} * greatest({n_a}, {n_b})
+        and {100 + percent} * (least({at_a}, {at_b}) + least({n_a} - {at_a}, {n_b} - {at_b})) >= {percent} * ({n_a} + {n_b})"""
+
+
 def remove_repeated_lines(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80
 ) -> DataFrame:
     """Remove every line that repeats an earlier one of the same or another document.
 
-    Lines match if their sets of words (letters A-Z read as a-z) have Jaccard
-    similarity ``percent`` / 100 or more.  Matches connect lines into groups,
+    Lines match if their sets of words in lower case have Jaccard similarity
+    ``percent`` / 100 or more.  Matches connect lines into groups,
     and of each group the first line stays, in order of document id and place.
     Returns the columns of ``docs`` with the remaining text.
 
@@ -107,11 +118,10 @@ def remove_repeated_lines(
     buckets = classes.where(F.col("n") * (100 - percent) >= percent).select(
         F.posexplode("prefix").alias("place", "bucket"), F.col("class").alias("node"), "n"
     )
+    # Size and place share one number, since this table has a row per line and prefix word.
     groups = linked_groups(
-        buckets.select("bucket", "node", F.struct("n", "place").alias("facts")),
-        f"""100 * least(facts.n, centre.n) >= {percent} * greatest(facts.n, centre.n)
-            and {100 + percent} * (least(facts.place, centre.place) + least(facts.n - facts.place, centre.n - centre.place))
-                >= {percent} * (facts.n + centre.n)""",
+        buckets.select("bucket", "node", (F.shiftleft(F.col("n").cast("long"), 32) + F.col("place")).alias("facts")),
+        _may_match(percent),
         lambda pairs: _similar_lines(pairs, places, given, rarity, percent),
     )
     placed = places.join(groups.toDF("class", "component"), "class", "left").select(
