@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.common import settle
-from eventlake.llm.linking import linked_groups
+from eventlake.llm.components import connected_components
 
 # Words are counted in so many hashed groups, which keeps the counts small enough for the plan.
 COUNTERS = 1 << 15
-# Up to so many ids, documents are picked out before the shuffle when lines are compared in full.
-BROADCAST_IDS = 200_000
+# Up to so many lines are picked out of the documents without a shuffle when they are compared in full.
+BROADCAST_LINES = 200_000
 
 
 def _words(text: str) -> Column:
@@ -34,8 +36,12 @@ def _rarity(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(str(sizes.get(k, 0)) for k in range(COUNTERS))), ",").cast("array<long>")
 
 
-def _worded_lines(docs: DataFrame, rarity: Column) -> DataFrame:
-    """Each line that has words, with its distinct words as longs, the rarest first.
+def _lines(docs: DataFrame) -> DataFrame:
+    return docs.where("id is not null").select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+
+
+def _line_words(rarity: Column) -> Column:
+    """The distinct words of a line as longs, the rarest first.
 
     The long holds the rarity in its upper 8 bits and a hash of the word below.
     """
@@ -45,21 +51,37 @@ def _worded_lines(docs: DataFrame, rarity: Column) -> DataFrame:
         return F.shiftleft(common, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    return (
-        docs.where("id is not null")
-        .select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .select("id", "at", F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), code)).alias("words"))
-        .where("size(words) > 0")
-    )
+    return F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), code))
+
+
+def _parity(half: int) -> Column:
+    """64 bits, each telling whether an odd number of the words in this half of the hashes fall on it.
+
+    Every word that only one of two lines has flips one bit, so lines differ in
+    at least as many words as bits.
+    """
+    flip = f"if((word & 64) = {64 * half}, shiftleft(1L, cast(word & 63 as int)), 0L)"
+    return F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ {flip})")
+
+
+def _may_match(percent: int) -> str:
+    """Whether lines a and b can be similar if the word they meet at is the first they share.
+
+    All shared words then stand from there on, and the parity bits bound how
+    many others there are.
+    """
+    return f"""{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)
+        and {100 + percent} * (bit_count(a.even ^ b.even) + bit_count(a.odd ^ b.odd)) <= {100 - percent} * (a.n + b.n)"""
 
 
-def _similar_lines(pairs: DataFrame, places: DataFrame, docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
+def _similar_lines(pairs: DataFrame, classes: DataFrame, docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """The pairs (a, b) of line classes whose full word sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(places, "class")
-    ids = wanted.select("id").distinct()
-    if ids.count() <= BROADCAST_IDS:
-        docs = docs.join(F.broadcast(ids), "id", "left_semi")
-    lines = _worded_lines(docs, rarity).join(wanted, ["id", "at"]).select("class", "words")
+    wanted = settle(
+        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes.select("node", "id", "at"), "node")
+    )
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    lines = settle(_lines(docs).join(wanted, ["id", "at"]).select("node", _line_words(rarity).alias("words")).distinct())
     shared = F.size(F.array_intersect("words_a", "words_b"))
     return (
         pairs.join(lines.toDF("a", "words_a"), "a")
@@ -69,12 +91,19 @@ def _similar_lines(pairs: DataFrame, places: DataFrame, docs: DataFrame, rarity:
     )
 
 
-def _may_match(percent: int) -> str:
-    """Whether two lines' sizes, and their places of a word both have, leave room for enough shared words."""
-    n_a, n_b = "shiftright(facts, 32)", "shiftright(centre, 32)"
-    at_a, at_b = "(facts & 4294967295)", "(centre & 4294967295)"
-    return f"""100 * least({n_a}, {n_b}) >= {percent} * greatest({n_a}, {n_b})
-        and {100 + percent} * (least({at_a}, {at_b}) + least({n_a} - {at_a}, {n_b} - {at_b})) >= {percent} * ({n_a} + {n_b})"""
+def _members(classes: DataFrame, percent: int) -> DataFrame:
+    """A row per class and each of its first words, the bucket; sets too small to match unequal ones are left out."""
+    return classes.where(F.col("n") * (100 - percent) >= percent).select(
+        F.posexplode("prefix").alias("place", "bucket"), "node", "n", "even", "odd"
+    )
+
+
+def _repeats(classes: DataFrame, percent: int, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The classes (node) that similar ones connect with an earlier one."""
+    members = _members(classes, percent)
+    pairs = members.alias("a").join(members.alias("b"), "bucket").where(f"a.node < b.node and {_may_match(percent)}")
+    links = confirm(settle(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
+    return connected_components(links).where("node != component").select("node")
 
 
 def remove_repeated_lines(
@@ -91,8 +120,8 @@ def remove_repeated_lines(
     * A line's words are ordered by rarity.  Two lines can only match if they
       share one of their first few words, at places that leave enough words to
       share, and if their sizes are near each other.
-    * Lines that share such a word are compared with a few among them, on their
-      full sets (see :func:`linked_groups`).
+    * All pairs that this and a few bits of their sets leave possible are
+      compared on their full sets.
 
     Lines without words stay.  A text that is null, or whose row has no id,
     stays as it is.  Rows that share an id are taken as copies of one document
@@ -102,36 +131,33 @@ def remove_repeated_lines(
     rarity = _rarity(given)
     first_words = F.expr(f"slice(words, 1, size(words) - int(ceil({percent} * size(words) / 100)) + 1)")
     lines = settle(
-        _worded_lines(given, rarity).select(
+        _lines(given)
+        .select("id", "at", _line_words(rarity).alias("words"))
+        .where("size(words) > 0")
+        .select(
             "id",
             "at",
             F.xxhash64("words").alias("class"),
             F.size("words").alias("n"),
             F.transform(first_words, lambda w: w.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("prefix"),
+            _parity(0).alias("even"),
+            _parity(1).alias("odd"),
         )
     )
-    classes = lines.groupBy("class").agg(
-        F.min(F.struct("id", "at")).alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix")
-    )
-    places = settle(classes.select("class", "first.id", "first.at"))
-    # Smaller sets match equal ones only.
-    buckets = classes.where(F.col("n") * (100 - percent) >= percent).select(
-        F.posexplode("prefix").alias("place", "bucket"), F.col("class").alias("node"), "n"
-    )
-    # Size and place share one number, since this table has a row per line and prefix word.
-    groups = linked_groups(
-        buckets.select("bucket", "node", (F.shiftleft(F.col("n").cast("long"), 32) + F.col("place")).alias("facts")),
-        _may_match(percent),
-        lambda pairs: _similar_lines(pairs, places, given, rarity, percent),
-    )
-    placed = places.join(groups.toDF("class", "component"), "class", "left").select(
-        "class", "id", "at", F.coalesce("component", "class").alias("component")
+    facts = [F.first(name).alias(name) for name in ("n", "prefix", "even", "odd")]
+    # Numbers follow the order of the sorted partitions, so a smaller one is an earlier line.
+    classes = settle(
+        lines.groupBy("class")
+        .agg(F.min(F.struct("id", "at")).alias("first"), *facts)
+        .orderBy("first")
+        .select("class", "first.*", *("n", "prefix", "even", "odd"), F.monotonically_increasing_id().alias("node"))
     )
-    stays = placed.groupBy("component").agg(F.min(F.struct("id", "at")).alias("stays"))
+    repeats = _repeats(classes, percent, lambda pairs: _similar_lines(pairs, classes, given, rarity, percent))
+    stays = classes.join(repeats, "node", "left_anti").select("class", F.struct("id", "at").alias("stays"))
     removed = (
         lines.select("id", "at", "class")
-        .join(placed.select("class", "component").join(stays, "component"), "class")
-        .where(F.struct("id", "at") != F.col("stays"))
+        .join(stays, "class", "left")
+        .where(~F.struct("id", "at").eqNullSafe(F.col("stays")))
         .groupBy("id")
         .agg(F.collect_set("at").alias("removed"))
     )

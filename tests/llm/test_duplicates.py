@@ -105,6 +105,18 @@ def test_repeated_lines_match_all_pairs(spark):
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
+def test_repeated_lines_among_many_with_the_same_words(spark):
+    rng = random.Random(11)
+    lines = [rng.sample(range(40), 12) for _ in range(300)]
+    lines += [[*line[1:], 40 + k % 3] for k, line in enumerate(lines[:100])]
+    lines += [rng.sample(range(100, 124), 21) for _ in range(100)]
+    rng.shuffle(lines)
+    first = smallest_reachable(range(len(lines)), lambda a, b: similar(set(lines[a]), set(lines[b])))
+    text = [" ".join(f"w{word}" for word in line) for line in lines]
+    got = remove_repeated_lines(spark.createDataFrame([(1, "\n".join(text))], "doc_id long, text string")).first()
+    assert got.text.split("\n") == [line for k, line in enumerate(text) if first[k] == k]
+
+
 def test_repeated_lines_of_odd_rows(spark):
     schema = "doc_id long, text string"
     assert remove_repeated_lines(spark.createDataFrame([], schema)).count() == 0
