@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.common import settle
-from eventlake.llm.components import connected_components
 
 # Words are counted in so many hashed groups, which keeps the counts small enough for the plan.
 COUNTERS = 1 << 15
 # Up to so many lines are picked out of the documents without a shuffle when they are compared in full.
 BROADCAST_LINES = 200_000
+# Where more lines than this share a word, most are first compared with a few of them only.
+CROWD = 1000
 
 
 def _words(text: str) -> Column:
@@ -94,16 +95,51 @@ def _similar_lines(pairs: DataFrame, classes: DataFrame, docs: DataFrame, rarity
 def _members(classes: DataFrame, percent: int) -> DataFrame:
     """A row per class and each of its first words, the bucket; sets too small to match unequal ones are left out."""
     return classes.where(F.col("n") * (100 - percent) >= percent).select(
-        F.posexplode("prefix").alias("place", "bucket"), "node", "n", "even", "odd"
+        F.posexplode("prefix").alias("place", "bucket"), "node", "before", "n", "even", "odd"
     )
 
 
+def _crowd_repeats(classes: DataFrame, percent: int, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """Some classes (b) that are similar to an earlier one, from buckets that hold very many.
+
+    Each turn compares a bucket's classes with its first one, and those not
+    found go on without it, as long as the first ones have many others like
+    them.  This spares large groups of similar lines the comparison of all pairs.
+    """
+    members, repeats = _members(classes, percent), None
+    crowded = members.groupBy("bucket").count().where(F.col("count") > CROWD).select("bucket")
+    members = settle(members.join(crowded, "bucket", "left_semi"))
+    while not members.isEmpty():
+        first = F.min(F.struct("node", "n", "place", "even", "odd"))
+        centres = settle(members.groupBy("bucket").agg(first.alias("first")).select("bucket", "first.*"))
+        pairs = centres.alias("a").join(members.alias("b"), "bucket").where(f"a.node < b.node and {_may_match(percent)}")
+        found = settle(confirm(settle(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())))
+        repeats = found.select("b") if repeats is None else repeats.unionByName(found.select("b"))
+        popular = found.groupBy(F.col("a").alias("node")).count().where(F.col("count") > CROWD // 10)
+        going_on = centres.join(popular, "node", "left_semi").select("bucket", F.col("node").alias("centre"))
+        members = settle(
+            members.join(going_on, "bucket")
+            .where("node != centre")
+            .drop("centre")
+            .join(found.select(F.col("b").alias("node")).distinct(), "node", "left_anti")
+        )
+    return repeats
+
+
 def _repeats(classes: DataFrame, percent: int, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The classes (node) that similar ones connect with an earlier one."""
+    """The classes (node) that are similar to an earlier one."""
+    known = _crowd_repeats(classes, percent, confirm)
+    if known is not None:
+        known = settle(known.select(F.col("b").alias("node"), F.lit(True).alias("known")).distinct())
+        # No class comes before number 0, so those already found are compared with none.
+        classes = classes.join(known, "node", "left").withColumn(
+            "before", F.when(F.col("known").isNull(), F.col("node")).otherwise(F.lit(0))
+        )
     members = _members(classes, percent)
-    pairs = members.alias("a").join(members.alias("b"), "bucket").where(f"a.node < b.node and {_may_match(percent)}")
-    links = confirm(settle(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
-    return connected_components(links).where("node != component").select("node")
+    pairs = members.alias("a").join(members.alias("b"), "bucket").where(f"a.node < b.before and {_may_match(percent)}")
+    found = confirm(settle(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
+    repeats = found.select(F.col("b").alias("node"))
+    return (repeats if known is None else repeats.unionByName(known.select("node"))).distinct()
 
 
 def remove_repeated_lines(
@@ -112,8 +148,8 @@ def remove_repeated_lines(
     """Remove every line that repeats an earlier one of the same or another document.
 
     Lines match if their sets of words in lower case have Jaccard similarity
-    ``percent`` / 100 or more.  Matches connect lines into groups,
-    and of each group the first line stays, in order of document id and place.
+    ``percent`` / 100 or more.  A line goes if any line before it, in order of
+    document id and place, matches it, whether or not that one stays.
     Returns the columns of ``docs`` with the remaining text.
 
     * Lines with equal sets form one class and are compared once.
@@ -121,7 +157,8 @@ def remove_repeated_lines(
       share one of their first few words, at places that leave enough words to
       share, and if their sizes are near each other.
     * All pairs that this and a few bits of their sets leave possible are
-      compared on their full sets.
+      compared on their full sets.  In very large groups of similar lines, most
+      are found by a few comparisons and spared the others.
 
     Lines without words stay.  A text that is null, or whose row has no id,
     stays as it is.  Rows that share an id are taken as copies of one document
@@ -151,7 +188,7 @@ def remove_repeated_lines(
         .agg(F.min(F.struct("id", "at")).alias("first"), *facts)
         .orderBy("first")
         .select("class", "first.*", *("n", "prefix", "even", "odd"), F.monotonically_increasing_id().alias("node"))
-    )
+    ).withColumn("before", F.col("node"))
     repeats = _repeats(classes, percent, lambda pairs: _similar_lines(pairs, classes, given, rarity, percent))
     stays = classes.join(repeats, "node", "left_anti").select("class", F.struct("id", "at").alias("stays"))
     removed = (

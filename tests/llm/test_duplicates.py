@@ -12,6 +12,7 @@ import re
 
 import pytest
 
+from eventlake.llm import line_dedup
 from eventlake.llm.components import connected_components
 from eventlake.llm.line_dedup import remove_repeated_lines
 from eventlake.llm.near_duplicates import near_duplicates
@@ -95,9 +96,9 @@ def test_repeated_lines_match_all_pairs(spark):
     docs = spark.createDataFrame([(f"n{k}", t, k) for k, t in enumerate(texts)], "words string, text string, doc_id long")
     places = [(k, i) for k, t in enumerate(texts) if t is not None for i in range(len(t.split("\n")))]
     sets = {(k, i): set(words(texts[k].split("\n")[i])) for k, i in places}
-    first = smallest_reachable(places, lambda a, b: similar(sets[a], sets[b]))
+    stays = {b: not any(similar(sets[a], sets[b]) for a in places if a < b) for b in places}
     want = {
-        k: None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if first[k, i] == (k, i))
+        k: None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if stays[k, i])
         for k, t in enumerate(texts)
     }
     got = remove_repeated_lines(docs)
@@ -105,16 +106,24 @@ def test_repeated_lines_match_all_pairs(spark):
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
-def test_repeated_lines_among_many_with_the_same_words(spark):
+@pytest.mark.parametrize("crowd", [line_dedup.CROWD, 10])
+def test_repeated_lines_among_many_with_the_same_words(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
     rng = random.Random(11)
     lines = [rng.sample(range(40), 12) for _ in range(300)]
     lines += [[*line[1:], 40 + k % 3] for k, line in enumerate(lines[:100])]
     lines += [rng.sample(range(100, 124), 21) for _ in range(100)]
     rng.shuffle(lines)
-    first = smallest_reachable(range(len(lines)), lambda a, b: similar(set(lines[a]), set(lines[b])))
+    stays = [not any(similar(set(a), set(b)) for a in lines[:k]) for k, b in enumerate(lines)]
     text = [" ".join(f"w{word}" for word in line) for line in lines]
     got = remove_repeated_lines(spark.createDataFrame([(1, "\n".join(text))], "doc_id long, text string")).first()
-    assert got.text.split("\n") == [line for k, line in enumerate(text) if first[k] == k]
+    assert got.text.split("\n") == [line for line, stay in zip(text, stays) if stay]
+
+
+def test_lines_stay_that_only_a_later_line_connects(spark):
+    first, second, later = "a b c d e f g h i x", "y b c d e f g h i j", "a b c d e f g h i j"
+    docs = spark.createDataFrame([(1, first), (2, second), (3, f"{later}\nend")], "doc_id long, text string")
+    assert dict(remove_repeated_lines(docs).collect()) == {1: first, 2: second, 3: "end"}
 
 
 def test_repeated_lines_of_odd_rows(spark):
