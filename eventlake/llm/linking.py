@@ -1,4 +1,4 @@
-"""Find the groups that similar rows form, comparing rows of a bucket with a few of its members only."""
+"""Find the groups that similar rows form, comparing most rows of a bucket with a few of its members only."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from eventlake.llm.components import connected_components
 
 # So many nodes at most become centres of one group in a round, each in a part of its buckets.
 CENTRES = 4
-# Most links come in the first round.  Later ones only tie in members that their group's centre is too far from.
+# Rounds spare large groups the comparison of all pairs.  Most links come in the first one.
 ROUNDS = 2
 
 
@@ -27,21 +27,20 @@ def linked_groups(
     the similar ones of candidate pairs (a, b).
 
     A round compares the members of a bucket with one of them, its centre, so
-    the candidates stay in proportion to the rows however large a bucket is.
+    its candidates stay in proportion to the rows however large a bucket is.
     The first centre is the node that meets most others, the likeliest to be
     close to its whole group.  Then buckets that still hold several components
     take members of their smallest ones as centres, which are those that the
-    large groups have not reached.  It ends with a round that finds no link, or
-    after ``rounds``.
+    large groups have not reached.  After ``rounds``, or one that finds no link,
+    all pairs of a bucket that are neither connected nor compared yet are
+    candidates, so the result does not depend on the rounds.
     """
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = settle(members.join(shared, "bucket")).withColumn("component", F.col("node"))
     key, order, tie = ["node"], -F.sum("size"), F.col("node")
-    links = tried = groups = None
-    for turn in range(rounds):
+    links = groups = None
+    for _ in range(rounds):
         ranked = members.join(members.groupBy(*key).agg(order.alias("order")), key)
-        if tried is not None:
-            ranked = ranked.join(tried, ["bucket", "node"], "left_anti")
         first = F.min(F.struct("order", tie.alias("tie"), "node", "facts", "component"))
         centres = settle(
             ranked.groupBy("bucket")
@@ -54,14 +53,21 @@ def linked_groups(
         links = found if links is None else links.unionByName(found)
         if groups is None or not none_found:
             groups = connected_components(links)
-        if none_found or turn == rounds - 1:
-            break
-        used = centres.select("bucket", F.col("a").alias("node"))
-        tried = used if tried is None else tried.unionByName(used)
-        members = members.join(groups.toDF("node", "joined"), "node", "left").select(
-            "bucket", "node", "facts", F.coalesce("joined", "component").alias("component")
+        # A centre has met its whole bucket, so links not seen yet are among the others.
+        met = centres.select("bucket", F.col("a").alias("node"))
+        members = (
+            members.join(met, ["bucket", "node"], "left_anti")
+            .join(groups.toDF("node", "joined"), "node", "left")
+            .select("bucket", "node", "facts", F.coalesce("joined", "component").alias("component"))
         )
         split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         members = settle(members.join(split.where("low != high").select("bucket"), "bucket"))
+        if none_found:
+            break
         key, order, tie = ["bucket", "component"], F.count("*"), F.xxhash64("node", F.pmod("bucket", F.lit(CENTRES)))
-    return groups
+    if members.isEmpty():
+        return groups
+    others = members.toDF("bucket", "a", "centre", "group")
+    pairs = members.join(others, "bucket").where(f"group < component and {may_match}")
+    found = settle(confirm(settle(pairs.select("a", F.col("node").alias("b")).distinct())))
+    return groups if found.isEmpty() else connected_components(links.unionByName(found))

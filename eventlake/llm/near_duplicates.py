@@ -100,9 +100,9 @@ def near_duplicates(
 
     * Documents with equal sets form one class, and only its smallest id goes
       on, so copies never meet pair by pair.
-    * Documents that agree in a band share a bucket.  Its candidates are stars
-      around a few members, so their number is in proportion to the documents
-      however large a group is (see :func:`linked_groups`).
+    * Documents that agree in a band share a bucket.  Its first candidates are
+      stars around a few members, which connect most of a large group; then come
+      all pairs that are still apart (see :func:`linked_groups`).
     * Each candidate is confirmed on both full sets.
 
     Ids are longs and name one document each.  Texts that are null or hold no

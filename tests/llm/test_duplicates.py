@@ -15,6 +15,7 @@ import pytest
 from eventlake.llm import line_dedup
 from eventlake.llm.components import connected_components
 from eventlake.llm.line_dedup import remove_repeated_lines
+from eventlake.llm.linking import linked_groups
 from eventlake.llm.near_duplicates import near_duplicates
 from eventlake.llm.vectors import near_duplicate_vectors
 
@@ -56,6 +57,13 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert got == {k: 0 for k in range(41)} | {k: 1000 for k in range(1000, 1100)}
 
 
+@pytest.mark.parametrize("rounds", [1, 2, 5])
+def test_groups_of_a_bucket_with_many_pairs(spark, rounds):
+    members = spark.range(40).selectExpr("1L as bucket", "id as node", "1L as facts")
+    groups = linked_groups(members, "true", lambda pairs: pairs.where("a div 2 = b div 2"), rounds)
+    assert dict(groups.collect()) == {k: k - k % 2 for k in range(40)}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(5)
     base = [f"w{rng.randrange(5000)}" for _ in range(120)]
