@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eventlake.llm.common import settle
 
@@ -45,15 +47,20 @@ class _Words(dict):
 
 
 _words = lru_cache(maxsize=1)(_Words)
+_tokenizer = lru_cache(maxsize=1)(Tokenizer.from_str)
 
 
-def token_ids(text: str, ranks: bytes) -> bytes:
+def token_ids(text: str, ranks: bytes, tokenizer: str = "", declared: tuple[str, ...] = ()) -> bytes:
     """The token ids of ``text`` as little-endian 32-bit integers.
 
     A space before a word belongs to the word's first token, so words are
     encoded one by one and looked up when they come again.  A text with runs
-    of white space that tokens could span is encoded whole.
+    of white space that tokens could span is encoded whole.  Where a text holds
+    a ``declared`` token, such as an end mark, ``tokenizer`` (its JSON form)
+    encodes it, since the ranks do not have those tokens.
     """
+    if any(token in text for token in declared):
+        return np.array(_tokenizer(tokenizer).encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
     words = _words(ranks)
     if _SPACE_RUN.search(text):
         return words.encode(text)
@@ -72,22 +79,30 @@ def token_pieces(
     """Tokenize every document, end it with ``end_id`` and cut those longer than ``capacity``.
 
     ``ranks_path`` is a byte-level vocabulary in rank form (default: the
-    50,000-token one in the folder TOKENIZER_DIR).  Returns a row per piece:
+    50,000-token one in the folder TOKENIZER_DIR).  Tokens that a tokenizer file
+    of the same name with the ending .json declares get their ids.  Returns a row per piece:
     the document's id, ``piece`` (from 0), ``start`` (its tokens before the
     piece), ``length`` and ``ids`` (little-endian 32-bit token ids).  All
     pieces of a document but the first are full.  A null text counts as
     empty, which leaves ``end_id`` alone; repeated rows are documents of their
     own; an empty table gives no rows.
     """
-    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks_path, "rb") as file:
+        ranks = file.read()
+    tokenizer, declared = "", ()
+    if os.path.exists(tokenizer_path := os.path.splitext(ranks_path)[0] + ".json"):
+        with open(tokenizer_path, encoding="utf-8") as file:
+            tokenizer = file.read()
+        declared = tuple(token["content"] for token in json.loads(tokenizer).get("added_tokens", ()))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, tokenizer, declared))
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for number, text in enumerate(batch["text"]):
-                ids = token_ids(text or "", ranks.value) + end
+                ids = token_ids(text or "", *vocabulary.value) + end
                 total = len(ids) // 4
                 first = total % capacity or capacity
                 edges = [0, *range(min(first, total), total + 1, capacity)]

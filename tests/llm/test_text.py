@@ -110,7 +110,6 @@ def test_token_counts_equal_the_tokenizer(spark):
 
 def test_packing_restores_every_token(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = ODD_TEXTS + [" ".join(SENTENCES["de"].split() * n) for n in (1, 3, 9)]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
     pieces = token_pieces(docs.union(docs.where("doc_id = 3")), capacity=64)
