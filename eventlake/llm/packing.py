@@ -26,7 +26,8 @@ _KNOWN_WORDS = 1_000_000
 # Pieces of one length that one task numbers.
 PIECES_PER_GROUP = 20_000
 PRICING_ROUNDS = 40
-ROUNDED_SHARES = (0.0, 0.5, 0.8, 0.95, 1.0)
+# Of equally good shares the first counts, which keeps most of the linear program.
+ROUNDED_SHARES = (1.0, 0.95, 0.8, 0.5, 0.0)
 
 
 class _Words(dict):

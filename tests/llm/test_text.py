@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
-from eventlake.llm import search
+from eventlake.llm import packing, search
 from eventlake.llm.languages import identify_languages, train_text_model
 from eventlake.llm.packing import pack_pieces, plan_sequences, token_pieces
 from eventlake.llm.token_counts import count_tokens
@@ -144,6 +144,15 @@ def test_plan_covers_every_length_with_little_waste(seed):
     assert sum(often for _, often in plan) <= 1.01 * least + 1
 
 
+def test_plan_keeps_the_linear_program_on_a_tie(monkeypatch):
+    counts = np.array([0, 0, 0, 100, 100, 100, 0, 0, 0])
+    plan = plan_sequences(counts, 8)
+    monkeypatch.setattr(packing, "ROUNDED_SHARES", (1.0,))
+    assert plan == plan_sequences(counts, 8)
+    monkeypatch.setattr(packing, "ROUNDED_SHARES", (0.0,))
+    assert plan != plan_sequences(counts, 8)
+
+
 def test_search_equals_scoring_every_document(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 60)
     monkeypatch.setattr(search, "QUERY_BLOCK", 10)
