@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.llm.divergence import source_divergence
+from eventlake.llm.importance import resample_to_target
 from eventlake.llm.languages import identify_languages, train_text_model
 from eventlake.llm.line_dedup import remove_repeated_lines
 from eventlake.llm.mixing import mix_sources
@@ -83,3 +85,14 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
         address=F.regexp_extract("url", "(?i)^\\w+://[^/?#]*/([a-z]{2})(?:[-_][a-z]{2})?(?:[/?#]|$)", 1),
         host=F.regexp_extract("url", "(?i)^\\w+://(?:www\\.|m\\.)?([^/:?#]+)", 1),
     )
+
+
+def source_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How far the wording of every source is from the other sources of its language, and by which terms."""
+    return source_divergence(read_table(spark, root, "documents"), least_texts=10, top=10)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark passages, and the tenth of the documents drawn by it."""
+    docs, target = (read_table(spark, root, name) for name in ("documents", "benchmark"))
+    return resample_to_target(docs, target, width=1, buckets=10_000, percent=10, least_words=20, seed=2024)
