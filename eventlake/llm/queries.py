@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.divergence import source_divergence
@@ -12,6 +12,7 @@ from eventlake.llm.line_dedup import remove_repeated_lines
 from eventlake.llm.mixing import mix_sources
 from eventlake.llm.near_duplicates import near_duplicates
 from eventlake.llm.packing import pack_pieces, token_pieces
+from eventlake.llm.personal_data import KINDS, find_personal_data, of_kind
 from eventlake.llm.search import search_top_k
 from eventlake.llm.token_counts import count_tokens
 from eventlake.llm.vectors import near_duplicate_vectors
@@ -96,3 +97,14 @@ def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's likeness to the benchmark passages, and the tenth of the documents drawn by it."""
     docs, target = (read_table(spark, root, name) for name in ("documents", "benchmark"))
     return resample_to_target(docs, target, width=1, buckets=10_000, percent=10, least_words=20, seed=2024)
+
+
+def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the number of spans in plain formats, their digest and all spans found."""
+
+    def written(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda c: F.concat_ws(":", c["kind"], c["start"], c["end"])), ",")
+
+    found = find_personal_data(read_table(spark, root, "documents"))
+    counts = [F.size(of_kind("fixed", kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written("fixed"), 256).alias("base_sha256"), written("spans").alias("spans"))
