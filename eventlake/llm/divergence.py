@@ -104,8 +104,10 @@ def source_divergence(
           for c, name in ((lang_column, "lang"), (source_column, "source"), (text_column, "text")))
     )
     texts, groups = _text_copies(given)
+    # Tasks have added up their counts, so a term's few rows can meet at once, for all sources together.
     counts = (
         texts.mapInPandas(_term_counts, "lang string, source string, term string, count long, texts long")
+        .repartition("lang", "term")
         .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("texts").alias("texts"))
     )
     of_term = Window.partitionBy("lang", "term")
@@ -120,14 +122,14 @@ def source_divergence(
         groups.join(sizes, ["lang", "source"], "left").join(of_lang, "lang", "left").na.fill(0)
         .withColumn("none", _share(F.lit(0), "total", "terms"))
     )
-    shares = kept.join(groups, ["lang", "source"]).select(
+    shares = settle(kept.join(groups, ["lang", "source"]).select(
         "lang", "source", "term", "none",
         _share(F.col("count"), "total", "terms").alias("p"),
         _share(F.col("everywhere"), "lang_total", "terms").alias("q"),
-    )
+    ))
     own = [F.col("lang"), F.col("source")]
     terms = shares.where("p > q").select(*own, F.lit("term").alias("part"), F.col("term").alias("item"), _gap("p", "q").alias("value"))
-    pairs = _pair_gaps(settle(shares.drop("q")), groups).select(*own, F.lit("pair").alias("part"), "item", "value")
+    pairs = _pair_gaps(shares.drop("q"), groups).select(*own, F.lit("pair").alias("part"), "item", "value")
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     return pairs.withColumn("rank", rank).unionByName(terms.withColumn("rank", rank).where(F.col("rank") <= top))
 

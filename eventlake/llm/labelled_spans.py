@@ -46,7 +46,8 @@ OTHER = {
     ),
     "card": (
         ["order {} was shipped", "invoice no. {} is due", "ISBN {} in print", "tracking id {}", "{}", "row {} of the table", "id={} ok"],
-        ["9783161484100", "1649871234567", "20220412093015", "123456789012345", "978-3-16-148410-0", "0000000000000", "82736450192837"],
+        ["9783161484100", "1649871234567", "20220412093015", "123456789012345", "978-3-16-148410-0", "0000000000000", "82736450192837",
+         "bd7c062a371449635398431dd8a", "x3714496353984310d", "f-82736450192837.log"],
     ),
     "phone": (
         [
@@ -55,7 +56,7 @@ OTHER = {
         ],
         [
             "2022-04-12 09", "1998 2004 2011", "20220412", "12.04.2022 10", "10 20 30 40", "1234567", "100000000", "3.14159265",
-            "0-306-40615-2", "1649871234", "2019-2022 1", "15 000 000",
+            "c062a2125550187dd8a", "e91015550142b3", "img_6175550133.png", "0-306-40615-2", "1649871234", "2019-2022 1", "15 000 000",
         ],
     ),
 }
