@@ -20,6 +20,8 @@ EVENT_FIELDS = [f.name for f in EVENT.fields]
 TIME_ONLY = ("created_at",)
 # Fields the fact rows and per-user counts are built from.
 ACTIVITY_FIELDS = ("type", "created_at", "actor", "repo")
+# What a line that is not blank can become.
+EVENT_OUTCOME, REJECT_OUTCOME = "event", "reject"
 
 
 def classify_lines(lines: DataFrame, fields=None) -> DataFrame:
@@ -79,6 +81,24 @@ def rejects_of(classified: DataFrame, *keep: str) -> DataFrame:
     return _rows_where(classified, F.col("reject").isNotNull(), fields)
 
 
+def outcomes_of(classified: DataFrame, *keep: str) -> DataFrame:
+    """What became of each line that is not blank: its ``outcome``, and either
+    the typed ``event`` or the quarantine row's columns; both with ``keep``."""
+    rejected = F.col("reject").isNotNull()
+
+    def of_reject(name: str):
+        return F.when(rejected, F.col(name))
+
+    fields = [
+        *[F.col(k) for k in keep],
+        F.when(~rejected, F.col("event")).alias("event"),
+        *[of_reject(name).alias(name) for name in ("line_id", "shard", "line")],
+        F.col("reject").alias("reason"),
+        F.when(rejected, REJECT_OUTCOME).otherwise(EVENT_OUTCOME).alias("outcome"),
+    ]
+    return _rows_where(classified, ~F.col("blank"), fields)
+
+
 def parse_events(lines: DataFrame, *keep: str, fields=None) -> DataFrame:
     """One typed event per line that is neither blank nor rejected; repeats
     kept.  ``fields`` limits the event fields read (default: all)."""

@@ -62,8 +62,9 @@ def audited_load(
     if published:
         load_dates(lines, targets, published)
     if held:
-        timed = classify_lines(lines, TIME_ONLY).withColumn("load_date", shard_date("shard"))
-        rejects = rejects_of(timed, "load_date").where(F.col("load_date").isin(held))
+        of_held = lines_of_period(lines, min(held), max(held)).where(shard_date("shard").isin(held))
+        timed = classify_lines(of_held, TIME_ONLY).withColumn("load_date", shard_date("shard"))
+        rejects = rejects_of(timed, "load_date")
         write_rejects(rejects, targets.rejects, held, fmt=targets.fmt)
     return lines.sparkSession.createDataFrame(rows, audit.schema)
 
@@ -73,7 +74,8 @@ def catch_up_loads(lines: DataFrame, run_log: str, targets: Targets, start: dt.d
     ``run_log`` loaded, and return the whole counts table.
 
     Each such date gets an attempt in the log.  One without any shard line is
-    logged as failed, so that it is tried again once its shards arrive.
+    logged as failed, so that it is tried again once its shards arrive, and so
+    are all of them if the load itself fails.
     """
     spark = lines.sparkSession
     runs = spark.read.parquet(run_log)
@@ -83,14 +85,18 @@ def catch_up_loads(lines: DataFrame, run_log: str, targets: Targets, start: dt.d
         present = lines_of_period(lines, start, end).select(shard_date("shard").alias("d")).distinct()
         found = {r.d for r in present.collect()}
         began = dt.datetime.now(dt.timezone.utc)
-        load_dates(lines, targets, pending)
-        ended = dt.datetime.now(dt.timezone.utc)
-        attempts = [
-            (last_run + k, day, pending[day] + 1, SUCCESS if day in found else FAILED, began, ended)
-            for k, day in enumerate(sorted(pending), 1)
-        ]
-        ddl = "run_id long, logical_date date, try_number long, state string, started_at timestamp, ended_at timestamp"
-        spark.createDataFrame(attempts, ddl).write.mode("append").parquet(run_log)
+        loaded = set()
+        try:
+            load_dates(lines, targets, pending)
+            loaded = found
+        finally:
+            ended = dt.datetime.now(dt.timezone.utc)
+            attempts = [
+                (last_run + k, day, pending[day] + 1, SUCCESS if day in loaded else FAILED, began, ended)
+                for k, day in enumerate(sorted(pending), 1)
+            ]
+            ddl = "run_id long, logical_date date, try_number long, state string, started_at timestamp, ended_at timestamp"
+            spark.createDataFrame(attempts, ddl).write.mode("append").parquet(run_log)
     return read_active_users(spark, targets.active_users, targets.fmt)
 
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs to give right results:
 #  - archive hours and days are UTC periods;
@@ -66,3 +70,36 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/eventlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]], most: int = 8) -> None:
+    """Run independent Spark jobs side by side, at most ``most`` at a time.
+
+    Small jobs leave most of a cluster idle; several at once fill it.  The
+    first failure is raised once the jobs already started have ended, and jobs
+    not started yet are left out.
+    """
+    with ThreadPoolExecutor(most) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        try:
+            for job in started:
+                job.result()
+        finally:
+            for job in started:
+                job.cancel()
+
+
+@contextmanager
+def staged(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``df`` computed once and stored in a fresh folder, which is removed at the end.
+
+    Reads within the context take only the folders and columns they use.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.partitionBy(*partition_by).parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.shards import shard_date, shard_hour, shard_name
 from eventlake.operators.parse import EVENT_FIELDS, parse_events
+from eventlake.session import run_together
 from eventlake.sources.files import stored_files
 from eventlake.sources.lines import lines_of_period
 
@@ -30,17 +32,21 @@ def land_raw(lines: DataFrame, lake: str, load_dates: Iterable[dt.date] | None =
     """Store shard lines (``shard``, ``line``) in the raw lake.
 
     Each of ``load_dates`` (default: the dates in ``lines``) is written by
-    itself and replaces what its folder held; other dates are left alone.
+    itself, several at a time, and replaces what its folder held; other dates
+    are left alone.
     """
     if load_dates is None:
         load_dates = [r[0] for r in lines.select(shard_date("shard")).distinct().collect()]
-    for day in sorted(set(load_dates)):
+
+    def land(day: dt.date) -> None:
         hours = lines_of_period(lines, day, day).select("line", shard_hour("shard").alias("shard_hour"))
         # Lines are split on LF only, so a CR inside a line survives the round trip.
         hours.hint("rebalance", "shard_hour").write.partitionBy("shard_hour").mode("overwrite").option(
             "lineSep", "\n"
         ).text(lake_folder(lake, day), compression="gzip")
 
+    run_together(lines.sparkSession, [partial(land, day) for day in sorted(set(load_dates))])
+
 
 def _read_folders(spark: SparkSession, folders: str) -> DataFrame:
     """Lines of the lake folders that match a glob, with what their paths say."""

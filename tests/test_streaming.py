@@ -149,3 +149,36 @@ def test_replaying_a_cut_off_batch_counts_its_rows_once(spark):
     merge_counts(spark, path, merged, ["k"], "n")
     store_counts(merged, ["k"], "n")(first, 0)
     assert dict(read_counts(spark, merged, ["k"], "n").collect()) == {"a": 4, "b": 3, "c": 1}
+
+
+def test_long_streams_keep_few_folders_and_survive_a_cut_off_merge(spark, monkeypatch):
+    import glob
+
+    from eventlake.streaming import partial
+
+    path = scratch_path(spark, "levels")
+    store, want = partial.store_counts(path, ["k"], "n", fan=3), Counter()
+    write_mark, cuts = partial._write_mark, iter([True, False, False, True, False, True] + [False] * 99)
+
+    def cut_off(*args):
+        if next(cuts):
+            raise RuntimeError("lost")
+        write_mark(*args)
+
+    monkeypatch.setattr(partial, "_write_mark", cut_off)
+    for number in range(30):
+        keys = ["a"] * (number % 3) + [str(number % 4)]
+        batch = spark.createDataFrame([(k,) for k in keys], "k string").coalesce(1)
+        while True:
+            try:
+                store(batch, number)
+                break
+            except RuntimeError:  # readers still see all earlier batches once, then the batch is repeated
+                assert Counter(dict(read_counts(spark, path, ["k"], "n").collect())) == want
+        want.update(keys)
+        if number % 5 == 4:
+            assert Counter(dict(read_counts(spark, path, ["k"], "n").collect())) == want
+    store(batch, 29)  # a repeated batch
+    assert Counter(dict(read_counts(spark, path, ["k"], "n").collect())) == want
+    folders = glob.glob(f"{path.removeprefix('file:')}/counts/*/*")
+    assert len(folders) <= 3 * 4
