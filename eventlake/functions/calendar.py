@@ -7,7 +7,7 @@ zone would shift events across days and hours.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # ISO-8601 instant: date, 'T', time with optional seconds and fraction, then 'Z' or an offset
@@ -53,3 +53,17 @@ def parse_instant(text: Column | str) -> Column:
     """Parse an ISO-8601 instant; anything else (day 31 of April, hour 25,
     a date alone, free text) gives null instead of failing the job."""
     return F.coalesce(*[F.try_to_timestamp(_col(text), F.lit(pattern)) for pattern in ISO_INSTANT_PATTERNS])
+
+
+# The event-time columns as functions of SQL: name, result type and body over ``ts``.
+SQL_FUNCTIONS = (
+    ("event_day", "STRING", "date_format(ts, 'yyyy-MM-dd')"),
+    ("event_hour", "BIGINT", "CAST(hour(ts) AS BIGINT)"),
+    ("event_weekday", "STRING", "date_format(ts, 'EEEE')"),
+)
+
+
+def register_sql_functions(spark: SparkSession) -> None:
+    """Let the session's SQL call ``event_day``, ``event_hour`` and ``event_weekday`` on event times."""
+    for name, kind, body in SQL_FUNCTIONS:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(ts TIMESTAMP) RETURNS {kind} RETURN {body}")

@@ -17,12 +17,14 @@ others (above all the payload, most of a line's text) without building them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.calendar import parse_instant
-from eventlake.schemas import RAW_EVENT
+from eventlake.schemas import PAYLOAD, RAW_EVENT
 
 # Appended after each line; no event time can equal its U+0001 text.
 _SENTINEL = ',{"created_at":"\\u0001"}]'
@@ -131,16 +133,48 @@ def restore_surrogates(text: Column | str) -> Column:
     return F.when(nested & t.contains("\\u") & t.rlike(_ESCAPES), joined).otherwise(t)
 
 
+# The JSON reader writes numbers anew.  Only those with a fraction or an exponent, and a negative
+# zero, can come out as another text than the one given.
+_REWRITTEN_NUMBER = r"[:,\[]\s*(?:-?[0-9]+[.eE]|-0)"
+# The next number outside strings, and all text since the last one.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![-+.0-9eE]))"
+)
+_NUMBER_MARK = "\uE000\uE001"
+
+
+def _exact_numbers(parsed: Column, json: Column, parse: Callable[[Column], Column]) -> Column:
+    """The text map ``parsed`` from ``json``, its numbers with the text they have there.
+
+    Where a number could have changed, ``parse`` reads the text again with all
+    numbers as marked strings, and the marks are removed afterwards.
+    """
+    marked = parse(F.regexp_replace(json, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'))
+    unmarked = F.transform_values(
+        marked, lambda _k, v: F.regexp_replace(v, f'"{_NUMBER_MARK}([^"]*)"|^{_NUMBER_MARK}', "$1")
+    )
+    return F.when(json.rlike(_REWRITTEN_NUMBER) & ~json.contains(_NUMBER_MARK), unmarked).otherwise(parsed)
+
+
 def payload_map(text: Column | str) -> Column:
     """A JSON object as a map of text: strings as they are, numbers and
     booleans as their JSON text, nested values as compact JSON, null as null."""
-    parsed = F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()), _STRICT_JSON)
+
+    def parse(json: Column) -> Column:
+        return F.from_json(json, PAYLOAD, _STRICT_JSON)
+
+    parsed = _exact_numbers(parse(_col(text)), _col(text), parse)
     return F.transform_values(parsed, lambda _k, v: restore_surrogates(v))
 
 
-def event_of(wrapped: Column | str, created_at: Column | str, fields=None) -> Column:
-    """The typed event struct of a parsed line, ``created_at`` as a timestamp,
+def event_of(wrapped: Column | str, created_at: Column | str, fields=None, line: Column | str = "line") -> Column:
+    """The typed event struct of a parsed ``line``, ``created_at`` as a timestamp,
     holding ``fields`` (default: all event fields) in the schema's order."""
+
+    def payload_again(json: Column) -> Column:
+        return F.from_json(json, T.StructType([T.StructField("payload", PAYLOAD)]), _STRICT_JSON)["payload"]
+
     first = _col(wrapped).getItem(0)
     wanted = set(fields or EVENT_FIELD_NAMES) | {"created_at"}
     parts = []
@@ -150,7 +184,8 @@ def event_of(wrapped: Column | str, created_at: Column | str, fields=None) -> Co
         if f.name == "created_at":
             parts.append(_col(created_at).alias(f.name))
         elif f.name == "payload":
-            parts.append(F.transform_values(first.getField(f.name), lambda _k, v: restore_surrogates(v)).alias(f.name))
+            payload = _exact_numbers(first.getField(f.name), _col(line), payload_again)
+            parts.append(F.transform_values(payload, lambda _k, v: restore_surrogates(v)).alias(f.name))
         else:
             parts.append(_strict(first.getField(f.name), f.dataType).alias(f.name))
     return F.struct(*parts)

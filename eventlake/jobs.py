@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import streaming
-from eventlake.operators import activity, approx, histories, parse, quality, reports, runs, shards, stored
-from eventlake.plans import checked, load
+from eventlake.operators import activity, approx, communities, development, drift, histories, parse, quality, reports
+from eventlake.operators import runs, shards, stored
+from eventlake.plans import checked, forget, load, publish
 from eventlake.plans.load import Targets
 from eventlake.plans.maintenance import import_counts, repair_counts_table
 from eventlake.schemas import COUNT_KEYS
@@ -41,6 +42,12 @@ LOAD_DATE = dt.date(2022, 4, 2)
 RELOAD_DATE = dt.date(2022, 4, 6)
 # Dates loaded into the named tables; one comes twice.
 NAMED_LOADS = (dt.date(2022, 4, 2), dt.date(2022, 4, 3), dt.date(2022, 4, 2))
+# Days over which new stars are compared, and shares, in percent, for teams and short shards.
+TREND_DAYS = 7
+TEAM_PERCENT = 50
+SHORT_PERCENT = 50
+# Users to delete from all stores.
+FORGOTTEN_USERS = (2_100_000_007,)
 # Number of files of the typed copy, as in the sizing trial.
 TYPED_FILES = 24
 
@@ -316,6 +323,38 @@ def org_activity_by_day(spark: SparkSession, root: str) -> DataFrame:
     return histories.org_activity_by_day(_events(spark, root))
 
 
+def developer_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per developer and week: active days, commits, pull requests opened and merged, and reviews."""
+    return development.developer_scorecard(_events(spark, root))
+
+
+def pushed_commits(spark: SparkSession, root: str) -> DataFrame:
+    """Write the commit table, each commit once per repository, and read it back."""
+    return development.write_commits(_events(spark, root), scratch_path(prepare(spark), "commits"))
+
+
+def first_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Per issue and pull request: the wait for the first answer by another person."""
+    return development.first_responses(_events(spark, root))
+
+
+def developer_teams(spark: SparkSession, root: str, percent: int = TEAM_PERCENT) -> DataFrame:
+    """Developers grouped by the repositories they push to."""
+    return communities.developer_teams(_events(spark, root), percent)
+
+
+def similar_repos(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+    """For every repository the others that the same users starred."""
+    return communities.similar_repos(_events(spark, root), k)
+
+
+def trending_repos(
+    spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END, days: int = TREND_DAYS, k: int = TOP_K
+) -> DataFrame:
+    """Per day, the repositories whose new stars grew most."""
+    return communities.trending_repos(_events(spark, root), start, end, days, k)
+
+
 # Checks of the typed events -----------------------------------------------------
 
 
@@ -413,6 +452,23 @@ def unexpected_gaps(spark: SparkSession, root: str, start=PERIOD_START, end=PERI
     return shards.unexpected_gaps(_lines(spark, root), outages, start, end)
 
 
+def missing_lake_hours(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """Land all lines in a raw lake and find its missing hours from the lake's files alone."""
+    lake = scratch_path(prepare(spark), "raw_lake")
+    land_raw_lines(_lines(spark, root), lake)
+    return shards.missing_stored_hours(spark, lake, start, end)
+
+
+def short_shards(spark: SparkSession, root: str, percent: int = SHORT_PERCENT) -> DataFrame:
+    """Shards with far fewer lines than usual for their hour and day of the week."""
+    return shards.short_shards(_lines(spark, root), percent)
+
+
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per load date, unknown keys of raw events and known keys with values of a wrong type."""
+    return drift.schema_drift(_all_lines(spark, root))
+
+
 def reconcile_loads(spark: SparkSession, root: str) -> DataFrame:
     """Per load date, events parsed from raw lines against stored counts."""
     return shards.reconcile_loads(_all_lines(spark, root), _counts(spark, root))
@@ -464,6 +520,24 @@ def load_named_tables(spark: SparkSession, root: str, dates=NAMED_LOADS, mode: s
     )
 
 
+def publish_loads(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """Load a period and publish it to two named tables at once; the counts table."""
+    base = scratch_path(prepare(spark), "published")
+    run = base.rsplit("-", 1)[-1]
+    names = f"published_activity_{run}", f"published_users_{run}"
+    return publish.publish_loads(_lines(spark, root), base, load.dates_between(start, end), *names)
+
+
+def forget_users(spark: SparkSession, root: str, users=FORGOTTEN_USERS) -> DataFrame:
+    """Fill the raw lake and both tables, delete ``users`` from all three and account for what was removed."""
+    base = scratch_path(prepare(spark), "forget")
+    lake, facts, counts = f"{base}/lake", f"{base}/general_activity", f"{base}/active_users"
+    land_raw_lines(_lines(spark, root), lake)
+    write_facts(activity.general_activity(activity.with_load_date(_events(spark, root)), "load_date"), facts, mode="append")
+    import_counts(_counts(spark, root), counts)
+    return forget.forget_users(spark, lake, facts, counts, users)
+
+
 def catch_up_loads(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Load every scheduled day that never succeeded; the whole counts table."""
     targets, run_log = _targets(spark, "catch_up"), scratch_path(spark, "run_log")

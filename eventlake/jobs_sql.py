@@ -8,7 +8,8 @@ design, or not fixed, has no statement here.
 
 from __future__ import annotations
 
-from eventlake.jobs import CHOSEN_TYPES, LOAD_DATE, NAMED_LOADS, PERIOD_END, PERIOD_START, RELOAD_DATE, TOP_K
+from eventlake.jobs import CHOSEN_TYPES, FORGOTTEN_USERS, LOAD_DATE, NAMED_LOADS, PERIOD_END, PERIOD_START, RELOAD_DATE
+from eventlake.jobs import SHORT_PERCENT, TEAM_PERCENT, TOP_K, TREND_DAYS
 
 _TYPES = ", ".join(f"'{t}'" for t in CHOSEN_TYPES)
 _S, _E = PERIOD_START.isoformat(), PERIOD_END.isoformat()
@@ -523,3 +524,126 @@ WITH c AS ({BACKFILL_DAYS_SQL}),
      s AS (SELECT scope, event_type, unit, value, CAST(sum(count) AS BIGINT) AS events FROM t GROUP BY ALL)
 SELECT * FROM s QUALIFY events = max(events) OVER (PARTITION BY scope, event_type, unit)
 """
+
+# Development and communities ---------------------------------------------------------
+
+
+def _json_object(text: str) -> str:
+    """The text if it is JSON, so that paths can be taken from it."""
+    return f"CASE WHEN json_valid({text}) THEN {text} END"
+
+
+def _whole(text: str, path: str) -> str:
+    """The whole number at a path of a JSON text."""
+    return f"CASE WHEN json_type({_json_object(text)}, '{path}') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract_string({text}, '{path}') AS BIGINT) END"
+
+
+def _text(value: str, path: str) -> str:
+    return f"CASE WHEN json_type({value}, '{path}') = 'VARCHAR' THEN json_extract_string({value}, '{path}') END"
+
+
+_COMMITS = f"""
+SELECT *, {_text('entry', '$.sha')} AS sha FROM (
+  SELECT id, shard, created_at, repo.id AS repo_id, actor.id AS user_id,
+         unnest(CAST(list AS JSON[])) AS entry, generate_subscripts(CAST(list AS JSON[]), 1) AS place
+  FROM (SELECT *, {_json_object("payload['commits']")} AS list FROM archive_events WHERE type = 'PushEvent')
+  WHERE json_type(list) = 'ARRAY' AND created_at IS NOT NULL AND repo.id IS NOT NULL)
+"""
+PUSHED_COMMITS_SQL = f"""
+WITH c AS (SELECT * FROM ({_COMMITS}) WHERE sha IS NOT NULL AND id IS NOT NULL),
+     n AS (SELECT repo_id, sha, min(created_at) AS first_pushed_at, count(DISTINCT id) AS pushes FROM c GROUP BY ALL),
+     f AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY repo_id, sha ORDER BY created_at, id, shard, place) = 1)
+SELECT repo_id, sha, first_pushed_at, pushes, user_id, {_text('entry', '$.author.name')} AS author_name,
+       {_text('entry', '$.author.email')} AS author_email, {_text('entry', '$.message')} AS message
+FROM n JOIN f USING (repo_id, sha)
+"""
+DEVELOPER_SCORECARD_SQL = f"""
+WITH e AS (SELECT *, actor.id AS u, repo.id AS r, CAST(date_trunc('week', {_UTC}) AS DATE) AS week, {_DATE} AS d
+           FROM archive_events WHERE created_at IS NOT NULL AND actor.id IS NOT NULL),
+     days AS (SELECT u, week, count(DISTINCT d) AS active_days FROM e GROUP BY ALL),
+     commits AS (SELECT user_id AS u, CAST(date_trunc('week', {_UTC}) AS DATE) AS week, count(DISTINCT (repo_id, sha)) AS commits
+                 FROM ({_COMMITS}) WHERE sha IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL),
+     pulls AS (SELECT DISTINCT u, week, r, payload['number'] AS number FROM e
+               WHERE type = 'PullRequestEvent' AND payload['action'] = 'opened' AND payload['number'] IS NOT NULL AND r IS NOT NULL),
+     done AS (SELECT DISTINCT r, payload['number'] AS number, true AS merged FROM e
+              WHERE payload['action'] = 'closed'
+                AND json_extract({_json_object("payload['pull_request']")}, '$.merged') = 'true'::JSON),
+     opened AS (SELECT u, week, count(*) AS pull_requests, count(merged) AS merged FROM pulls LEFT JOIN done USING (r, number) GROUP BY ALL),
+     reviews AS (SELECT u, week, count(DISTINCT (r, n)) AS reviews
+                 FROM (SELECT *, {_whole("payload['pull_request']", '$.number')} AS n FROM e WHERE type = 'PullRequestReviewEvent')
+                 WHERE n IS NOT NULL AND r IS NOT NULL GROUP BY ALL)
+SELECT u AS user_id, week, active_days, coalesce(commits, 0) AS commits, coalesce(pull_requests, 0) AS pull_requests,
+       coalesce(merged, 0) AS merged, coalesce(reviews, 0) AS reviews
+FROM days LEFT JOIN commits USING (u, week) LEFT JOIN opened USING (u, week) LEFT JOIN reviews USING (u, week)
+"""
+FIRST_RESPONSES_SQL = f"""
+WITH e AS (SELECT type, payload['action'] AS action, created_at, repo.id AS repo_id, actor.id AS u, actor.login AS login,
+                  CASE WHEN type LIKE 'Issue%' THEN 'issue' ELSE 'pull_request' END AS kind,
+                  {_whole("payload[CASE WHEN type LIKE 'Issue%' THEN 'issue' ELSE 'pull_request' END]", '$.number')} AS number
+           FROM archive_events
+           WHERE created_at IS NOT NULL AND repo.id IS NOT NULL AND actor.id IS NOT NULL
+             AND type IN ('IssuesEvent', 'IssueCommentEvent', 'PullRequestEvent', 'PullRequestReviewEvent', 'PullRequestReviewCommentEvent')),
+     o AS (SELECT repo_id, number, kind, u AS opener_id, created_at AS opened_at FROM e
+           WHERE type IN ('IssuesEvent', 'PullRequestEvent') AND action = 'opened' AND number IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY repo_id, number ORDER BY created_at, u, kind) = 1),
+     a AS (SELECT repo_id, number, min(created_at) AS responded_at FROM e JOIN o USING (repo_id, number)
+           WHERE type NOT IN ('IssuesEvent', 'PullRequestEvent') AND created_at >= opened_at AND u <> opener_id
+             AND coalesce(login, '') NOT LIKE '%[bot]' GROUP BY ALL)
+SELECT o.*, responded_at, (epoch_us(responded_at) - epoch_us(opened_at)) / 3.6e9 AS hours_waited
+FROM o LEFT JOIN a USING (repo_id, number)
+"""
+TRENDING_REPOS_SQL = f"""
+WITH s AS (SELECT DISTINCT repo.id AS repo_id, actor.id AS u, {_DATE} AS d FROM archive_events
+           WHERE type = 'WatchEvent' AND created_at IS NOT NULL AND repo.id IS NOT NULL AND actor.id IS NOT NULL),
+     n AS (SELECT CAST(day AS DATE) AS day, repo_id,
+                  count(DISTINCT u) FILTER (WHERE d > day - {TREND_DAYS}) AS stars,
+                  count(DISTINCT u) FILTER (WHERE d <= day - {TREND_DAYS}) AS previous
+           FROM s JOIN (SELECT CAST(g AS DATE) AS day FROM generate_series(TIMESTAMP '{_S}', TIMESTAMP '{_E}', INTERVAL 1 DAY) t(g))
+             ON d <= day AND d > day - {2 * TREND_DAYS} GROUP BY ALL)
+SELECT day, row_number() OVER w AS rank, repo_id, stars, previous, stars - previous AS gain FROM n WHERE stars > previous
+WINDOW w AS (PARTITION BY day ORDER BY stars - previous DESC, stars DESC, repo_id) QUALIFY rank <= {TOP_K}
+"""
+SIMILAR_REPOS_SQL = f"""
+WITH s AS (SELECT DISTINCT repo.id AS r, actor.id AS u FROM archive_events
+           WHERE type = 'WatchEvent' AND repo.id IS NOT NULL AND actor.id IS NOT NULL),
+     n AS (SELECT r, count(*) AS fans FROM s GROUP BY r),
+     p AS (SELECT a.r AS a, b.r AS b, count(*) AS shared_users FROM s a JOIN s b ON a.u = b.u AND a.r <> b.r GROUP BY ALL),
+     q AS (SELECT a AS repo_id, b AS similar_repo_id, shared_users, shared_users / (x.fans + y.fans - shared_users) AS similarity
+           FROM p JOIN n x ON x.r = a JOIN n y ON y.r = b)
+SELECT repo_id, row_number() OVER (PARTITION BY repo_id ORDER BY similarity DESC, shared_users DESC, similar_repo_id) AS rank,
+       similar_repo_id, shared_users, similarity
+FROM q QUALIFY rank <= {TOP_K}
+"""
+DEVELOPER_TEAMS_SQL = f"""
+WITH RECURSIVE s AS (SELECT DISTINCT actor.id AS u, repo.id AS r FROM archive_events
+                     WHERE type = 'PushEvent' AND repo.id IS NOT NULL AND actor.id IS NOT NULL
+                       AND coalesce(actor.login, '') NOT LIKE '%[bot]'),
+     n AS (SELECT u, count(*) AS repos FROM s GROUP BY u),
+     p AS (SELECT a.u AS a, b.u AS b FROM s a JOIN s b ON a.r = b.r AND a.u <> b.u JOIN n x ON x.u = a.u JOIN n y ON y.u = b.u
+           GROUP BY a.u, b.u, x.repos, y.repos HAVING 100 * count(*) >= {TEAM_PERCENT} * (x.repos + y.repos - count(*))),
+     t AS (SELECT a AS user_id, a AS reached FROM p UNION SELECT user_id, b FROM t JOIN p ON reached = a),
+     g AS (SELECT user_id, min(reached) AS team_id FROM t GROUP BY user_id)
+SELECT user_id, team_id, count(*) OVER (PARTITION BY team_id) AS members FROM g
+"""
+SHORT_SHARDS_SQL = f"""
+WITH s AS (SELECT shard, {_SHARD_DATE} AS load_date, {_SHARD_HOUR} AS shard_hour,
+                  count(*) FILTER (WHERE NOT regexp_full_match(line, '\\s*')) AS lines FROM shard_lines GROUP BY ALL),
+     m AS (SELECT *, median(lines) OVER (PARTITION BY shard_hour, dayofweek(load_date)) AS usual_lines FROM s)
+SELECT * FROM m WHERE 100 * lines < {SHORT_PERCENT} * usual_lines
+"""
+MISSING_LAKE_HOURS_SQL = MISSING_HOURS_SQL
+PUBLISH_LOADS_SQL = BACKFILL_DAYS_SQL
+_FORGOTTEN = ", ".join(map(str, FORGOTTEN_USERS))
+_ACTOR = f"json_extract_string({_json_object('line')}, '$.actor.id')"
+FORGET_USERS_SQL = f"""
+WITH rows AS (
+  SELECT 'raw' AS store, {_SHARD_DATE} AS load_date, regexp_full_match(line, '\\s*') AS blank,
+         CASE WHEN json_valid(line) AND json_type({_json_object('line')}) = 'OBJECT' AND regexp_full_match({_ACTOR}, '-?[0-9]+')
+              THEN try_cast({_ACTOR} AS BIGINT) END AS u FROM shard_lines
+  UNION ALL SELECT 'facts', {_SHARD_DATE}, false, actor.id FROM archive_events WHERE created_at IS NOT NULL
+  UNION ALL SELECT 'counts', load_date, false, user_id FROM activity_counts)
+SELECT store, load_date, count(*) FILTER (WHERE u IN ({_FORGOTTEN})) AS removed,
+       count(*) FILTER (WHERE coalesce(u NOT IN ({_FORGOTTEN}), true)) AS kept,
+       count(*) FILTER (WHERE u IS NULL AND NOT blank) AS unclear
+FROM rows GROUP BY ALL
+"""

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.calendar import day_to_date, event_day, event_hour, event_weekday
+from eventlake.functions.calendar import day_to_date, event_day, event_hour, event_weekday, register_sql_functions
 from eventlake.functions.shards import shard_date
 from eventlake.schemas import COUNT_KEYS
 from eventlake.session import prepare
@@ -166,6 +166,10 @@ def filter_period(facts: DataFrame, start: dt.date | str, end: dt.date | str) ->
 
 
 def activity_sql(facts: DataFrame, query: str, view: str = "activity_facts") -> DataFrame:
-    """Expose the fact rows as the temporary view ``view`` and run ``query`` on it."""
+    """Expose the fact rows as the temporary view ``view`` and run ``query`` on it.
+
+    The query may call ``event_day``, ``event_hour`` and ``event_weekday`` on any time.
+    """
+    register_sql_functions(facts.sparkSession)
     facts.createOrReplaceTempView(view)
     return facts.sparkSession.sql(query)

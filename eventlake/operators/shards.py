@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions.lines import is_blank
 from eventlake.functions.shards import lake_month, lake_path, lake_year, shard_date, shard_hour, shard_start
 from eventlake.operators.parse import TIME_ONLY, classify_lines
+from eventlake.sources.files import stored_files
 from eventlake.sources.lines import lines_of_period
 
 
@@ -19,10 +21,10 @@ def _as_date(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
 
 
-def hour_grid(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def hour_grid(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """Every (load_date, shard_hour) of [start, end]: 24 rows per date, generated on the executors."""
     n = max((end - start).days + 1, 0)
-    return df.sparkSession.range(n * 24).select(
+    return spark.range(n * 24).select(
         F.date_add(F.lit(start), (F.col("id") / 24).cast("int")).alias("load_date"),
         (F.col("id") % 24).alias("shard_hour"),
     )
@@ -40,7 +42,7 @@ def present_hours(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 def missing_hours(lines: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Hours of [start, end] for which no shard has any line."""
     s, e = _as_date(start), _as_date(end)
-    grid = hour_grid(lines, s, e)
+    grid = hour_grid(lines.sparkSession, s, e)
     return grid.join(present_hours(lines, s, e), on=["load_date", "shard_hour"], how="left_anti")
 
 
@@ -147,3 +149,54 @@ def reconcile_loads(lines: DataFrame, counts: DataFrame) -> DataFrame:
     return both.select(
         "load_date", parsed.alias("parsed_events"), kept.alias("stored_events"), (parsed == kept).alias("matches")
     )
+
+
+def short_shards(lines: DataFrame, percent: int = 50) -> DataFrame:
+    """Shards with fewer lines than ``percent`` of the median of all shards at the same hour and day of the week.
+
+    Blank lines don't count; a shard that holds nothing else has 0 lines.
+    """
+    per_shard = (
+        lines.groupBy("shard").agg(F.count_if(~is_blank("line")).alias("lines"))
+        .withColumns({"load_date": shard_date("shard"), "shard_hour": shard_hour("shard")})
+        .withColumn("day_of_week", F.dayofweek("load_date"))
+    )
+    slot = ["day_of_week", "shard_hour"]
+    usual = per_shard.groupBy(*slot).agg(F.median("lines").alias("usual_lines"))
+    return (
+        per_shard.join(usual, slot)
+        .where(100 * F.col("lines") < percent * F.col("usual_lines"))
+        .select("shard", "load_date", "shard_hour", "lines", "usual_lines")
+    )
+
+
+# Compressed files below this size may hold no line at all; they alone are opened.
+SMALL_FILE = 4096
+
+
+def missing_stored_hours(spark: SparkSession, folder: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Hours of [start, end] without a line in a folder of hourly shard files or in the raw lake.
+
+    Names and sizes of the files tell nearly everything, so a gap is found
+    without reading the archive.  An hour whose files hold no line is missing too.
+    """
+    s, e = _as_date(start), _as_date(end)
+    grid = hour_grid(spark, s, e)
+    if not stored_files(spark, folder):
+        return grid
+    hour_of = r"(\d{4}-\d\d-\d\d)(?:/shard_hour=|-)(\d{1,2})(?:/[^/]*|\.json\.gz)$"
+
+    def hours(path: str) -> list:
+        return [
+            F.regexp_extract(path, hour_of, 1).try_cast("date").alias("load_date"),
+            F.regexp_extract(path, hour_of, 2).try_cast("long").alias("shard_hour"),
+        ]
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path", "length")
+    large = files.where(F.col("length") >= SMALL_FILE).select(*hours("path"))
+    small = (
+        spark.read.option("recursiveFileLookup", "true").text(folder)
+        .where(F.col("_metadata.file_size") < SMALL_FILE)
+        .select(*hours("_metadata.file_path"))
+    )
+    return grid.join(large.unionByName(small).distinct(), ["load_date", "shard_hour"], "left_anti")

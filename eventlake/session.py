@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.json.enablePartialResults": "true",
+    # Of a key that an object repeats, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -72,6 +74,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/eventlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the cluster's shared checkpoint folder.
+
+    Later steps read the stored rows, so they neither repeat the work nor
+    depend on the executors that did it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]], most: int = 8) -> None:
     """Run independent Spark jobs side by side, at most ``most`` at a time.
 

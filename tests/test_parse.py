@@ -5,6 +5,8 @@ Every line below is made up for the test, including the deliberately broken ones
 
 from __future__ import annotations
 
+from collections import Counter
+
 import datetime as dt
 import json
 
@@ -169,3 +171,68 @@ def test_instants_with_short_offsets_or_without_seconds(spark):
     }
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.hour(parse_instant("t")))
     assert dict(df.collect()) == texts
+
+
+def test_payload_numbers_keep_their_text(spark):
+    from eventlake.functions.lines import payload_map
+
+    payload = (
+        '{"a": 1.10, "b":1e5, "c" : 0.1234567890123456789, "d":[-0, 1.50,{"x": 2E-3}], "e": "say \\"n\\": 1.10, ok",'
+        ' "f": {"1.10": "1.10", "n": 12345678901234567890}, "g": -0.0, "h": 7}'
+    )
+    want = {
+        "a": "1.10", "b": "1e5", "c": "0.1234567890123456789", "d": '[-0,1.50,{"x":2E-3}]', "e": 'say "n": 1.10, ok',
+        "f": '{"1.10":"1.10","n":12345678901234567890}', "g": "-0.0", "h": "7",
+    }
+    line = '{"created_at":"2022-04-01T00:00:00Z","type":"PushEvent","actor":{"id":5},"payload":%s}' % payload
+    rows = [(1, "s", line), (2, "s", line.replace("1.10,", "01.10,", 1))]
+    events = parse_events(spark.createDataFrame(rows, "line_id long, shard string, line string"), "line_id").collect()
+    assert [(e.line_id, e.actor.id, e.payload) for e in events] == [(1, 5, want)]  # 01.10 is not JSON
+    assert spark.createDataFrame([(payload,)], "p string").select(payload_map("p")).first()[0] == want
+
+
+def test_schema_drift_against_a_plain_search(spark):
+    import json
+
+    from eventlake.operators.drift import schema_drift
+
+    # Made-up lines with unknown keys, values of wrong types, repeated keys and text that is not one object.
+    lines = [
+        '{"id":"1","type":5,"created_at":null,"new":null,"actor":{"id":"7","login":"a","Login":"b"},"repo":[1],"org":null}',
+        '{"id":"1","id":2,"public":"yes","payload":"x","actor":{"id":5.0,"url":true},"repo":{"id":9223372036854775808,"name":{}}}',
+        '{"id":"1","actor":{"id":1e3},"org":{"id":3,"display_login":"x"},"extra":{"a":[1]}}',
+        '{"id":1} {"id":2}', "[1]", "", "   ", '{"id":1', '{"id":"1","repo":{"id":-5,"id":"6"}}', '{"id":3}', '{"id":4},"x"',
+    ] * 2
+    rows = [(f"2022-04-0{1 + n % 2}-{n % 24}.json.gz", line) for n, line in enumerate(lines + lines[:1])]
+    known = {"id": str, "type": str, "created_at": str, "public": bool, "payload": dict, "actor": dict, "repo": dict, "org": dict}
+    person = {"avatar_url": str, "gravatar_id": str, "login": str, "url": str, "id": int}
+    nested = {"actor": person | {"display_login": str}, "org": person, "repo": {"name": str, "url": str, "id": int}}
+    names = {str: "string", bool: "boolean", dict: "object", list: "array", int: "number", float: "number", type(None): "null"}
+    want = Counter()
+    for shard, line in rows:
+        try:
+            event = json.loads(line)
+        except ValueError:
+            continue
+        if not isinstance(event, dict):
+            continue
+        for parent, value, keys in [(None, event, known), *((p, event.get(p), k) for p, k in nested.items())]:
+            for key, x in value.items() if isinstance(value, dict) else ():
+                right = type(x) is keys.get(key) and not (type(x) is int and abs(x) > 2**63 - 1)
+                if key not in keys or (x is not None and not right):
+                    want[shard[:10], parent, key, "wrong_type" if key in keys else "unknown", names[type(x)]] += 1
+    found = schema_drift(spark.createDataFrame(rows, "shard string, line string")).collect()
+    assert Counter({(str(r[0]), *r[1:5]): r.lines for r in found}) == want
+    assert len(found) == len(want)
+
+
+def test_analysts_call_calendar_functions_in_sql(spark):
+    from eventlake.operators.activity import activity_sql, general_activity
+
+    lines = [(n, "s", '{"type":"PushEvent","created_at":"2022-04-0%dT2%d:30:00Z"}' % (1 + n % 2, n % 3)) for n in range(6)]
+    facts = general_activity(parse_events(spark.createDataFrame(lines, "line_id long, shard string, line string")))
+    query = """SELECT event_day(created_at) AS d, event_weekday(created_at) AS w, max(event_hour(created_at)) AS h, count(*) AS n
+               FROM activity_facts GROUP BY ALL ORDER BY d"""
+    assert [tuple(r) for r in activity_sql(facts, query).collect()] == [
+        ("2022-04-01", "Friday", 22, 3), ("2022-04-02", "Saturday", 22, 3)
+    ]
