@@ -1,20 +1,4 @@
-"""Helpers the corpus operators share."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-
-from eventlake.session import shared_dir
+"""Values the corpus operators share."""
 
 # A word: a run of characters other than space and the controls from tab to carriage return.
 WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
-
-
-def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the cluster's shared checkpoint folder.
-
-    Later steps read the stored rows, so they neither repeat the work nor
-    depend on the executors that did it.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import WORD_PATTERN, settle
+from eventlake.llm.common import WORD_PATTERN
+from eventlake.session import settle
 
 # Slices of a source's shuffled documents; each is summed by itself, so no source is one task.
 SLICES = 1024
