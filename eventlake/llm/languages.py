@@ -131,6 +131,7 @@ def identify_languages(
     text_column: str = "text",
     declared: Column | None = None,
     address: Column | None = None,
+    suffix: Column | None = None,
     host: Column | None = None,
     least: float = 0.5,
 ) -> DataFrame:
@@ -139,10 +140,11 @@ def identify_languages(
     Returns a row per text: its id, ``language``, ``probability`` and ``kept``
     (a language was found, with a probability of at least ``least``).
 
-    The text's likelihood, the declared language, the language that the
-    address names and the host's prior are multiplied as evidence.  How far a
-    declaration or an address can be trusted, and which languages a host uses,
-    is counted over all rows, whose text alone gives a first guess.  Few rows
+    The text's likelihood, the declared language, the languages that the
+    address and its host's suffix name and the host's prior are multiplied as
+    evidence.  How far a declaration, an address or a suffix such as ``.de`` can
+    be trusted, and which languages a host uses, is counted over all rows, whose
+    text alone gives a first guess.  Few rows
     of a host lean on its domain's, and those on all.
 
     A text that is null, empty, without letters, or no better explained by any
@@ -157,11 +159,12 @@ def identify_languages(
             F.pandas_udf(_text_scores(model), "array<double>")(F.col(text_column)).alias("scores"),
             _known(none if declared is None else declared, languages).alias("declared"),
             _known(none if address is None else address, languages).alias("address"),
+            _known(none if suffix is None else suffix, languages).alias("suffix"),
             F.lower(none if host is None else host).alias("host"),
         ).withColumn("first", (F.array_position("scores", F.array_max("scores")) - 1).cast("int"))
     )
     flat = F.array(*[F.lit(0.0)] * len(languages))
-    evidence = [F.col("scores"), *[_clue(scored, c, languages) for c in ("declared", "address")], F.coalesce("prior", flat)]
+    evidence = [F.col("scores"), *[_clue(scored, c, languages) for c in ("declared", "address", "suffix")], F.coalesce("prior", flat)]
     total = evidence[0]
     for more in evidence[1:]:
         total = F.zip_with(total, more, lambda a, b: a + b)

@@ -19,31 +19,41 @@ BAND_BINS = 4
 # Up to so many ids, the texts to compare are picked out before the shuffle.
 BROADCAST_IDS = 200_000
 
-_SIGNED_DDL = "id long, n_shingles long, set_a long, set_b long, bands array<long>"
+_SIGNED_DDL = "id long, n_shingles long, set_a long, set_b long, parity array<long>, bands array<long>"
 
 
-def signature(hashes: np.ndarray, bins: int = BINS) -> np.ndarray:
+# For every bin its own random order of all bins, the same for all documents.
+_ORDERS = mix(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS)
+
+
+def signature(hashes: np.ndarray) -> np.ndarray:
     """One-permutation MinHash of a non-empty sorted hash set.
 
     The value range is cut into equal bins and each keeps its smallest hash.
-    An empty bin copies a filled one that a fixed random sequence, the same
-    for all documents, leads to (optimal densification), so that every bin of
-    two sets agrees with probability equal to their Jaccard similarity.
+    An empty bin copies the filled one that comes first in a random order of its
+    own (optimal densification), so that every bin of two sets agrees with
+    probability equal to their Jaccard similarity.
     """
-    lows = np.arange(bins, dtype=np.uint64) << np.uint64(64 - (bins - 1).bit_length())
+    lows = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - (BINS - 1).bit_length())
     first = np.searchsorted(hashes, lows)
-    filled = np.diff(first, append=len(hashes)) > 0
+    held = np.diff(first, append=len(hashes)) > 0
     values = hashes[np.minimum(first, len(hashes) - 1)]
-    empty, step = np.flatnonzero(~filled), 0
-    while len(empty):
-        step += 1
-        probe = (mix(empty.astype(np.uint64) + np.uint64(step * bins)) % np.uint64(bins)).astype(np.int64)
-        found = filled[probe]
-        values[empty[found]] = values[probe[found]]
-        empty = empty[~found]
+    filled = np.flatnonzero(held)
+    if len(filled) < BINS:
+        values[~held] = values[filled[_ORDERS[~held][:, filled].argmin(axis=1)]]
     return values
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """256 bits, each telling whether an odd number of the hashes falls on it, as four longs.
+
+    A hash that only one of two sets has flips one bit, so the sets differ in at
+    least as many hashes as bits.
+    """
+    odd = np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def band_keys(values: np.ndarray, band_bins: int = BAND_BINS) -> np.ndarray:
     """One 64-bit key per band of ``band_bins`` neighbouring bins."""
     bands = values.reshape(-1, band_bins)
@@ -53,18 +63,17 @@ def band_keys(values: np.ndarray, band_bins: int = BAND_BINS) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sign(width: int):
+def _sign(width: int, percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 found = shingle_hashes(text, width)
-                if len(found):
-                    sums = np.add.reduce(found), np.bitwise_xor.reduce(mix(found))
-                    rows.append((len(found), *np.array(sums).view(np.int64), band_keys(signature(found))))
-                else:
-                    rows.append((0, 0, 0, []))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "bands"], index=batch.index)
+                sums = np.array([np.add.reduce(found), np.bitwise_xor.reduce(mix(found))], dtype=np.uint64).view(np.int64)
+                # A small set can only match its equals: one hash more or less is too much.
+                alone = len(found) * 100 < percent * (len(found) + 1)
+                rows.append((len(found), *sums, *((None, []) if alone else (parity(found), band_keys(signature(found))))))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "parity", "bands"], index=batch.index)
             out.insert(0, "id", batch["id"])
             yield out
 
@@ -102,7 +111,9 @@ def near_duplicates(
       on, so copies never meet pair by pair.
     * Documents that agree in a band share a bucket.  Its first candidates are
       stars around a few members, which connect most of a large group; then come
-      all pairs that are still apart (see :func:`linked_groups`).
+      the pairs that are still apart (see :func:`linked_groups`).
+    * Sizes and 256 parity bits rule out most candidates exactly, such as short
+      documents that share a passage, before any text moves.
     * Each candidate is confirmed on both full sets.
 
     Ids are longs and name one document each.  Texts that are null or hold no
@@ -111,19 +122,22 @@ def near_duplicates(
     often as it is given, and an empty table gives no rows.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
-    signed = settle(texts.mapInPandas(_sign(width), _SIGNED_DDL))
+    signed = settle(texts.mapInPandas(_sign(width, percent), _SIGNED_DDL))
     sets = ["n_shingles", "set_a", "set_b"]
     classes = (
         signed.where("n_shingles > 0 and id is not null")
         .groupBy(*sets)
-        .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"))
+        .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"), F.first("parity").alias("parity"))
     )
+    bits = [F.col("parity")[k].alias(f"p{k}") for k in range(4)]
     buckets = classes.select(
-        F.explode("bands").alias("bucket"), F.col("first_id").alias("node"), F.col("n_shingles").alias("facts")
+        F.explode("bands").alias("bucket"), F.col("first_id").alias("node"), F.struct(F.col("n_shingles").alias("n"), *bits).alias("facts")
     )
+    differing = " + ".join(f"bit_count(facts.p{k} ^ centre.p{k})" for k in range(4))
     groups = linked_groups(
         buckets,
-        f"100 * least(facts, centre) >= {percent} * greatest(facts, centre)",
+        f"""100 * least(facts.n, centre.n) >= {percent} * greatest(facts.n, centre.n)
+            and {100 + percent} * ({differing}) <= {100 - percent} * (facts.n + centre.n)""",
         lambda pairs: _confirmed(pairs, texts, width, percent),
     )
     members = classes.join(groups, F.col("first_id") == F.col("node"), "left").select(

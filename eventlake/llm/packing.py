@@ -22,12 +22,13 @@ from eventlake.session import settle
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Where white space meets a space, pieces of a text split at spaces could differ from those of the whole.
 _SPACE_RUN = re.compile(r"\s (\s|$)")
-_KNOWN_WORDS = 1_000_000
+# Words whose ids a task remembers: some 20 MB.
+_KNOWN_WORDS = 100_000
 # Pieces of one length that one task numbers.
 PIECES_PER_GROUP = 20_000
 PRICING_ROUNDS = 40
 # Of equally good shares the first counts, which keeps most of the linear program.
-ROUNDED_SHARES = (1.0, 0.95, 0.8, 0.5, 0.0)
+ROUNDED_SHARES = (1.0, 0.95, 0.8, 0.5, 0.25)
 
 
 class _Words(dict):
@@ -69,6 +70,11 @@ def token_ids(text: str, ranks: bytes, tokenizer: str = "", declared: tuple[str,
     return words.encode(first) + b"".join([words[" " + word] for word in rest])
 
 
+def forget_words(ranks: bytes) -> None:
+    """Free the remembered words at a task's end, since the Python worker lives on with other tasks."""
+    _words(ranks).clear()
+
+
 def token_pieces(
     docs: DataFrame,
     ranks_path: str | None = None,
@@ -111,6 +117,7 @@ def token_pieces(
             out = pd.DataFrame(rows, columns=["row", "piece", "start", "length", "ids"])
             out.insert(0, "id", batch["id"].take(out.pop("row")).to_numpy())
             yield out
+        forget_words(vocabulary.value[0])
 
     kind = docs.schema[id_column].dataType.simpleString()
     pieces = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(

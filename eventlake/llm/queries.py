@@ -74,7 +74,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
-    """The language of every web page, from its words, its markup, its address and its host."""
+    """The language of every web page, from its words, its markup, its address, its host's suffix and its host."""
     pages = read_table(spark, root, "pages")
     words = F.regexp_replace("html", "(?is)<(script|style)\\b.*?</\\1>|<[^>]*>", " ")
     pages = pages.select("page_id", "url", "html", words.alias("text"))
@@ -84,6 +84,7 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
         id_column="page_id",
         declared=F.regexp_extract("html", "(?i)<html[^>]*\\slang\\s*=\\s*[\"']?([\\w-]+)", 1),
         address=F.regexp_extract("url", "(?i)^\\w+://[^/?#]*/([a-z]{2})(?:[-_][a-z]{2})?(?:[/?#]|$)", 1),
+        suffix=F.regexp_extract("url", "(?i)^\\w+://[^/:?#]*\\.([a-z]{2,})(?:[/:?#]|$)", 1),
         host=F.regexp_extract("url", "(?i)^\\w+://(?:www\\.|m\\.)?([^/:?#]+)", 1),
     )
 

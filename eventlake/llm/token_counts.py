@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space, and before the text
 _NEW_WORD = re.compile(f"(?<!{MARK}){MARK}")
-_KNOWN_WORDS = 1_000_000
+# Words whose count a task remembers.
+_KNOWN_WORDS = 100_000
 # A character without a piece scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -113,5 +114,6 @@ def count_tokens(
         words = _word_counts(*vocabulary.value)
         for batch in batches:
             yield pd.Series([text_tokens(text or "", words) for text in batch], dtype="int64")
+        words.clear()  # the worker lives on, with other tasks
 
     return docs.select(id_column, F.pandas_udf(counts, "long")(F.col(text_column)).alias("n_tokens"))

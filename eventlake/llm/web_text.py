@@ -23,11 +23,14 @@ UNSEEN = 0.03
 # Elements that stand within a line; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small"
-    " span strike strong sub sup time tt u var wbr".split()
+    " span strike strong sub sup time tt u var wbr"
+    # Formulas.
+    " math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot msub msup msubsup munder mover munderover mfenced"
+    " mstyle mpadded mphantom menclose mtable mtr mtd".split()
 )
 # Elements whose text is never part of a page's words.
 SILENT = frozenset(
-    "audio button canvas datalist embed head iframe math noscript object option script select style svg template"
+    "annotation annotation-xml audio button canvas datalist embed head iframe noscript object option script select style svg template"
     " textarea title video".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -12,7 +12,7 @@ import re
 
 import pytest
 
-from eventlake.llm import line_dedup
+from eventlake.llm import line_dedup, linking
 from eventlake.operators.components import connected_components
 from eventlake.llm.line_dedup import remove_repeated_lines
 from eventlake.llm.linking import linked_groups
@@ -84,6 +84,20 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
+def test_near_duplicates_among_many_that_share_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(linking, "CROWD", 20)
+    rng = random.Random(8)
+    passage = [f"p{k}" for k in range(30)]
+    texts = [passage + [f"w{rng.randrange(10**6)}" for _ in range(25)] for _ in range(400)]
+    # Pairs at a similarity of just 0.8 and more: 51 shingles, of which a new last word changes one each.
+    near = [[*text[: len(text) - edits], *(f"n{rng.randrange(10**6)}" for _ in range(edits))] for text in texts[:150] for edits in (1, 5)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts + near)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    want = {k: k for k in range(400)} | {400 + k: k // 2 for k in range(300)}
+    found = sum(got[k] == want[k] for k in range(400, 700))
+    assert found >= 0.99 * 300 and all(got[k] == k for k in range(400))
+
+
 def test_near_duplicates_of_odd_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
 from eventlake.llm import packing, search
+from eventlake.llm.labelled_pages import LABELLED_PAGES
 from eventlake.llm.languages import identify_languages, train_text_model
 from eventlake.llm.packing import pack_pieces, plan_sequences, token_pieces
 from eventlake.llm.token_counts import count_tokens
-from eventlake.llm.web_text import extract_main_text
+from eventlake.llm.web_text import MAIN, PageTree, PartModel, evidence, extract_main_text
 
 SENTENCES = {
     "en": "the ship left the harbour in the morning and came back with the evening tide",
@@ -84,6 +85,11 @@ PAGES = [
         "<div class=advert>buy</div><script>var t='</p>'</script></article>",
         "A\nB bold, c d e\nx\ny",
     ),
+    (
+        "<body><div class=menu><a href=/>Home</a></div><table><tr><td class=content><p>We know that <math><mi>x</mi><mo>=</mo>"
+        "<mn>2</mn></math> holds for all of them.</p></td><td class=sidebar><a href=/1>More</a> <a href=/2>News</a></td></tr></table>",
+        "We know that x=2 holds for all of them.",
+    ),
 ]
 
 
@@ -96,13 +102,49 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_marginals_equal_a_sum_over_all_labellings():
+    import itertools
+
+    model = PartModel(LABELLED_PAGES)
+    for html, _ in PAGES:
+        elements = PageTree(html or "").elements[:7]
+        sums, total = [0.0] * len(elements), 0.0
+        for parts in itertools.product(range(3), repeat=len(elements)):
+            weight = 1.0
+            for element, part in zip(elements, parts):
+                above = None if element.parent < 0 else parts[element.parent]
+                weight *= model.pair.get((element.tag, above), model.any_pair[above])[part]
+                weight *= math.prod(model.shown[item][part] for item in evidence(element) if item in model.shown)
+            total += weight
+            sums = [x + weight * (part == MAIN) for x, part in zip(sums, parts)]
+        assert model.main_marginals(elements) == pytest.approx([x / total for x in sums], abs=1e-9)
+
+
+def test_languages_of_texts_kept_from_training(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).where("length(text) > 200")
+    languages, model = train_text_model(docs.where("doc_id % 2 = 0"))
+    # The declared language is the answer here, so it is no evidence.
+    others = docs.where("doc_id % 2 = 1")
+    found = identify_languages(others, languages, model, host=F.col("source")).join(others.select("doc_id", "lang"), "doc_id")
+    right, kept, number = found.agg(F.count_if(F.expr("language = lang")), F.count_if("kept"), F.count("*")).first()
+    assert number > 300 and right >= 0.97 * number and kept >= 0.97 * number
+
+
+def test_host_suffixes_count_as_evidence(spark):
+    labelled = spark.createDataFrame([(k, t) for k, t in SENTENCES.items() for _ in range(20)], "lang string, text string")
+    rows = [(n, SENTENCES[k], k) for n, k in enumerate(list(SENTENCES) * 20)] + [(100, "la a on", "de"), (101, "la a on", "fr")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, tld string")
+    found = identify_languages(table, *train_text_model(labelled), suffix=F.col("tld")).where("doc_id >= 100")
+    assert {r.doc_id: r.language for r in found.collect()} == {100: "de", 101: "fr"}
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [(model.id_to_piece(k), model.get_score(k)) for k in range(model.get_piece_size())]
     tokenizer = Tokenizer(models.Unigram(pieces, 0, True))
     tokenizer.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Replace(" ", "▁")])
-    texts = ODD_TEXTS[:-1] + list(SENTENCES.values())
+    texts = ODD_TEXTS + list(SENTENCES.values())
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
     want = {k: len(tokenizer.encode(t or "").ids) for k, t in enumerate(texts)}
     assert dict(count_tokens(docs).collect()) == want
