@@ -12,8 +12,6 @@ from eventlake.operators.components import connected_components
 
 # So many nodes at most become centres of one group in a round, each in a part of its buckets.
 CENTRES = 4
-# In buckets with more members than this, two of them are compared only if they share another bucket too.
-CROWD = 200
 # Rounds spare large groups the comparison of all pairs.  Most links come in the first one.
 ROUNDS = 2
 
@@ -35,9 +33,8 @@ def linked_groups(
     take members of their smallest ones as centres, which are those that the
     large groups have not reached.  After ``rounds``, or one that finds no link,
     all pairs of a bucket that are neither connected nor compared yet are
-    candidates, so the result does not depend on the rounds.  Buckets with more
-    than ``CROWD`` members are divided first by the other buckets of each
-    member: similar nodes share many, unlike ones hardly a second.
+    candidates, so the result does not depend on the rounds.  Each such pair is
+    one row, however many buckets it shares, and only if ``may_match`` holds.
     """
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     all_buckets = settle(members.join(shared, "bucket"))
@@ -72,11 +69,13 @@ def linked_groups(
         key, order, tie = ["bucket", "component"], F.count("*"), F.xxhash64("node", F.pmod("bucket", F.lit(CENTRES)))
     if members.isEmpty():
         return groups
-    crowded = members.groupBy("bucket").count().where(F.col("count") > CROWD).select("bucket")
-    few = members.join(crowded, "bucket", "left_anti").withColumn("also", F.col("bucket"))
-    many = members.join(crowded, "bucket").join(all_buckets.select("node", F.col("bucket").alias("also")), "node")
-    keyed = few.unionByName(many.where("bucket != also")).select("bucket", "also", "node", "facts", "component")
-    others = keyed.toDF("bucket", "also", "a", "centre", "group")
-    pairs = keyed.join(others, ["bucket", "also"]).where(f"group < component and {may_match}")
-    found = settle(confirm(settle(pairs.select("a", F.col("node").alias("b")).distinct())))
+    # A pair that shares several buckets is compared in the smallest one.  If that is no longer here
+    # for both, they have been compared or connected before.
+    held = all_buckets.join(members.select("node").distinct(), "node").groupBy("node").agg(F.collect_list("bucket").alias("held"))
+    left = settle(members.join(held, "node")).select("bucket", "node", "facts", "component", "held")
+    others = left.toDF("bucket", "a", "centre", "group", "others_held")
+    pairs = left.join(others, "bucket").where(
+        f"group < component and {may_match} and bucket = array_min(array_intersect(held, others_held))"
+    )
+    found = settle(confirm(settle(pairs.select("a", F.col("node").alias("b")))))
     return groups if found.isEmpty() else connected_components(links.unionByName(found))

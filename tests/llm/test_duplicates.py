@@ -12,7 +12,7 @@ import re
 
 import pytest
 
-from eventlake.llm import line_dedup, linking
+from eventlake.llm import line_dedup
 from eventlake.operators.components import connected_components
 from eventlake.llm.line_dedup import remove_repeated_lines
 from eventlake.llm.linking import linked_groups
@@ -84,8 +84,7 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
-def test_near_duplicates_among_many_that_share_a_passage(spark, monkeypatch):
-    monkeypatch.setattr(linking, "CROWD", 20)
+def test_near_duplicates_among_many_that_share_a_passage(spark):
     rng = random.Random(8)
     passage = [f"p{k}" for k in range(30)]
     texts = [passage + [f"w{rng.randrange(10**6)}" for _ in range(25)] for _ in range(400)]
