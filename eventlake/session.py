@@ -41,6 +41,7 @@ def build_session(app_name: str = "eventlake", master: str | None = None, **conf
         "spark.ui.enabled": "false",
         # Upserts checkpoint each merged batch; remove those files once unused.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.checkpoint.compress": "true",
         # Streaming counts keep one state row per key; RocksDB holds it off-heap.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
