@@ -94,9 +94,12 @@ def _similar_lines(pairs: DataFrame, classes: DataFrame, docs: DataFrame, rarity
 
 def _members(classes: DataFrame, percent: int) -> DataFrame:
     """A row per class and each of its first words, the bucket; sets too small to match unequal ones are left out."""
-    return classes.where(F.col("n") * (100 - percent) >= percent).select(
-        F.posexplode("prefix").alias("place", "bucket"), "node", "before", "n", "even", "odd"
-    )
+    words = F.transform("prefix", lambda word, at: F.struct(word.alias("bucket"), at.alias("place"), F.get("prefix", at - 1).alias("last")))
+    return classes.where(F.col("n") * (100 - percent) >= percent).select(F.inline(words), "node", "before", "n", "even", "odd")
+
+
+# Lines that also share the word before have met there already.
+_FIRST_MEETING = "coalesce(a.last != b.last, true)"
 
 
 def _crowd_repeats(classes: DataFrame, percent: int, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
@@ -107,7 +110,9 @@ def _crowd_repeats(classes: DataFrame, percent: int, confirm: Callable[[DataFram
     them.  This spares large groups of similar lines the comparison of all pairs.
     """
     members, repeats = _members(classes, percent), None
-    crowded = members.groupBy("bucket").count().where(F.col("count") > CROWD).select("bucket")
+    crowded = settle(members.groupBy("bucket").count().where(F.col("count") > CROWD).select("bucket"))
+    if crowded.count() <= BROADCAST_LINES:
+        crowded = F.broadcast(crowded)  # all other members then stay where they are
     members = settle(members.join(crowded, "bucket", "left_semi"))
     while not members.isEmpty():
         first = F.min(F.struct("node", "n", "place", "even", "odd"))
@@ -136,7 +141,9 @@ def _repeats(classes: DataFrame, percent: int, confirm: Callable[[DataFrame], Da
             "before", F.when(F.col("known").isNull(), F.col("node")).otherwise(F.lit(0))
         )
     members = _members(classes, percent)
-    pairs = members.alias("a").join(members.alias("b"), "bucket").where(f"a.node < b.before and {_may_match(percent)}")
+    pairs = members.alias("a").join(members.alias("b"), "bucket").where(
+        f"a.node < b.before and {_FIRST_MEETING} and {_may_match(percent)}"
+    )
     found = confirm(settle(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
     repeats = found.select(F.col("b").alias("node"))
     return (repeats if known is None else repeats.unionByName(known.select("node"))).distinct()
