@@ -136,15 +136,20 @@ def _repeats(classes: DataFrame, percent: int, confirm: Callable[[DataFrame], Da
     known = _crowd_repeats(classes, percent, confirm)
     if known is not None:
         known = settle(known.select(F.col("b").alias("node"), F.lit(True).alias("known")).distinct())
-        # No class comes before number 0, so those already found are compared with none.
+        # Those already found are compared with none.
         classes = classes.join(known, "node", "left").withColumn(
-            "before", F.when(F.col("known").isNull(), F.col("node")).otherwise(F.lit(0))
+            "before", F.when(F.col("known").isNull(), F.col("node")).otherwise(F.lit(-1))
         )
     members = _members(classes, percent)
-    pairs = members.alias("a").join(members.alias("b"), "bucket").where(
-        f"a.node < b.before and {_FIRST_MEETING} and {_may_match(percent)}"
+    # The last bit tells which lines are compared with none.  With it in the number, both sides of the
+    # join have the same columns, and their rows move once.
+    members = members.withColumn("node", 2 * F.col("node") + (F.col("before") != F.col("node")).cast("int")).drop("before")
+    pairs = (
+        members.alias("a").join(members.alias("b"), "bucket")
+        .where(f"a.node < b.node and b.node % 2 = 0 and {_FIRST_MEETING} and {_may_match(percent)}")
+        .selectExpr("a.node div 2 as a", "b.node div 2 as b")
     )
-    found = confirm(settle(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
+    found = confirm(settle(pairs.distinct()))
     repeats = found.select(F.col("b").alias("node"))
     return (repeats if known is None else repeats.unionByName(known.select("node"))).distinct()
 
