@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.llm.common import sent_if_few
 from eventlake.llm.languages import identify_languages, train_text_model
 from eventlake.llm.line_dedup import remove_repeated_lines
 from eventlake.llm.mixing import training_order
@@ -28,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     found = identify_languages(
         keyed, *train_text_model(docs), id_column="key", declared=F.col("lang"), host=F.col("source")
     )
-    return keyed.join(found.where("not kept").select("key").distinct(), "key", "left_anti").select(docs.columns)
+    rejected = sent_if_few(found.where("not kept").select("key").distinct())
+    return keyed.join(rejected, "key", "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +50,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     It is the one with the smallest id.  Documents without words or without an id stay.
     """
     groups = near_duplicates(docs, width=5, percent=80)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = sent_if_few(groups.where("not kept").select("doc_id"))
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from eventlake.session import settle
 COUNTERS = 1 << 15
 # Up to so many lines are picked out of the documents without a shuffle when they are compared in full.
 BROADCAST_LINES = 200_000
+# Up to so many line numbers (some 20 MB) go to the documents instead of moving these.
+BROADCAST_NUMBERS = 2_000_000
 # Where more lines than this share a word, most are first compared with a few of them only.
 CROWD = 1000
 
@@ -203,13 +205,15 @@ def remove_repeated_lines(
     ).withColumn("before", F.col("node"))
     repeats = _repeats(classes, percent, lambda pairs: _similar_lines(pairs, classes, given, rarity, percent))
     stays = classes.join(repeats, "node", "left_anti").select("class", F.struct("id", "at").alias("stays"))
-    removed = (
+    removed = settle(
         lines.select("id", "at", "class")
         .join(stays, "class", "left")
         .where(~F.struct("id", "at").eqNullSafe(F.col("stays")))
         .groupBy("id")
         .agg(F.collect_set("at").alias("removed"))
     )
+    if (removed.agg(F.sum(F.size("removed"))).first()[0] or 0) <= BROADCAST_NUMBERS:
+        removed = F.broadcast(removed)
     left = F.array_join(
         F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("removed", at)), "\n"
     )
