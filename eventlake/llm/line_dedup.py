@@ -143,12 +143,12 @@ def _repeats(classes: DataFrame, percent: int, confirm: Callable[[DataFrame], Da
             "before", F.when(F.col("known").isNull(), F.col("node")).otherwise(F.lit(-1))
         )
     members = _members(classes, percent)
-    # The last bit tells which lines are compared with none.  With it in the number, both sides of the
-    # join have the same columns, and their rows move once.
+    # The last bit tells which lines are compared with none.  With it in the number, and looked at together
+    # with the other line, both sides of the join have the same rows, which then move only once.
     members = members.withColumn("node", 2 * F.col("node") + (F.col("before") != F.col("node")).cast("int")).drop("before")
     pairs = (
         members.alias("a").join(members.alias("b"), "bucket")
-        .where(f"a.node < b.node and b.node % 2 = 0 and {_FIRST_MEETING} and {_may_match(percent)}")
+        .where(f"a.node < if(b.node % 2 = 0, b.node, -1) and {_FIRST_MEETING} and {_may_match(percent)}")
         .selectExpr("a.node div 2 as a", "b.node div 2 as b")
     )
     found = confirm(settle(pairs.distinct()))
