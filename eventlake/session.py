@@ -20,6 +20,9 @@ REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Whether a query's shuffle files are removed as soon as it has run.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings every job depends on; returns the same session."""
@@ -79,10 +82,18 @@ def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the cluster's shared checkpoint folder.
 
     Later steps read the stored rows, so they neither repeat the work nor
-    depend on the executors that did it.
+    depend on the executors that did it.  The shuffle files of the step go when
+    it ends; otherwise a job of many steps would fill the executors' disks.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        once = df.select("*")  # the setting holds for plans made from now on
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+    return once.checkpoint()
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]], most: int = 8) -> None:
