@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.session import settle
+from eventlake.llm.common import WORD_PATTERN
 
 # Words are counted in so many hashed groups, which keeps the counts small enough for the plan.
 COUNTERS = 1 << 15
@@ -183,8 +184,8 @@ def remove_repeated_lines(
     first_words = F.expr(f"slice(words, 1, size(words) - int(ceil({percent} * size(words) / 100)) + 1)")
     lines = settle(
         _lines(given)
+        .where(F.col("line").rlike(WORD_PATTERN))  # a condition on the words would have them made twice
         .select("id", "at", _line_words(rarity).alias("words"))
-        .where("size(words) > 0")
         .select(
             "id",
             "at",
