@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.session import settle
-from eventlake.llm.common import WORD_PATTERN
+from eventlake.llm.common import WORD_PATTERN, sent_if_few
 
 # Words are counted in so many hashed groups, which keeps the counts small enough for the plan.
 COUNTERS = 1 << 15
@@ -16,8 +16,8 @@ COUNTERS = 1 << 15
 BROADCAST_LINES = 200_000
 # Up to so many line numbers (some 20 MB) go to the documents instead of moving these.
 BROADCAST_NUMBERS = 2_000_000
-# Where more lines than this share a word, most are first compared with a few of them only.
-CROWD = 1000
+# Where more lines than this share two neighbouring words, most are first compared with a few of them only.
+CROWD = 10
 
 
 def _words(text: str) -> Column:
@@ -106,16 +106,18 @@ _FIRST_MEETING = "coalesce(a.last != b.last, true)"
 
 
 def _crowd_repeats(classes: DataFrame, percent: int, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-    """Some classes (b) that are similar to an earlier one, from buckets that hold very many.
+    """Some classes (b) that are similar to an earlier one, from groups of several like lines.
 
-    Each turn compares a bucket's classes with its first one, and those not
-    found go on without it, as long as the first ones have many others like
-    them.  This spares large groups of similar lines the comparison of all pairs.
+    Such lines share two neighbours among their first words, which few others
+    do.  Each turn compares those that share a pair with the first of them, and
+    the ones not found go on without it if enough are found.  What is enough
+    doubles each time, so the turns grow with the logarithm of the largest
+    group.  This spares groups of similar lines the comparison of all pairs.
     """
-    members, repeats = _members(classes, percent), None
-    crowded = settle(members.groupBy("bucket").count().where(F.col("count") > CROWD).select("bucket"))
-    if crowded.count() <= BROADCAST_LINES:
-        crowded = F.broadcast(crowded)  # all other members then stay where they are
+    members, repeats = _members(classes, percent).where("last is not null"), None
+    members = members.select(F.xxhash64("last", "bucket").alias("bucket"), "node", F.expr("place - 1 as place"), "n", "even", "odd")
+    enough = CROWD
+    crowded = sent_if_few(members.groupBy("bucket").count().where(F.col("count") > CROWD).select("bucket"))
     members = settle(members.join(crowded, "bucket", "left_semi"))
     while not members.isEmpty():
         first = F.min(F.struct("node", "n", "place", "even", "odd"))
@@ -123,7 +125,8 @@ def _crowd_repeats(classes: DataFrame, percent: int, confirm: Callable[[DataFram
         pairs = centres.alias("a").join(members.alias("b"), "bucket").where(f"a.node < b.node and {_may_match(percent)}")
         found = settle(confirm(settle(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())))
         repeats = found.select("b") if repeats is None else repeats.unionByName(found.select("b"))
-        popular = found.groupBy(F.col("a").alias("node")).count().where(F.col("count") > CROWD // 10)
+        popular = found.groupBy(F.col("a").alias("node")).count().where(F.col("count") > enough)
+        enough *= 2
         going_on = centres.join(popular, "node", "left_semi").select("bucket", F.col("node").alias("centre"))
         members = settle(
             members.join(going_on, "bucket")

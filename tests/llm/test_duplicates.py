@@ -127,7 +127,7 @@ def test_repeated_lines_match_all_pairs(spark):
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
-@pytest.mark.parametrize("crowd", [line_dedup.CROWD, 10])
+@pytest.mark.parametrize("crowd", [line_dedup.CROWD, 1_000_000])
 def test_repeated_lines_among_many_with_the_same_words(spark, monkeypatch, crowd):
     monkeypatch.setattr(line_dedup, "CROWD", crowd)
     rng = random.Random(11)
