@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -195,6 +196,17 @@ def test_plan_keeps_the_linear_program_on_a_tie(monkeypatch):
     assert plan != plan_sequences(counts, 8)
 
 
+def test_a_lane_keeps_k_matches_however_many_shards_it_reads(monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCS", 10)
+    asked = pd.DataFrame({"lane": 0, "asked": True, "id": [7, 8], "text": None})
+    words = np.sort(search.word_hashes(b"a b")).view(np.int64)
+    asked["terms"], asked["weights"] = [words, words[:1]], [np.ones(2), np.ones(1)]
+    texts = pd.DataFrame({"lane": 0, "asked": False, "id": range(95), "text": [b"a b" + b" c" * (i % 50) for i in range(95)]})
+    texts["terms"], texts["weights"] = None, None
+    found = pd.concat(search._search_lanes(3, 20.0)(iter([asked, texts[:33], texts[33:]])))
+    assert found.groupby("query")["id"].apply(list).to_dict() == {7: [0, 50, 1], 8: [0, 50, 1]}
+
+
 def test_search_equals_scoring_every_document(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 60)
     monkeypatch.setattr(search, "QUERY_BLOCK", 10)
