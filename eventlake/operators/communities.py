@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.components import connected_components
 from eventlake.session import prepare, settle
 
+# Stars on either side of a comparison of repositories, and shared fans counted at a time.
+TILE_STARS = 32768
+SHARED_AT_ONCE = 1 << 21
+
 
 def _stars(events: DataFrame) -> DataFrame:
     prepare(events.sparkSession)
@@ -45,27 +51,60 @@ def trending_repos(events: DataFrame, start: dt.date, end: dt.date, days: int =
     )
 
 
+def _most_alike(k: int):
+    """For each repository of one group of stars the ``k`` of another group that share most of their fans with it."""
+
+    def run(stars: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        stars, others = stars.sort_values("repo_id"), others.sort_values("user_id")
+        repos, starts, own = np.unique(stars["repo_id"], return_index=True, return_inverse=True)
+        other_repos, one, other = np.unique(others["repo_id"], return_index=True, return_inverse=True)
+        fans, other_fans = stars["fans"].to_numpy()[starts], others["fans"].to_numpy()[one]
+        first = np.searchsorted(others["user_id"], stars["user_id"])
+        size = np.searchsorted(others["user_id"], stars["user_id"], side="right") - first
+        # Whole repositories at a time, so that one user's many stars never meet all at once.
+        turn = np.cumsum(np.add.reduceat(size, starts) if len(starts) else size) // SHARED_AT_ONCE
+        edges = np.append(starts[np.unique(turn, return_index=True)[1]], len(stars))
+        found = [np.zeros((3, 0), dtype=np.int64)], [np.zeros(0)]
+        for low, high in zip(edges[:-1], edges[1:]):
+            n = size[low:high]
+            met = np.arange(n.sum()) + np.repeat(first[low:high] - np.cumsum(n) + n, n)
+            pairs, shared = np.unique(np.repeat(own[low:high], n) * len(other_repos) + other[met], return_counts=True)
+            a, b = np.divmod(pairs, max(1, len(other_repos)))
+            differ = repos[a] != other_repos[b]
+            a, b, shared = a[differ], b[differ], shared[differ]
+            similarity = shared / (fans[a] + other_fans[b] - shared)
+            order = np.lexsort((b, -shared, -similarity, a))
+            best = order[np.arange(len(a)) - np.searchsorted(a, a[order]) < k]
+            found[0].append(np.stack([repos[a[best]], other_repos[b[best]], shared[best]]))
+            found[1].append(similarity[best])
+        ids = np.concatenate(found[0], axis=1)
+        return pd.DataFrame({
+            "repo_id": ids[0], "similar_repo_id": ids[1], "shared_users": ids[2], "similarity": np.concatenate(found[1])
+        })
+
+    return run
+
+
 def similar_repos(events: DataFrame, k: int = 10) -> DataFrame:
     """For every repository the ``k`` others whose fans are most alike, by shared fans over all fans of both.
 
-    Repositories meet through each fan they share, so the work follows the
-    pairs of repositories that one user has starred.
+    The stars are dealt into groups by repository, and each two groups meet in
+    one task that keeps only the best.  The pairs of repositories that a busy
+    user has starred are thus spread over many tasks and never stored.
     """
     fans = settle(_stars(events).select("repo_id", "user_id").distinct())
     sizes = fans.groupBy("repo_id").agg(F.count("*").alias("fans"))
-    # Users of a single repository connect nothing; leaving them out keeps the join small.
-    connecting = fans.join(fans.groupBy("user_id").count().where("count > 1").select("user_id"), "user_id")
-    shared = (
-        connecting.join(connecting.withColumnRenamed("repo_id", "similar_repo_id"), "user_id")
-        .where("repo_id < similar_repo_id")
-        .groupBy("repo_id", "similar_repo_id").agg(F.count("*").alias("shared_users"))
+    # Users of a single repository connect nothing; leaving them out keeps the groups small.
+    several = fans.groupBy("user_id").count().where("count > 1").select("user_id")
+    connecting = settle(fans.join(several, "user_id").join(sizes, "repo_id").select("repo_id", "user_id", "fans"))
+    groups = max(1, -(-connecting.count() // TILE_STARS))
+    own = F.pmod(F.xxhash64("repo_id"), F.lit(groups)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    left = connecting.select("*", own.alias("a"), every.alias("b"))
+    right = connecting.select("*", every.alias("a"), own.alias("b"))
+    both = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(
+        _most_alike(k), "repo_id long, similar_repo_id long, shared_users long, similarity double"
     )
-    both = shared.join(sizes, "repo_id").join(sizes.toDF("similar_repo_id", "other_fans"), "similar_repo_id").select(
-        F.explode(F.array(F.struct(F.col("repo_id").alias("a"), F.col("similar_repo_id").alias("b")),
-                          F.struct(F.col("similar_repo_id").alias("a"), F.col("repo_id").alias("b")))).alias("pair"),
-        "shared_users",
-        (F.col("shared_users") / (F.col("fans") + F.col("other_fans") - F.col("shared_users"))).alias("similarity"),
-    ).select(F.col("pair.a").alias("repo_id"), F.col("pair.b").alias("similar_repo_id"), "shared_users", "similarity")
     order = Window.partitionBy("repo_id").orderBy(F.desc("similarity"), F.desc("shared_users"), "similar_repo_id")
     return both.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k).select(
         "repo_id", "rank", "similar_repo_id", "shared_users", "similarity"

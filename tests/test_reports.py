@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake import jobs
-from eventlake.operators import approx, reports
+from eventlake.operators import approx, communities, reports
 from eventlake.operators.activity import general_activity
 from eventlake.operators.parse import parse_events
 from eventlake.session import scratch_path
@@ -215,3 +215,18 @@ def test_fact_columns_are_checked_before_use(spark):
     bare = spark.createDataFrame([("2022-04-01", "PushEvent")], "day string, event_type string")
     with pytest.raises(ValueError, match="user"):
         user_count_rows(bare)
+
+
+def test_similar_repos_of_busy_users_meet_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(communities, "TILE_STARS", 40)
+    monkeypatch.setattr(communities, "SHARED_AT_ONCE", 30)
+    # User 0 starred every repository; the others starred one of every user + 2.
+    fans = {repo: {user for user in range(12) if user == 0 or repo % (user + 2) == 0} for repo in range(60)}
+    stars = [("WatchEvent", (user,), (repo,), None) for repo in fans for user in fans[repo]] * 2 + [("WatchEvent", (99,), (77,), None)]
+    events = spark.createDataFrame(stars, "type string, actor struct<id:bigint>, repo struct<id:bigint>, created_at timestamp")
+    got = {(r.repo_id, r["rank"]): (r.similar_repo_id, r.shared_users, r.similarity) for r in communities.similar_repos(events, 4).collect()}
+    want = {}
+    for repo in fans:
+        others = sorted((-len(fans[repo] & f) / len(fans[repo] | f), -len(fans[repo] & f), o) for o, f in fans.items() if o != repo)
+        want |= {(repo, n): (o, -shared, -alike) for n, (alike, shared, o) in enumerate(others[:4], 1)}
+    assert got == want
