@@ -196,6 +196,16 @@ def test_plan_keeps_the_linear_program_on_a_tie(monkeypatch):
     assert plan != plan_sequences(counts, 8)
 
 
+def test_a_text_is_encoded_in_one_call(monkeypatch):
+    calls = []
+    for name in ("encode_ordinary", "encode_to_numpy"):
+        encode = getattr(packing.tiktoken.Encoding, name)
+        monkeypatch.setattr(packing.tiktoken.Encoding, name, lambda *args, _encode=encode, **kw: calls.append(1) or _encode(*args, **kw))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        assert packing.token_ids(" ".join(f"word{k}" for k in range(500)), file.read())
+    assert len(calls) == 1
+
+
 def test_a_lane_keeps_k_matches_however_many_shards_it_reads(monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 10)
     asked = pd.DataFrame({"lane": 0, "asked": True, "id": [7, 8], "text": None})
