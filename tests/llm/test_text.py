@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -15,7 +16,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
-from eventlake.llm import packing, search
+from eventlake.llm import languages, packing, search
 from eventlake.llm.labelled_pages import LABELLED_PAGES
 from eventlake.llm.languages import identify_languages, train_text_model
 from eventlake.llm.packing import pack_pieces, plan_sequences, token_pieces
@@ -206,6 +207,17 @@ def test_a_text_is_encoded_in_one_call(monkeypatch):
     assert len(calls) == 1
 
 
+def test_language_training_needs_memory_for_one_text_at_a_time():
+    texts = [SENTENCES["en"] * 200] * 50
+    tracemalloc.start()
+    features, times = languages.count_features(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    one = languages.text_features(texts[0])
+    assert dict(zip(features.tolist(), times.tolist())) == {f: 50 * n for f, n in Counter(one.tolist()).items()}
+    assert peak < 50 * one.nbytes
+
+
 def test_a_lane_keeps_k_matches_however_many_shards_it_reads(monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 10)
     asked = pd.DataFrame({"lane": 0, "asked": True, "id": [7, 8], "text": None})
