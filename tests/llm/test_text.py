@@ -22,6 +22,7 @@ from eventlake.llm.languages import identify_languages, train_text_model
 from eventlake.llm.packing import pack_pieces, plan_sequences, token_pieces
 from eventlake.llm.token_counts import count_tokens
 from eventlake.llm.web_text import MAIN, PageTree, PartModel, evidence, extract_main_text
+from eventlake.session import BATCH_BYTES
 
 SENTENCES = {
     "en": "the ship left the harbour in the morning and came back with the evening tide",
@@ -173,6 +174,17 @@ def test_packing_restores_every_token(spark):
     assert pack_pieces(token_pieces(docs.limit(0))).count() == 0
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [batch["text"].str.len().sum()]})
+
+    spark.conf.unset(BATCH_BYTES)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "repeat('word ', 1000) as text")
+    assert token_pieces(docs.limit(2)).count() == 2
+    assert docs.mapInPandas(sizes, "size long").agg({"size": "max"}).first()[0] < 2_000_000
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_plan_covers_every_length_with_little_waste(seed):
     rng = np.random.default_rng(seed)
