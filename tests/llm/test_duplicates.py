@@ -12,7 +12,7 @@ import re
 
 import pytest
 
-from eventlake.llm import line_dedup
+from eventlake.llm import line_dedup, near_duplicates as near
 from eventlake.operators.components import connected_components
 from eventlake.llm.line_dedup import remove_repeated_lines
 from eventlake.llm.linking import linked_groups
@@ -97,6 +97,17 @@ def test_near_duplicates_among_many_that_share_a_passage(spark):
     assert found >= 0.99 * 300 and all(got[k] == k for k in range(400))
 
 
+def test_texts_of_a_large_group_that_are_not_quite_similar_are_told_apart_unread(spark, monkeypatch):
+    confirmed, read = near._confirmed, []
+    monkeypatch.setattr(near, "_confirmed", lambda pairs, *args: read.append(pairs.count()) or confirmed(pairs, *args))
+    rng = random.Random(4)
+    passage = [f"p{k}" for k in range(330)]
+    texts = [passage + [f"w{rng.randrange(10**6)}" for _ in range(70)] for _ in range(120)]  # similarity 0.7
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert all(r.kept for r in near_duplicates(docs).collect())
+    assert read[-1] < 120  # of 7,140 pairs
+
+
 def test_near_duplicates_of_odd_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
