@@ -158,6 +158,12 @@ def test_lines_stay_that_only_a_later_line_connects(spark):
     assert dict(remove_repeated_lines(docs).collect()) == {1: first, 2: second, 3: "end"}
 
 
+def test_repeated_lines_with_other_white_space(spark):
+    rows = [(1, "one two three"), (2, "One\ttwo\x0b\x0cthree\r\nfour five"), (3, "one two\xa0three")]  # a hard space is a letter
+    got = dict(remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {1: rows[0][1], 2: "four five", 3: rows[2][1]}
+
+
 def test_repeated_lines_of_odd_rows(spark):
     schema = "doc_id long, text string"
     assert remove_repeated_lines(spark.createDataFrame([], schema)).count() == 0
