@@ -152,6 +152,17 @@ def test_repeated_lines_among_many_with_the_same_words(spark, monkeypatch, crowd
     assert got.text.split("\n") == [line for line, stay in zip(text, stays) if stay]
 
 
+def test_large_groups_of_similar_lines_are_read_twice_at_most(spark, monkeypatch):
+    reads, compare = [], line_dedup._similar_lines
+    monkeypatch.setattr(line_dedup, "_similar_lines", lambda *args: reads.append(1) or compare(*args))
+    # Made-up lines: groups that share all but one word each, of sizes that double.
+    lines = [" ".join([f"g{g}w{k}" for k in range(12)] + [f"n{g}x{n}"]) for g in range(3) for n in range(15 << g)]
+    docs = spark.createDataFrame([(k, line) for k, line in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id for r in remove_repeated_lines(docs).collect() if r.text}
+    assert got == {0, 15, 45}
+    assert len(reads) <= 2
+
+
 def test_lines_stay_that_only_a_later_line_connects(spark):
     first, second, later = "a b c d e f g h i x", "y b c d e f g h i j", "a b c d e f g h i j"
     docs = spark.createDataFrame([(1, first), (2, second), (3, f"{later}\nend")], "doc_id long, text string")
