@@ -155,11 +155,12 @@ def test_repeated_lines_among_many_with_the_same_words(spark, monkeypatch, crowd
 def test_large_groups_of_similar_lines_are_read_twice_at_most(spark, monkeypatch):
     reads, compare = [], line_dedup._similar_lines
     monkeypatch.setattr(line_dedup, "_similar_lines", lambda *args: reads.append(1) or compare(*args))
-    # Made-up lines: groups that share all but one word each, of sizes that double.
-    lines = [" ".join([f"g{g}w{k}" for k in range(12)] + [f"n{g}x{n}"]) for g in range(3) for n in range(15 << g)]
+    # Made-up lines: three groups, each twice the one before.  "s" and "t" are in all, and rarer than the groups' own words.
+    own = [" ".join(f"g{g}w{k}" for k in range(10)) for g in range(3)]
+    lines = [f"s t {own[g]} n{g}x{n}" for g in range(3) for n in range(15 << g)] + [" ".join(own * 500)]
     docs = spark.createDataFrame([(k, line) for k, line in enumerate(lines)], "doc_id long, text string")
     got = {r.doc_id for r in remove_repeated_lines(docs).collect() if r.text}
-    assert got == {0, 15, 45}
+    assert got == {0, 15, 45, 105}
     assert len(reads) <= 2
 
 
