@@ -164,6 +164,21 @@ def test_large_groups_of_similar_lines_are_read_twice_at_most(spark, monkeypatch
     assert len(reads) <= 2
 
 
+def test_large_groups_of_similar_lines_do_not_meet_pair_by_pair(spark, monkeypatch):
+    met, meetings = [], line_dedup._meetings
+
+    def counted(*args):
+        pairs = meetings(*args)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_meetings", counted)
+    passage = " ".join(f"w{k}" for k in range(30))
+    docs = spark.createDataFrame([(k, f"{passage} own{k}") for k in range(200)], "doc_id long, text string")
+    assert [r.doc_id for r in remove_repeated_lines(docs).collect() if r.text] == [0]
+    assert sum(met) < 200  # of 19,900 pairs
+
+
 def test_lines_stay_that_only_a_later_line_connects(spark):
     first, second, later = "a b c d e f g h i x", "y b c d e f g h i j", "a b c d e f g h i j"
     docs = spark.createDataFrame([(1, first), (2, second), (3, f"{later}\nend")], "doc_id long, text string")
